@@ -93,7 +93,19 @@ def own_band_value(c: str) -> F.Column:
     return out
 
 
-def object_light_curves(kept: DataFrame, obj: str = "objID") -> DataFrame:
+def _band_is(num: int):
+    def pred(x):
+        return x["_b"] == num
+    return pred
+
+
+def _field(name: str):
+    def get(x):
+        return x[name]
+    return get
+
+
+def object_light_curves(kept: DataFrame, obj: str = "objID", group_extra: list[str] | None = None) -> DataFrame:
     """Per reference object: position statistics, per-band means and counts, and band arrays.
 
     ``kept`` holds merged band-wide detections with their object's ``zone``,
@@ -113,12 +125,13 @@ def object_light_curves(kept: DataFrame, obj: str = "objID") -> DataFrame:
         *[F.first(f"{b}MeanPSFMag").alias(f"ps1_{b}MeanPSFMag") for b in ids.BANDS.values()],
         F.sort_array(F.collect_list(det)).alias("_d"),
     ]
-    g = kept.groupBy("zone", F.col(obj).alias("ps1_objid")).agg(*aggs)
+    extra = group_extra or []
+    g = kept.groupBy(*extra, "zone", F.col(obj).alias("ps1_objid")).agg(*aggs)
     arrays = [F.col("_d.ra").alias("ra_detections"), F.col("_d.dec").alias("dec_detections")]
     for num, b in ids.BANDS.items():
-        in_band = F.filter(F.col("_d"), lambda x, n=num: x["_b"] == n)
-        arrays += [F.transform(in_band, lambda x, c=f"{f}_{b}": x[c]).alias(f"{f}_{b}") for f in BAND_CURVE_FIELDS]
-    return g.select(*OBJECT_STATS_COLUMNS[:2], *OBJECT_STATS_COLUMNS[2:], *arrays)
+        in_band = F.filter(F.col("_d"), _band_is(num))
+        arrays += [F.transform(in_band, _field(f"{f}_{b}")).alias(f"{f}_{b}") for f in BAND_CURVE_FIELDS]
+    return g.select(*extra, *OBJECT_STATS_COLUMNS, *arrays)
 
 
 def band_summary(curves: DataFrame) -> DataFrame:

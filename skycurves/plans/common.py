@@ -263,3 +263,40 @@ SELECT t.id1 AS matchid, avg(d.ra) AS ra, avg(d."dec") AS "dec", count(*) AS nob
 FROM long d JOIN tags t ON d.matchid = t.id2
 GROUP BY t.id1
 """
+
+_BAND_SQL = ",\n".join(
+    f"         CASE WHEN filterid = {num} THEN {src} END::{typ} AS {col}_{band}"
+    for num, band in [(1, "g"), (2, "r"), (3, "i")]
+    for col, src, typ in [
+        ("mjd", "mjd", "DOUBLE"), ("mag", "mag", "FLOAT"), ("magerr", "magerr", "FLOAT"),
+        ("psfflux", "psfflux", "FLOAT"), ("psffluxerr", "psffluxerr", "FLOAT"), ("catflags", "catflags", "INTEGER"),
+        ("expid", "expid", "BIGINT"), ("xpos", "xpos", "FLOAT"), ("ypos", "ypos", "FLOAT"), ("chi", "chi", "FLOAT"),
+        ("sharp", "sharp", "FLOAT"), ("programid", "programid", "INTEGER"), ("rcID", "rcID", "INTEGER"),
+        ("fieldID", "fieldID", "INTEGER"),
+    ]
+)
+# Band-wide layout of `long` (needs `long`).
+BAND_WIDE_SQL = f"""
+band_wide AS (
+  SELECT matchid, localMatchID, filterid, ra, "dec", expid, psfmag, psfmagerr,
+{_BAND_SQL}
+  FROM long
+)"""
+
+# New band-wide rows without psf magnitudes plus the release's home rows, with zone.
+MERGED_SQL = """
+merged AS (
+  SELECT * EXCLUDE (psfmag, psfmagerr), floor(("dec" + 90) * 60)::BIGINT AS zone FROM band_wide
+  UNION ALL BY NAME
+  SELECT * EXCLUDE (zone, dup, psfmag, psfmagerr, relphotflags, sid, snr, x, y, z),
+         floor(("dec" + 90) * 60)::BIGINT AS zone
+  FROM release_detections WHERE dup = 0
+)"""
+
+
+def sphere_dist_sql(ra1: str, dec1: str, ra2: str, dec2: str) -> str:
+    """Great-circle separation in arcseconds (haversine), as DuckDB SQL text."""
+    return (
+        f"degrees(2 * asin(sqrt(least(1, pow(sin(radians({dec2} - {dec1}) / 2), 2)"
+        f" + cos(radians({dec1})) * cos(radians({dec2})) * pow(sin(radians({ra2} - {ra1}) / 2), 2))))) * 3600"
+    )
