@@ -167,7 +167,7 @@ _FLOATS_SQL = ",\n".join(
 _LONG_PART_SQL = """
   SELECT {prefix} + m.fieldID::BIGINT * 1000000000 + (4 * (m.ccdID - 1) + m.quadrantID - 1)::BIGINT * 10000000
          + m.filterID::BIGINT * 1000000 + s.matchid AS matchid,
-         s.matchid AS localMatchID, m.filterID AS filterid, 4 * (m.ccdID - 1) + m.quadrantID - 1 AS rc,
+         s.path, s.matchid AS localMatchID, m.filterID AS filterid, 4 * (m.ccdID - 1) + m.quadrantID - 1 AS rc,
          m.rcID, m.fieldID, s.ra, s."dec", s.mjd, s.expid, s.programid,
 {floats},
          s.catflags::INTEGER AS catflags
@@ -300,3 +300,26 @@ def sphere_dist_sql(ra1: str, dec1: str, ra2: str, dec2: str) -> str:
         f"degrees(2 * asin(sqrt(least(1, pow(sin(radians({dec2} - {dec1}) / 2), 2)"
         f" + cos(radians({dec1})) * cos(radians({dec2})) * pow(sin(radians({ra2} - {ra1}) / 2), 2))))) * 3600"
     )
+
+# Sources only, with unordered pairs of distinct sources closer than 1.5" on the sphere (needs `positions`).
+SPHERE_PAIRS_SQL = """
+home AS (SELECT * FROM positions WHERE dup = 0),
+sphere_pairs AS (
+  SELECT a.matchid AS id1, b.matchid AS id2, """ + sphere_dist_sql("a.ra", 'a."dec"', "b.ra", 'b."dec"') + """ AS sep_arcsec
+  FROM home a JOIN home b
+    ON a.matchid < b.matchid AND b."dec" BETWEEN a."dec" - 1.5e0 / 3600 AND a."dec" + 1.5e0 / 3600
+  WHERE """ + sphere_dist_sql("a.ra", 'a."dec"', "b.ra", 'b."dec"') + """ < 1.5
+)"""
+
+# Components of the sphere pairs, every home source a family of at least itself.
+SPHERE_FAMILIES_SQL = """
+s_edges AS (
+  SELECT id1 AS a, id2 AS b FROM sphere_pairs UNION SELECT id2, id1 FROM sphere_pairs
+  UNION SELECT matchid, matchid FROM home
+), s_reach AS (
+  SELECT a AS src, b AS dst FROM s_edges
+  UNION
+  SELECT r.src, e.b FROM s_reach r JOIN s_edges e ON r.dst = e.a
+), sphere_families AS (
+  SELECT min(src) AS id1, dst AS id2 FROM s_reach GROUP BY dst
+)"""

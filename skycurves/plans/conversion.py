@@ -11,11 +11,31 @@ from pyspark.sql import functions as F
 
 from skycurves.functions import ids
 from skycurves.operators import prepare
-from skycurves.plans.common import Run
+from skycurves.plans.common import (
+    BAND_WIDE_SQL, LONG_SOURCES_SQL, LONG_WITH_TRANSIENTS_SQL, POSITIONS_SQL, Run,
+)
 from skycurves.sources.store import DetectionStore
 
 BAND_WIDE_COLUMNS = [n for n, _ in prepare.band_wide_columns(True)]
 
+CONVERT_MATCHFILES_SQL = "WITH " + LONG_SOURCES_SQL + "," + BAND_WIDE_SQL + "\nSELECT * FROM band_wide"
+CONVERT_WITH_TRANSIENTS_SQL = "WITH " + LONG_WITH_TRANSIENTS_SQL + "," + BAND_WIDE_SQL + "\nSELECT * FROM band_wide"
+CONVERT_POSITIONS_ONLY_SQL = "WITH " + LONG_SOURCES_SQL + "," + POSITIONS_SQL + "\nSELECT * FROM positions"
+INCREMENTAL_CONVERT_SQL = (
+    "WITH " + LONG_SOURCES_SQL.replace("long AS (", "long0 AS (", 1)
+    + ", long AS (SELECT * FROM long0 WHERE path NOT IN (SELECT path FROM converted_files)),"
+    + BAND_WIDE_SQL + "\nSELECT * FROM band_wide"
+)
+NORMALIZE_TYPES_SQL = """
+SELECT path, matchid, ra, "dec", mjd, expid, programid,
+""" + ",\n".join(
+    f"       CASE WHEN NOT isfinite({c}) THEN NULL ELSE {c} END AS {c}"
+    for c in ["mag", "magerr", "psfmag", "psfmagerr", "psfflux", "psffluxerr", "xpos", "ypos", "chi", "sharp"]
+) + """,
+       catflags::INTEGER AS catflags,
+       (CASE WHEN catflags >= 32768 THEN catflags::INTEGER - 65536 ELSE catflags::INTEGER END)::SMALLINT AS catflags_wrapped
+FROM sourcedata"""
+
 
 def convert_matchfiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Band-wide detections of every delivered matchfile, with global ids.

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from skycurves.functions import ids
 from skycurves.operators import families
 from skycurves.plans.common import (
-    CELL_FAMILIES_SQL, CELL_PAIRS_SQL, GLOBAL_FAMILIES_SQL, LONG_SOURCES_SQL, PAIRS, POSITIONS_SQL, RESOLVED_SQL, Run,
+    CELL_FAMILIES_SQL, CELL_PAIRS_SQL, GLOBAL_FAMILIES_SQL, LONG_SOURCES_SQL, PAIRS, POSITIONS_SQL, RESOLVED_SQL,
+    SPHERE_FAMILIES_SQL, SPHERE_PAIRS_SQL, Run,
 )
 
 _CELL_BASE = "WITH RECURSIVE " + ",".join([LONG_SOURCES_SQL, POSITIONS_SQL, CELL_PAIRS_SQL])
@@ -37,6 +38,28 @@ SELECT p.subzone, any_value(p.zone) AS zone, count(*) AS n_rows, count(*) FILTER
 FROM positions p LEFT JOIN pc ON p.subzone = pc.subzone GROUP BY p.subzone"""
 )
 
+_SPHERE_BASE = "WITH RECURSIVE " + ",".join([LONG_SOURCES_SQL, POSITIONS_SQL, SPHERE_PAIRS_SQL])
+SELF_MATCH_SPHERE_SQL = _SPHERE_BASE + "\nSELECT * FROM sphere_pairs"
+FAMILIES_SPHERE_SQL = _SPHERE_BASE + "," + SPHERE_FAMILIES_SQL + "\nSELECT id1, id2 FROM sphere_families"
+SAME_FILE_PAIRS_SQL = _SPHERE_BASE + """,
+kept AS (SELECT * FROM sphere_pairs WHERE id1 // 1000000 = id2 // 1000000),
+n AS (SELECT matchid, count(*) AS n FROM long GROUP BY matchid),
+e AS (SELECT DISTINCT matchid, expid FROM long)
+SELECT k.id1, k.id2, k.sep_arcsec, coalesce(n1.n, 0) AS n1, coalesce(n2.n, 0) AS n2,
+       (SELECT count(*) FROM e e1 JOIN e e2 ON e1.expid = e2.expid WHERE e1.matchid = k.id1 AND e2.matchid = k.id2)
+         AS n_common
+FROM kept k LEFT JOIN n n1 ON n1.matchid = k.id1 LEFT JOIN n n2 ON n2.matchid = k.id2"""
+CHAIN_LINKED_MEMBERS_SQL = _CELL_BASE + "," + GLOBAL_FAMILIES_SQL + """,
+und AS (SELECT DISTINCT id1 AS a, id2 AS b FROM pairs WHERE id1 <> id2),
+bfs AS (
+  SELECT DISTINCT id1 AS root, id1 AS node, 0 AS hops FROM global_families
+  UNION
+  SELECT b.root, u.b, b.hops + 1 FROM bfs b JOIN und u ON u.a = b.node WHERE b.hops < 40
+), best AS (SELECT root, node, min(hops) AS hops FROM bfs GROUP BY root, node)
+SELECT f.id1, f.id2, b.hops::INTEGER AS hops
+FROM global_families f JOIN best b ON b.root = f.id1 AND b.node = f.id2
+WHERE f.id1 <> f.id2 AND NOT EXISTS (SELECT 1 FROM und u WHERE u.a = f.id1 AND u.b = f.id2)"""
+
 
 def self_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered pairs of source position rows of one cell closer than 1.5" (flat metric)."""

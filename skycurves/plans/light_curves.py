@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skycurves.operators import curves, stats
 from skycurves.plans.common import (
     CELL_FAMILIES_SQL, CELL_PAIRS_SQL, CURVES_SELECT_SQL, GLOBAL_FAMILIES_SQL, LONG_SOURCES_SQL,
-    LONG_WITH_TRANSIENTS_SQL, POSITIONS_SQL, RESOLVED_SQL, Run,
+    LONG_WITH_TRANSIENTS_SQL, POSITIONS_SQL, RESOLVED_SQL, SPHERE_FAMILIES_SQL, SPHERE_PAIRS_SQL, Run,
 )
 from skycurves.sources import catalog
 
@@ -28,6 +28,35 @@ GLOBAL_LIGHT_CURVES_SQL = (
     + ", tags AS (SELECT id1, id2 FROM global_families)" + CURVES_SELECT_SQL
 )
 
+SPHERE_LIGHT_CURVES_SQL = (
+    "WITH RECURSIVE " + LONG_SOURCES_SQL + "," + POSITIONS_SQL + "," + SPHERE_PAIRS_SQL + "," + SPHERE_FAMILIES_SQL
+    + ", tags AS (SELECT id1, id2 FROM sphere_families)"
+    + CURVES_SELECT_SQL.replace(
+        "SELECT t.id1 AS matchid, avg(d.ra) AS ra,",
+        "SELECT t.id1 AS matchid, ((any_value(h.ra) + avg((((d.ra - h.ra + 180) % 360 + 360) % 360) - 180))"
+        " % 360 + 360) % 360 AS ra,",
+    ).replace("JOIN tags t ON d.matchid = t.id2", "JOIN tags t ON d.matchid = t.id2 JOIN home h ON h.matchid = t.id1")
+)
+_BUILD_CURVES_CTE = (
+    "WITH RECURSIVE " + LONG_SOURCES_SQL + "," + _CELL_CHAIN + ", tags AS (SELECT id1, id2 FROM resolved)"
+    + ", curves AS (" + CURVES_SELECT_SQL + ")"
+)
+LARGEST_LIGHT_CURVES_SQL = _BUILD_CURVES_CTE + """
+SELECT (row_number() OVER (ORDER BY nobs_avail DESC, matchid))::INTEGER AS rank, matchid, nobs_avail,
+       len(list_distinct(combined_matchids))::BIGINT AS n_sources, list_max(mjd) - list_min(mjd) AS mjd_span
+FROM curves ORDER BY nobs_avail DESC, matchid LIMIT 20"""
+FAMILY_BAND_SUMMARY_SQL = (
+    "WITH RECURSIVE " + LONG_SOURCES_SQL + "," + _CELL_CHAIN + """
+SELECT t.id1 AS matchid, d.filterid, count(*) AS nobs, count(d.mag) AS n_mag, avg(d.mag) AS mean_mag,
+       count(DISTINCT d.matchid) AS n_sources
+FROM long d JOIN resolved t ON d.matchid = t.id2 GROUP BY t.id1, d.filterid"""
+)
+ZONED_LIGHT_CURVES_SQL = _BUILD_CURVES_CTE + """,
+z AS (SELECT *, floor(("dec" + 90) * 60)::BIGINT AS hz, ("dec" + 90) * 60 AS zf FROM curves)
+SELECT * EXCLUDE (hz, zf), hz AS zone, 0 AS dup FROM z
+UNION ALL SELECT * EXCLUDE (hz, zf), hz - 1, 1 FROM z WHERE zf - hz < 1e0 / 12
+UNION ALL SELECT * EXCLUDE (hz, zf), hz + 1, 1 FROM z WHERE zf - hz >= 1e0 / 12 AND hz + 1 - zf < 1e0 / 12"""
+
 
 def _curves(run: Run, pairs: DataFrame, step: str, transients: bool = False) -> DataFrame:
     tagged = curves.tag(run.long(transients), pairs)

@@ -17,7 +17,8 @@ from skycurves.operators import curves, match, prepare, stats
 from skycurves.plans.common import (
     BAND_WIDE_SQL, CATALOG_RADIUS_ARCSEC, LONG_SOURCES_SQL, MERGED_SQL, Run, sphere_dist_sql,
 )
-from skycurves.sources import catalog, workspace
+from skycurves.sources import catalog
+from skycurves.sources.parts import PartTable
 
 STRIP_ZONES = 150
 MATCH_COLUMNS = ["matchid", "expid", "filterid", "ra", "dec", "objID", "ref_ra", "ref_dec", "zone", "dist_arcsec"]
@@ -57,9 +58,9 @@ def kept_matches(left: DataFrame, right: DataFrame) -> DataFrame:
 
 # Reference SQL ----------------------------------------------------------------
 
-_MERGED_BASE = "WITH " + ",".join([LONG_SOURCES_SQL, BAND_WIDE_SQL, MERGED_SQL])
+MERGED_BASE_SQL = "WITH " + ",".join([LONG_SOURCES_SQL, BAND_WIDE_SQL, MERGED_SQL])
 _DIST = sphere_dist_sql("m.ra", 'm."dec"', "r.ra", 'r."dec"')
-_MATCHES_SQL = f"""
+MATCHES_SQL = f"""
 matches AS (
   SELECT m.* EXCLUDE (zone), r.objID, r.ra AS ref_ra, r."dec" AS ref_dec, r.zone,
          r.gMeanPSFMag, r.rMeanPSFMag, r.iMeanPSFMag, {_DIST} AS dist_arcsec
@@ -72,13 +73,13 @@ matches AS (
 )"""
 _MATCH_COLS = "matchid, expid, filterid, ra, \"dec\", objID, ref_ra, ref_dec, zone, dist_arcsec"
 
-MERGE_RELEASES_SQL = _MERGED_BASE + "\nSELECT * FROM merged"
-CROSSMATCH_ALL_SQL = _MERGED_BASE + "," + _MATCHES_SQL + f"\nSELECT {_MATCH_COLS} FROM matches"
-BEST_PER_EXPOSURE_SQL = _MERGED_BASE + "," + _MATCHES_SQL + f"\nSELECT {_MATCH_COLS} FROM kept"
-EXPOSURE_DUPLICATES_SQL = _MERGED_BASE + "," + _MATCHES_SQL + """
+MERGE_RELEASES_SQL = MERGED_BASE_SQL + "\nSELECT * FROM merged"
+CROSSMATCH_ALL_SQL = MERGED_BASE_SQL + "," + MATCHES_SQL + f"\nSELECT {_MATCH_COLS} FROM matches"
+BEST_PER_EXPOSURE_SQL = MERGED_BASE_SQL + "," + MATCHES_SQL + f"\nSELECT {_MATCH_COLS} FROM kept"
+EXPOSURE_DUPLICATES_SQL = MERGED_BASE_SQL + "," + MATCHES_SQL + """
 SELECT zone, expid, objID, count(*) AS n_matches, count(DISTINCT matchid) AS n_ids, min(dist_arcsec) AS min_dist_arcsec
 FROM matches GROUP BY zone, expid, objID HAVING count(*) >= 2"""
-COLUMN_EXTENT_SQL = _MERGED_BASE + """
+COLUMN_EXTENT_SQL = MERGED_BASE_SQL + """
 SELECT min(zone) AS min_zone, max(zone) AS max_zone, ((max(zone) - min(zone)) // 150 + 1)::BIGINT AS n_strips,
        count(*) AS n_rows FROM merged"""
 
@@ -105,19 +106,19 @@ _STATS_COLS = (
     'ps1_objid, zone, ra, "dec", ra_stddev, dec_stddev, mean_mag_g, mean_mag_r, mean_mag_i, '
     "nobs_g, nobs_r, nobs_i, ps1_gMeanPSFMag, ps1_rMeanPSFMag, ps1_iMeanPSFMag"
 )
-OBJECT_STATS_SQL = _MERGED_BASE + "," + _MATCHES_SQL + "," + _OBJECT_SQL + f"\nSELECT {_STATS_COLS} FROM objects"
+OBJECT_STATS_SQL = MERGED_BASE_SQL + "," + MATCHES_SQL + "," + _OBJECT_SQL + f"\nSELECT {_STATS_COLS} FROM objects"
 BAND_LIGHT_CURVES_SQL = (
-    _MERGED_BASE + "," + _MATCHES_SQL + "," + _OBJECT_SQL
+    MERGED_BASE_SQL + "," + MATCHES_SQL + "," + _OBJECT_SQL
     + "\nSELECT * EXCLUDE (ra, \"dec\", ra_stddev, dec_stddev, mean_mag_g, mean_mag_r, mean_mag_i, nobs_g, nobs_r,"
     " nobs_i, ps1_gMeanPSFMag, ps1_rMeanPSFMag, ps1_iMeanPSFMag) FROM objects"
 )
 # The rebuilt table: the object rows with zone recomputed from the mean dec.
 REBUILT_SQL = _OBJECT_SQL.replace("objects AS (", "objects0 AS (", 1) + """,
 objects AS (SELECT * REPLACE (floor(("dec" + 90) * 60)::BIGINT AS zone) FROM objects0)"""
-REBUILD_BAND_LIGHT_CURVES_SQL = _MERGED_BASE + "," + _MATCHES_SQL + "," + REBUILT_SQL + "\nSELECT * FROM objects"
+REBUILD_BAND_LIGHT_CURVES_SQL = MERGED_BASE_SQL + "," + MATCHES_SQL + "," + REBUILT_SQL + "\nSELECT * FROM objects"
 
 _REF_DIST = sphere_dist_sql("m.ra", 'm."dec"', "r.ra", 'r."dec"')
-UNMATCHED_DETECTIONS_SQL = _MERGED_BASE + f"""
+UNMATCHED_DETECTIONS_SQL = MERGED_BASE_SQL + f"""
 SELECT matchid, expid, filterid, ra, "dec",
        CASE filterid WHEN 1 THEN mag_g WHEN 2 THEN mag_r WHEN 3 THEN mag_i END AS mag
 FROM merged m
@@ -125,7 +126,7 @@ WHERE NOT EXISTS (
   SELECT 1 FROM ref_catalog r
   WHERE r.dup = 0 AND r."dec" BETWEEN m."dec" - 1e0 / 3600 AND m."dec" + 1e0 / 3600 AND {_REF_DIST} < 1
 )"""
-REFERENCE_OBJECTS_WITHOUT_DETECTIONS_SQL = _MERGED_BASE + f"""
+REFERENCE_OBJECTS_WITHOUT_DETECTIONS_SQL = MERGED_BASE_SQL + f"""
 SELECT objID, ra, "dec", rMeanPSFMag FROM ref_catalog r
 WHERE r.dup = 0 AND NOT EXISTS (
   SELECT 1 FROM merged m
@@ -270,24 +271,18 @@ class StripRebuild:
     to it, so every object is built in exactly one strip from all of its
     detections.
 
-    Strips are built in waves of ``wave`` strips per Spark job.  A wave writes
-    each strip into its own folder ``strip=<k>`` with dynamic partition
-    overwrite (replacing only those strips) and then leaves a marker per
-    strip; a strip without a marker counts as unfinished and is rebuilt.
+    Strips are the parts of a :class:`~skycurves.sources.parts.PartTable`:
+    each has its own output folder, a strip counts as finished once its
+    pointer is written, and rebuilding a strip replaces only that strip.
+    Unfinished strips are built in waves of ``wave`` strips per Spark job.
     """
 
     def __init__(self, run: Run, root: str, wave: int = 16):
         self.run = run
         self.spark = run.spark
-        self.root = root.rstrip("/")
+        self.table = PartTable(run.spark, root, "strip")
         self.wave = wave
 
-    def strip_dir(self, k: int) -> str:
-        return f"{self.root}/curves/strip={k}"
-
-    def marker(self, k: int) -> str:
-        return f"{self.root}/_done/strip={k}"
-
     def layout(self) -> tuple[int, int]:
         ext = stats.zone_strips(merged(self.run), STRIP_ZONES).first()
         if ext["n_rows"] == 0:
@@ -295,36 +290,31 @@ class StripRebuild:
         return int(ext["min_zone"]), int(ext["n_strips"])
 
     def finished(self, k: int) -> bool:
-        return workspace.exists(self.spark, self.marker(k))
+        return self.table.has(k)
 
-    def _strip_of(self, zone_col, min_zone: int, n: int):
+    @staticmethod
+    def _strip_of(zone_col, min_zone: int, n: int):
         k = F.floor((zone_col - min_zone) / STRIP_ZONES).cast("int")
         return F.least(F.greatest(k, F.lit(0)), F.lit(n - 1))
 
-    def build(self, strips: list[int], min_zone: int, n: int) -> None:
-        """One job building the given strips, each into its own folder."""
+    def strip_rows(self, strips: list[int], min_zone: int, n: int) -> DataFrame:
+        """Statistics and band arrays of the objects of ``strips``, with a ``strip`` column."""
         objects = reference_objects(self.run, mags=True).withColumn("strip", self._strip_of(F.col("zone"), min_zone, n))
         objects = objects.where(F.col("strip").isin(strips))
-        dets = merged(self.run)
         near = F.array_distinct(F.array(*[self._strip_of(F.col("zone") + d, min_zone, n) for d in (-1, 0, 1)]))
-        dets = dets.withColumn("strip", F.explode(F.filter(near, lambda k: k.isin(strips))))
+        dets = merged(self.run).withColumn("strip", F.explode(F.filter(near, lambda k: k.isin(strips))))
         pairs = match.sphere_join(dets.drop("zone"), objects.withColumnRenamed("strip", "_ostrip"), CATALOG_RADIUS_ARCSEC)
         pairs = pairs.where(F.col("strip") == F.col("_ostrip")).drop("_ostrip")
         kept = match.closest_per_group(pairs, ["strip", "zone", "expid", "objID"], ["matchid"])
-        out = curves.object_light_curves(kept, group_extra=["strip"])
-        (
-            out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("strip").parquet(f"{self.root}/curves")
-        )
-        for k in strips:
-            workspace.touch(self.spark, self.marker(k))
+        return curves.object_light_curves(kept, group_extra=["strip"])
 
     def run_strips(self, only: list[int] | None = None) -> list[int]:
         """Build every unfinished strip (or only the given ones); returns the strips built."""
         min_zone, n = self.layout()
         todo = [k for k in (range(n) if only is None else only) if not self.finished(k)]
         for i in range(0, len(todo), self.wave):
-            self.build(todo[i:i + self.wave], min_zone, n)
+            wave = todo[i:i + self.wave]
+            self.table.replace(self.strip_rows(wave, min_zone, n), wave)
         return todo
 
     def combine(self) -> DataFrame:
@@ -334,10 +324,9 @@ class StripRebuild:
         if missing:
             raise RuntimeError(f"strips not finished: {missing}")
         cols = curves.OBJECT_STATS_COLUMNS + curves.BAND_CURVE_COLUMNS
-        if not workspace.exists(self.spark, f"{self.root}/curves"):
+        union = self.table.read(list(range(n)))
+        if union is None:
             raise RuntimeError("no reference object matched any merged detection")
-        # Strips without matched objects leave no folder; the rest are read together.
-        union = self.spark.read.parquet(f"{self.root}/curves")
         table = catalog.save_zoned(union.select(*cols), REBUILT_TABLE, self.run.path(REBUILT_TABLE))
         return catalog.home_rows(table).select(*cols)
 

@@ -6,10 +6,71 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skycurves.operators import match, stats
-from skycurves.plans.common import CATALOG_RADIUS_ARCSEC, Run
-from skycurves.plans.rebuild import MERGED_TABLE, REBUILT_TABLE, merged, rebuilt
+from skycurves.plans.common import CATALOG_RADIUS_ARCSEC, Run, sphere_dist_sql
+from skycurves.plans.rebuild import (
+    MATCHES_SQL, MERGED_BASE_SQL, MERGED_TABLE, REBUILT_SQL, REBUILT_TABLE, merged, rebuilt,
+)
 from skycurves.sources import catalog
 
+_REBUILT_BASE = MERGED_BASE_SQL + "," + MATCHES_SQL + "," + REBUILT_SQL
+
+RELEASE_COUNTS_SQL = _REBUILT_BASE + """,
+halo AS (
+  SELECT 'merged_detections' AS table_name, count(*) AS n_home,
+         count(*) FILTER (WHERE (("dec" + 90) * 60) - floor(("dec" + 90) * 60) < 1e0 / 12
+                           OR floor(("dec" + 90) * 60) + 1 - (("dec" + 90) * 60) < 1e0 / 12) AS n_halo
+  FROM merged
+  UNION ALL
+  SELECT 'band_light_curves', count(*),
+         count(*) FILTER (WHERE (("dec" + 90) * 60) - floor(("dec" + 90) * 60) < 1e0 / 12
+                           OR floor(("dec" + 90) * 60) + 1 - (("dec" + 90) * 60) < 1e0 / 12)
+  FROM objects
+)
+SELECT 'release_detections' AS table_name, count(*) AS n_rows, count(*) FILTER (WHERE dup = 0) AS n_home,
+       count(*) FILTER (WHERE dup <> 0) AS n_halo FROM release_detections
+UNION ALL
+SELECT 'ref_catalog', count(*), count(*) FILTER (WHERE dup = 0), count(*) FILTER (WHERE dup <> 0) FROM ref_catalog
+UNION ALL
+SELECT table_name, n_home + n_halo, n_home, n_halo FROM halo"""
+
+SKY_HISTOGRAM_SQL = MERGED_BASE_SQL + """,
+pts AS (SELECT ra, "dec" FROM merged WHERE ra IS NOT NULL AND "dec" IS NOT NULL AND isfinite(ra) AND isfinite("dec")),
+b AS (SELECT min(ra) AS lo1, max(ra) AS hi1, min("dec") AS lo2, max("dec") AS hi2 FROM pts)
+SELECT (CASE WHEN hi1 = lo1 THEN 0 WHEN ra = hi1 THEN 99 ELSE floor((ra - lo1) / ((hi1 - lo1) / 100)) END)::INTEGER AS bin1,
+       (CASE WHEN hi2 = lo2 THEN 0 WHEN "dec" = hi2 THEN 99 ELSE floor(("dec" - lo2) / ((hi2 - lo2) / 100)) END)::INTEGER
+         AS bin2,
+       count(*) AS count
+FROM pts, b GROUP BY ALL"""
+
+_GRID_SQL = """
+grid AS (SELECT (i // 120)::INTEGER AS bin1, (i % 120)::INTEGER AS bin2 FROM range(48000) t(i)),
+counts AS (
+  SELECT floor(ra / 0.9)::INTEGER AS bin1, floor("dec" + 30)::INTEGER AS bin2, count(*) AS n
+  FROM points WHERE ra >= 0 AND ra < 360 AND "dec" >= -30 AND "dec" < 90 GROUP BY ALL
+)
+SELECT g.bin1, g.bin2, g.bin1 * 0.9e0 AS ra_lo, g.bin2 - 30e0 AS dec_lo, coalesce(c.n, 0)::BIGINT AS count
+FROM grid g LEFT JOIN counts c ON g.bin1 = c.bin1 AND g.bin2 = c.bin2"""
+
+SKY_DENSITY_MAP_SQL = _REBUILT_BASE + ", points AS (SELECT ra, \"dec\" FROM objects)," + _GRID_SQL
+
+_VDIST = sphere_dist_sql("v.ra", 'v."dec"', "o.ra", 'o."dec"')
+_RECOVERED_SQL = f"""
+recovered AS (
+  SELECT v.*, o.ps1_objid, {_VDIST} AS dist_arcsec, o.nobs_g, o.nobs_r, o.nobs_i, o.mjd_r, o.mag_r
+  FROM variable_stars v JOIN objects o ON o."dec" BETWEEN v."dec" - 1e0 / 3600 AND v."dec" + 1e0 / 3600
+  WHERE {_VDIST} < 1
+  QUALIFY row_number() OVER (PARTITION BY v.name ORDER BY round({_VDIST}, 6), o.ps1_objid) = 1
+)"""
+VARIABLE_RECOVERY_MAP_SQL = (
+    _REBUILT_BASE + "," + _RECOVERED_SQL + ", points AS (SELECT ra, \"dec\" FROM recovered)," + _GRID_SQL
+)
+VARIABLE_RECOVERY_RATE_SQL = _REBUILT_BASE + "," + _RECOVERED_SQL + """
+SELECT v.vtype, count(*) AS n_known, count(r.name) AS n_recovered, count(r.name) / count(*) AS fraction,
+       avg(r.dist_arcsec) AS mean_dist_arcsec
+FROM variable_stars v LEFT JOIN recovered r ON r.name = v.name GROUP BY v.vtype"""
+VARIABLE_STAR_LIGHT_CURVES_SQL = _REBUILT_BASE + "," + _RECOVERED_SQL + """
+SELECT name, period, vtype, ps1_objid, dist_arcsec, nobs_g, nobs_r, nobs_i, mjd_r, mag_r FROM recovered"""
+
 
 def release_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with and without halo copies of the release tables and the rebuilt tables."""
