@@ -113,8 +113,8 @@ def object_light_curves(kept: DataFrame, obj: str = "objID", group_extra: list[s
     :data:`OBJECT_STATS_COLUMNS` followed by :data:`BAND_CURVE_COLUMNS`.
     """
     det = F.struct(
-        own_band_value("mjd").alias("_t"), F.col("matchid").alias("_id"), F.col("filterid").alias("_b"),
-        F.col("ra").alias("ra"), F.col("dec").alias("dec"),
+        own_band_value("mjd").alias("_t"), F.col("matchid").alias("_id"), F.col("expid").alias("_e"),
+        F.col("ra").alias("ra"), F.col("dec").alias("dec"), F.col("filterid").alias("_b"),
         *[F.col(f"{f}_{b}").alias(f"{f}_{b}") for b in ids.BANDS.values() for f in BAND_CURVE_FIELDS],
     )
     aggs = [

@@ -84,8 +84,10 @@ SELECT min(zone) AS min_zone, max(zone) AS max_zone, ((max(zone) - min(zone)) //
        count(*) AS n_rows FROM merged"""
 
 _OWN_MJD = "CASE filterid WHEN 1 THEN mjd_g WHEN 2 THEN mjd_r WHEN 3 THEN mjd_i END"
+# Element order of the per-band arrays: time, then id, exposure and position to break ties.
+_TIES = '{t} NULLS FIRST, matchid NULLS FIRST, expid NULLS FIRST, ra NULLS FIRST, "dec" NULLS FIRST'
 _BAND_LISTS = ",\n".join(
-    f"       coalesce(list({f}_{b} ORDER BY mjd_{b}, matchid) FILTER (WHERE filterid = {n}), []) AS {f}_{b}"
+    f"       coalesce(list({f}_{b} ORDER BY {_TIES.format(t=f"mjd_{b}")}) FILTER (WHERE filterid = {n}), []) AS {f}_{b}"
     for n, b in [(1, "g"), (2, "r"), (3, "i")]
     for f in ["mjd", "mag", "magerr", "psfflux", "psffluxerr", "catflags", "expid", "rcID", "fieldID", "xpos", "ypos"]
 )
@@ -97,8 +99,8 @@ objects AS (
          count(expid_g) AS nobs_g, count(expid_r) AS nobs_r, count(expid_i) AS nobs_i,
          any_value(gMeanPSFMag) AS ps1_gMeanPSFMag, any_value(rMeanPSFMag) AS ps1_rMeanPSFMag,
          any_value(iMeanPSFMag) AS ps1_iMeanPSFMag,
-         list(ra ORDER BY {_OWN_MJD}, matchid) AS ra_detections,
-         list("dec" ORDER BY {_OWN_MJD}, matchid) AS dec_detections,
+         list(ra ORDER BY {_TIES.format(t=_OWN_MJD)}) AS ra_detections,
+         list("dec" ORDER BY {_TIES.format(t=_OWN_MJD)}) AS dec_detections,
 {_BAND_LISTS}
   FROM kept GROUP BY zone, objID
 )"""
