@@ -181,8 +181,9 @@ def greedy_families(pairs: DataFrame, cell: str = "subzone", order_by: list[str]
         return got
 
     schema = f"{cell} bigint, id1 bigint, id2 bigint, ra double, dec double"
+    extra = [c for c in order if c not in (cell, "id1", "id2", "ra2", "dec2")]
     return (
-        pairs.select(cell, "id1", "id2", "ra2", "dec2")
+        pairs.select(cell, "id1", "id2", "ra2", "dec2", *extra)
         .groupBy(cell)
         .applyInPandas(run, schema)
     )
