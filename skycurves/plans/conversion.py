@@ -188,31 +188,28 @@ FROM paths p LEFT JOIN s USING (path) LEFT JOIN d USING (path) LEFT JOIN tr USIN
 def file_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per matchfile path: rows, sources, exposures, repeated rows, NaN magnitudes, transients.
 
-    Repeated rows are counted by first folding identical rows (one aggregate on
-    all columns), then summing per path, so no per-path distinct set is held.
+    Repeated rows are equal in ``(path, matchid, expid)``, so rows are first
+    folded on that narrow key (combined map-side), and the per-path counts are
+    taken over the folded rows; no per-path set of whole rows is held.
     """
     t = Run(spark, data_dir, "file_ingest_report").tables
     sd = t.sourcedata
-    folded = sd.groupBy(*sd.columns).agg(F.count(F.lit(1)).alias("_n"))
+    folded = sd.groupBy("path", "matchid", "expid").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.isnan("mag").cast("int")).alias("_nan")
+    )
     per_src = folded.groupBy("path").agg(
         F.sum("_n").alias("n_rows"),
         F.count(F.lit(1)).alias("_n_distinct"),
-        F.sum(F.when(F.isnan("mag"), F.col("_n")).otherwise(0)).alias("n_nan_mag"),
+        F.sum("_nan").alias("n_nan_mag"),
+        F.countDistinct("matchid").alias("n_sources"),
+        F.countDistinct("expid").alias("n_exposures"),
     )
-    sources = sd.select("path", "matchid").distinct().groupBy("path").agg(F.count(F.lit(1)).alias("n_sources"))
-    exposures = sd.select("path", "expid").distinct().groupBy("path").agg(F.count(F.lit(1)).alias("n_exposures"))
     tr = t.transientdata.groupBy("path").agg(F.count(F.lit(1)).alias("n_transient_rows"))
     listed = t.matchfiles.select("path", F.lit(True).alias("in_matchfiles"))
     paths = (
-        t.matchfiles.select("path").unionByName(sd.select("path")).unionByName(t.transientdata.select("path")).distinct()
-    )
-    out = (
-        paths.join(listed, "path", "left")
-        .join(per_src, "path", "left")
-        .join(sources, "path", "left")
-        .join(exposures, "path", "left")
-        .join(tr, "path", "left")
+        t.matchfiles.select("path").unionByName(per_src.select("path")).unionByName(tr.select("path")).distinct()
     )
+    out = paths.join(listed, "path", "left").join(per_src, "path", "left").join(tr, "path", "left")
 
     def z(c: str):
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")

@@ -276,14 +276,17 @@ class StripRebuild:
     Strips are the parts of a :class:`~skycurves.sources.parts.PartTable`:
     each has its own output folder, a strip counts as finished once its
     pointer is written, and rebuilding a strip replaces only that strip.
-    Unfinished strips are built in waves of ``wave`` strips per Spark job.
+    Unfinished strips are built in waves, one Spark job per wave: consecutive
+    strips are packed into a wave until it holds ``wave_rows`` detections (at
+    least one strip per wave), or at most ``wave`` strips when given.
     """
 
-    def __init__(self, run: Run, root: str, wave: int = 16):
+    def __init__(self, run: Run, root: str, wave: int | None = None, wave_rows: int = 2_000_000_000):
         self.run = run
         self.spark = run.spark
         self.table = PartTable(run.spark, root, "strip")
         self.wave = wave
+        self.wave_rows = wave_rows
 
     def layout(self) -> tuple[int, int]:
         ext = stats.zone_strips(merged(self.run), STRIP_ZONES).first()
@@ -314,11 +317,30 @@ class StripRebuild:
         """Build every unfinished strip (or only the given ones); returns the strips built."""
         min_zone, n = self.layout()
         todo = [k for k in (range(n) if only is None else only) if not self.finished(k)]
-        for i in range(0, len(todo), self.wave):
-            wave = todo[i:i + self.wave]
+        for wave in self.waves(todo, min_zone, n):
             self.table.replace(self.strip_rows(wave, min_zone, n), wave)
         return todo
 
+    def waves(self, todo: list[int], min_zone: int, n: int) -> list[list[int]]:
+        """Group strips into waves by detection count (one small aggregate per rebuild)."""
+        if not todo:
+            return []
+        counts = {
+            r["strip"]: r["n"]
+            for r in merged(self.run).groupBy(self._strip_of(F.col("zone"), min_zone, n).alias("strip"))
+            .agg(F.count(F.lit(1)).alias("n")).collect()
+        }
+        out: list[list[int]] = [[]]
+        rows = 0
+        for k in todo:
+            full = self.wave is not None and len(out[-1]) >= self.wave
+            if out[-1] and (full or rows + counts.get(k, 0) > self.wave_rows):
+                out.append([])
+                rows = 0
+            out[-1].append(k)
+            rows += counts.get(k, 0)
+        return out
+
     def combine(self) -> DataFrame:
         """Union the finished strips, recompute zones from mean dec, save zoned with halos."""
         min_zone, n = self.layout()
