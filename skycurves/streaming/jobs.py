@@ -28,7 +28,7 @@ from skycurves.sources.tables import MEASUREMENTS
 NEVER_TOO_OLD = "36500d"
 
 
-def detection_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+def detection_stream(spark: SparkSession, landing: str, files_per_trigger: int = 256) -> DataFrame:
     """Measurement rows of the Parquet files arriving under ``landing`` (a folder or glob)."""
     return (
         spark.readStream.schema(MEASUREMENTS)
@@ -47,7 +47,7 @@ def _finish(query) -> None:
 
 def convert_stream(
     spark: SparkSession, landing: str, matchfiles: DataFrame, sink: str, checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = 256,
 ) -> None:
     """Convert every landed file to band-wide detections, partitioned by readout channel.
 
@@ -71,7 +71,7 @@ def converted(spark: SparkSession, sink: str) -> DataFrame:
 
 def light_curve_stream(
     spark: SparkSession, landing: str, matchfiles: DataFrame, family_map: DataFrame, sink: str, checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = 256,
 ) -> None:
     """Keep one light curve per family current as rows land.
 
@@ -123,7 +123,7 @@ def current_light_curves(spark: SparkSession, sink: str) -> DataFrame:
 
 def reference_match_stream(
     spark: SparkSession, landing: str, matchfiles: DataFrame, reference: DataFrame, sink: str, checkpoint: str,
-    radius_arcsec: float = 1.0, files_per_trigger: int = 1,
+    radius_arcsec: float = 1.0, files_per_trigger: int = 256,
 ) -> None:
     """Match every landed row to its nearest reference object within the radius.
 
