@@ -45,17 +45,43 @@ def long_from_band_wide(bw: DataFrame) -> DataFrame:
     )
 
 
-def tag(detections: DataFrame, pairs: DataFrame) -> DataFrame:
+# A source with more detections than this is a hot join key; its detections
+# are spread over HOT_SPLIT join keys.
+HOT_SOURCE_ROWS = 1 << 20
+HOT_SPLIT = 64
+
+
+def tag(
+    detections: DataFrame, pairs: DataFrame, counts: DataFrame | None = None,
+    hot_rows: int = HOT_SOURCE_ROWS, split: int = HOT_SPLIT,
+) -> DataFrame:
     """Detections whose ``matchid`` is a pair's ``id2``, tagged with that ``id1``.
 
     An inner equi-join: a detection is repeated once per pair naming its
-    source, and untagged detections are dropped.  A source with a very large
-    number of detections is a hot key on the detection side only, which
-    adaptive execution splits.
+    source, and untagged detections are dropped.
+
+    ``counts`` (``matchid, nrec``, one row per source) gives each source's
+    number of detections.  Sources above ``hot_rows`` are hot keys: their
+    detections get one of ``split`` salts from a hash of the row, and their
+    pairs are copied once per salt, so no single task joins all rows of a deep
+    field's source.  The hot set holds at most ``detections / hot_rows`` ids,
+    which bounds its broadcast.  The hash is of the row's own values, so a
+    retried task puts every row in the same place again.
     """
-    return detections.join(
-        pairs.select(F.col("id1").alias("_family"), F.col("id2").alias("matchid")), "matchid", "inner"
+    p = pairs.select(F.col("id1").alias("_family"), F.col("id2").alias("matchid"))
+    if counts is None:
+        return detections.join(p, "matchid", "inner")
+    hot = F.broadcast(counts.where(F.col("nrec") > hot_rows).select("matchid", F.lit(True).alias("_hot")))
+    row_hash = F.xxhash64(*[F.col(c) for c in detections.columns])
+    salted = detections.join(hot, "matchid", "left").select(
+        *detections.columns,
+        F.when(F.col("_hot"), F.pmod(row_hash, F.lit(split))).otherwise(F.lit(0)).alias("_salt"),
     )
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0).cast("bigint"), F.lit(split - 1).cast("bigint")))
+    copied = p.join(hot, "matchid", "left").select(
+        "_family", "matchid", F.explode(F.coalesce(copies, F.array(F.lit(0).cast("bigint")))).alias("_salt")
+    )
+    return salted.join(copied, ["matchid", "_salt"], "inner").select(*detections.columns, "_family")
 
 
 def assemble(tagged: DataFrame, family: str = "_family", ra_mean=None) -> DataFrame:
@@ -147,12 +173,48 @@ def band_summary(curves: DataFrame) -> DataFrame:
     )
 
 
+def band_summary_tagged(tagged: DataFrame, family: str = "_family") -> DataFrame:
+    """:func:`band_summary` straight from tagged detections, without building arrays.
+
+    All four figures combine map-side, so a family with very many detections
+    costs no more than its share of the scan.
+    """
+    return tagged.groupBy(F.col(family).alias("_f"), "filterid").agg(
+        F.count(F.lit(1)).alias("nobs"),
+        F.count("mag").alias("n_mag"),
+        F.avg("mag").alias("mean_mag"),
+        F.countDistinct("matchid").alias("n_sources"),
+    ).withColumnRenamed("_f", "matchid")
+
+
+def curve_sizes(tagged: DataFrame, family: str = "_family") -> DataFrame:
+    """Per family: observations, distinct sources and MJD span, as the light curve would hold them."""
+    return tagged.groupBy(F.col(family).alias("_f")).agg(
+        F.count(F.lit(1)).alias("nobs_avail"),
+        F.countDistinct("matchid").alias("n_sources"),
+        (F.max("mjd") - F.min("mjd")).alias("mjd_span"),
+    ).withColumnRenamed("_f", "matchid")
+
+
 def largest(curves: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` light curves with the most observations (ties to the smaller id), ranked."""
-    top = curves.select(
+    sizes = curves.select(
         "matchid", "nobs_avail",
         F.size(F.array_distinct("combined_matchids")).cast("bigint").alias("n_sources"),
         (F.array_max("mjd") - F.array_min("mjd")).alias("mjd_span"),
-    ).orderBy(F.col("nobs_avail").desc(), F.col("matchid").asc()).limit(k)
+    )
+    return top_by_size(sizes, k)
+
+
+def top_by_size(sizes: DataFrame, k: int = 20) -> DataFrame:
+    """Rank the ``k`` rows of ``matchid, nobs_avail, n_sources, mjd_span`` with the most observations.
+
+    ``orderBy().limit()`` plans a per-partition top-k, so only ``k`` rows per
+    partition reach the final ranking.
+    """
+    top = sizes.orderBy(F.col("nobs_avail").desc(), F.col("matchid").asc()).limit(k)
     w = Window.orderBy(F.col("nobs_avail").desc(), F.col("matchid").asc())
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "matchid", "nobs_avail", "n_sources", "mjd_span")
+    return top.select(
+        F.row_number().over(w).cast("int").alias("rank"), "matchid", F.col("nobs_avail").cast("bigint"),
+        F.col("n_sources").cast("bigint"), "mjd_span",
+    )

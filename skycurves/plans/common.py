@@ -110,6 +110,11 @@ class Run:
             return self.save("positions", prepare.position_catalog(long), POSITIONS)
         return self.once("positions_only", build)
 
+    def source_counts(self, transients: bool = False) -> DataFrame:
+        """``matchid, nrec``: detections per source, from the home rows of the position table."""
+        pos = self.positions(True) if transients else self.positions_only()
+        return prepare.drop_halo(pos).select("matchid", "nrec")
+
     # identities --------------------------------------------------------------
     def cell_pairs(self, transients: bool = False) -> DataFrame:
         def build():

@@ -59,7 +59,7 @@ UNION ALL SELECT * EXCLUDE (hz, zf), hz + 1, 1 FROM z WHERE zf - hz >= 1e0 / 12
 
 
 def _curves(run: Run, pairs: DataFrame, step: str, transients: bool = False) -> DataFrame:
-    tagged = curves.tag(run.long(transients), pairs)
+    tagged = curves.tag(run.long(transients), pairs, run.source_counts(transients))
     return run.save(step, curves.assemble(tagged))
 
 
@@ -92,7 +92,7 @@ def sphere_light_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     ref = run.positions_only().where(F.col("dup") == 0).select(
         F.col("matchid").alias("_family"), F.col("ra").alias("_ra0")
     )
-    tagged = curves.tag(run.long(), fam).join(ref, "_family", "inner")
+    tagged = curves.tag(run.long(), fam, run.source_counts()).join(ref, "_family", "inner")
     return run.save("light_curves", curves.assemble(tagged, ra_mean=curves.seam_safe_ra("_ra0")))
 
 
@@ -106,15 +106,15 @@ def zoned_light_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def family_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per light curve and band: observations, usable magnitudes, mean magnitude, sources."""
     run = Run(spark, data_dir, "family_band_summary")
-    lc = _curves(run, run.resolved_pairs(), "light_curves")
-    return curves.band_summary(lc)
+    tagged = curves.tag(run.long(), run.resolved_pairs(), run.source_counts())
+    return curves.band_summary_tagged(tagged)
 
 
 def largest_light_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 light curves with the most observations, ranked (a top-k report)."""
     run = Run(spark, data_dir, "largest_light_curves")
-    lc = _curves(run, run.resolved_pairs(), "light_curves")
-    return curves.largest(lc, 20)
+    tagged = curves.tag(run.long(), run.resolved_pairs(), run.source_counts())
+    return curves.top_by_size(curves.curve_sizes(tagged), 20)
 
 
 def approx_sources_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:

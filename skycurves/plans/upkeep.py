@@ -35,10 +35,14 @@ class LightCurveTable:
     def write_all(self, rows: DataFrame) -> None:
         self.parts.replace(rows.withColumn("bucket", self.bucket()), list(range(self.buckets)))
 
-    def merge(self, detections: DataFrame, new_detections: DataFrame, pairs: DataFrame) -> list[int]:
+    def merge(
+        self, detections: DataFrame, new_detections: DataFrame, pairs: DataFrame, counts: DataFrame | None = None,
+    ) -> list[int]:
         """Bring the table in line with ``pairs`` over ``detections``; returns rewritten buckets.
 
-        ``new_detections`` are the detections added since the last merge.  A
+        ``new_detections`` are the detections added since the last merge;
+        ``counts`` (``matchid, nrec``) optionally names hot sources for
+        :func:`~skycurves.operators.curves.tag`.  A
         primary is rebuilt when its member set differs from the stored row's
         sources or when a member has new detections; a stored primary that no
         longer heads a family is deleted.  Other rows are left as they are.
@@ -56,7 +60,7 @@ class LightCurveTable:
             .where(F.col("_o").isNull() | F.col("_n").isNull())
             .select("id1")
         )
-        touched = curves.tag(new_detections.select("matchid"), pairs).select(F.col("_family").alias("id1"))
+        touched = curves.tag(new_detections.select("matchid").distinct(), pairs).select(F.col("_family").alias("id1"))
         affected = changed.unionByName(touched).distinct().checkpoint()
         buckets = sorted(
             r["bucket"] for r in affected.select(self.bucket("id1").alias("bucket")).distinct().collect()
@@ -65,7 +69,7 @@ class LightCurveTable:
             return []
         members = pairs.join(affected, "id1", "left_semi")
         member_rows = detections.join(members.select(F.col("id2").alias("matchid")), "matchid", "left_semi")
-        rebuilt = curves.assemble(curves.tag(member_rows, members))
+        rebuilt = curves.assemble(curves.tag(member_rows, members, counts))
         keep = old.where(self.bucket().isin(buckets)).join(
             affected.select(F.col("id1").alias("matchid")), "matchid", "left_anti"
         )
@@ -80,6 +84,10 @@ def resolved_pairs_of(positions: DataFrame) -> DataFrame:
     return families.owned_families(families.cell_families(pairs, positions))
 
 
+def _counts(positions: DataFrame) -> DataFrame:
+    return positions.where(F.col("dup") == 0).select("matchid", "nrec")
+
+
 def upsert_light_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table from already converted files, then merge the pending files into it.
 
@@ -95,11 +103,11 @@ def upsert_light_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     table = LightCurveTable(spark, run.path("light_curves"))
     old_long = curves.long_from_band_wide(store.detections(first))
     old_pairs = run.save("old_pairs", resolved_pairs_of(store.positions(first)))
-    table.write_all(curves.assemble(curves.tag(old_long, old_pairs)))
+    table.write_all(curves.assemble(curves.tag(old_long, old_pairs, _counts(store.positions(first)))))
 
     added = store.convert(t.sourcedata, None, t.matchfiles)
     all_long = curves.long_from_band_wide(store.detections())
     new_long = curves.long_from_band_wide(store.detections(added))
     pairs = run.save("pairs", resolved_pairs_of(store.positions()))
-    table.merge(all_long, new_long, pairs)
+    table.merge(all_long, new_long, pairs, _counts(store.positions()))
     return table.read()
