@@ -15,6 +15,11 @@ from skycurves.operators.prepare import with_zone_halo
 from skycurves.functions import sky
 
 
+# Rows of one zone go to at most this many write tasks: a dense zone is split,
+# and each bucket gets at most this many files.
+ZONE_SPREAD = 8
+
+
 def default_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -33,13 +38,20 @@ def save_zoned(
     ``recompute_zone`` drops any existing ``zone``/``dup`` and derives them from
     ``dec``.  The table is external (its files live at ``path``) and replaces an
     earlier table of the same name.
+
+    Before the write the rows are shuffled on the zone and a hash of the row
+    into ``ZONE_SPREAD`` parts, so a write task holds few buckets (without it
+    every task writes a file for every bucket it touches) and a dense zone is
+    written by several tasks.  The hash is of the row's own values, so a
+    retried task gets the same rows.
     """
     spark = df.sparkSession
     base = df.drop("zone", "dup") if recompute_zone else df
     zoned = with_zone_halo(base, dec)
     n = buckets or default_buckets(spark)
+    part = F.pmod(F.xxhash64(*[F.col(c) for c in zoned.columns]), F.lit(ZONE_SPREAD))
     (
-        zoned.write.mode("overwrite")
+        zoned.repartition(n, F.col("zone"), part).write.mode("overwrite")
         .bucketBy(n, "zone")
         .sortBy("zone", ra)
         .option("path", path)
