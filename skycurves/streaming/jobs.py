@@ -8,9 +8,9 @@ checkpoint folder and resumes from it after a stop:
 
 * :func:`convert_stream` writes band-wide detections through the file sink,
   whose commit log makes every micro-batch land exactly once;
-* :func:`light_curve_stream` keeps one aggregate per family in the state
-  store and writes the rows each micro-batch changed, keyed by batch id, so a
-  replayed batch overwrites its own output;
+* :func:`light_curve_stream` appends each micro-batch's tagged detections
+  under its batch id and rebuilds the touched families' rows of a bucketed
+  light-curve table, so a replayed batch overwrites its own output;
 * :func:`reference_match_stream` matches each micro-batch against a static
   catalog and writes it under its batch id.
 """
@@ -71,54 +71,61 @@ def converted(spark: SparkSession, sink: str) -> DataFrame:
 
 def light_curve_stream(
     spark: SparkSession, landing: str, matchfiles: DataFrame, family_map: DataFrame, sink: str, checkpoint: str,
-    files_per_trigger: int = 256,
+    files_per_trigger: int = 256, buckets: int = 64,
 ) -> None:
-    """Keep one light curve per family current as rows land.
-
-    ``family_map`` is a static ``(id1, id2)`` table (family, source).  Per
-    family the state holds the running sums, count and measurements; every
-    micro-batch writes the full current rows of the families it touched.
+    """Keep a stored light-curve table current as rows land.
+
+    ``family_map`` is a static ``(id1, id2)`` table (family, source).  Every
+    micro-batch appends its tagged detections under ``sink/observations``,
+    partitioned by a hash bucket of the family, then rebuilds only the
+    families it touched, from the observations of their buckets alone, and
+    replaces those buckets of the light-curve table under ``sink/curves``.
+    The stream keeps no per-family state, so no family's measurements are held
+    in the state store or rewritten there on every batch.  A replayed batch
+    overwrites its own observation folder and rebuilds the same rows.
     """
+    from skycurves.plans.upkeep import LightCurveTable
+
     rows = detection_stream(spark, landing, files_per_trigger)
     long = prepare.long_detections(rows, matchfiles).select(
         "matchid", "filterid", "ra", "dec", "expid", "mjd", "programid",
         "mag", "magerr", "psfmag", "psfmagerr", "psfflux", "psffluxerr", "chi", "catflags", "sharp", "xpos", "ypos",
     )
-    tagged = curves.tag(long, family_map)
-    obs = F.struct(
-        F.col("mjd").alias("mjd"), F.col("matchid").alias("combined_matchids"),
-        *[F.col(src).alias(name) for name, src in curves.CURVE_FIELDS],
-    )
-    state = tagged.groupBy(F.col("_family").alias("matchid")).agg(
-        F.sum("ra").alias("_sra"), F.sum("dec").alias("_sdec"), F.count(F.lit(1)).alias("nobs_avail"),
-        F.collect_list(obs).alias("_obs"),
-    )
+    table = LightCurveTable(spark, f"{sink}/curves", buckets)
+    observations = f"{sink}/observations"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(
-            "matchid", (F.col("_sra") / F.col("nobs_avail")).alias("ra"),
-            (F.col("_sdec") / F.col("nobs_avail")).alias("dec"), "nobs_avail",
-            F.sort_array("_obs").alias("_obs"),
-        ).select(
-            "matchid", "ra", "dec", "nobs_avail",
-            F.col("_obs.combined_matchids").alias("combined_matchids"), F.col("_obs.mjd").alias("mjd"),
-            *[F.col(f"_obs.{name}").alias(name) for name, _ in curves.CURVE_FIELDS],
-        )
-        out.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        tagged = curves.tag(batch, family_map).withColumn("bucket", table.bucket("_family"))
+        folder = f"{observations}/batch={batch_id}"
+        tagged.write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        touched = spark.read.parquet(folder).select("_family", "bucket").distinct()
+        hit = sorted(r["bucket"] for r in touched.select("bucket").distinct().collect())
+        if not hit:
+            return
+        history = spark.read.option("basePath", observations).parquet(observations).where(F.col("bucket").isin(hit))
+        fresh = curves.assemble(history.join(touched.select("_family"), "_family", "left_semi"))
+        rows_out = fresh.select(*curves.CURVE_COLUMNS)
+        old = table.parts.read(hit)
+        if old is not None:
+            kept = old.join(touched.select(F.col("_family").alias("matchid")), "matchid", "left_anti")
+            rows_out = kept.select(*curves.CURVE_COLUMNS).unionByName(rows_out)
+        table.parts.replace(rows_out.withColumn("bucket", table.bucket()), hit)
 
     query = (
-        state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+        long.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(write_batch).trigger(availableNow=True).start()
     )
     _finish(query)
 
 
 def current_light_curves(spark: SparkSession, sink: str) -> DataFrame:
-    """The latest row of every family written by :func:`light_curve_stream`."""
-    written = spark.read.parquet(sink)
-    cols = [c for c in written.columns if c != "batch"]
-    latest = written.groupBy("matchid").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_r"))
-    return latest.select(*[F.col(f"_r.{c}").alias(c) for c in curves.CURVE_COLUMNS])
+    """The light-curve table kept by :func:`light_curve_stream`."""
+    from skycurves.plans.upkeep import LightCurveTable
+
+    got = LightCurveTable(spark, f"{sink}/curves").read()
+    if got is None:
+        raise ValueError(f"no light curves under {sink} yet")
+    return got
 
 
 def reference_match_stream(

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from skycurves.operators import match, prepare
+from skycurves.operators import curves, match, prepare
 from skycurves.streaming import jobs
 
 from test_store import _tables
@@ -50,3 +50,32 @@ def test_reference_match_stream_equals_batch(spark):
     want = match.nearest_per_row(long, ref, 1.0, "objID").select("matchid", "expid", "objID", "dist_arcsec")
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_light_curve_stream_restart_equals_batch(spark):
+    sd, files = _tables(spark, 3)
+    paths = [r["path"] for r in files.collect()]
+    long = prepare.long_detections(sd, files)
+    first = {
+        p: prepare.long_detections(sd.where(F.col("path") == p), files).agg(F.min("matchid")).first()[0]
+        for p in (paths[0], paths[2])
+    }
+    # Every source is its own family, except that the first sources of the first
+    # and last files form one family, which gains rows in both micro-batches.
+    sources = long.select("matchid").distinct()
+    joined, other = first[paths[0]], first[paths[2]]
+    family_map = sources.select(
+        F.when(F.col("matchid") == other, F.lit(joined)).otherwise(F.col("matchid")).alias("id1"),
+        F.col("matchid").alias("id2"),
+    )
+    root = tempfile.mkdtemp(prefix="stream-")
+    _land(sd, f"{root}/landing/w1", paths[:1], 1_600_000_000)
+    jobs.light_curve_stream(spark, f"{root}/landing/*/*.parquet", files, family_map, f"{root}/out", f"{root}/ckpt", buckets=4)
+    _land(sd, f"{root}/landing/w2", paths[1:], 1_600_100_000)
+    jobs.light_curve_stream(spark, f"{root}/landing/*/*.parquet", files, family_map, f"{root}/out", f"{root}/ckpt", buckets=4)
+    got = jobs.current_light_curves(spark, f"{root}/out").orderBy("matchid").collect()
+    want = curves.assemble(curves.tag(long, family_map)).select(*curves.CURVE_COLUMNS).orderBy("matchid").collect()
+    assert len(got) == len(want) == 3 * 4 - 1
+    assert got == want
+    merged = [r for r in got if r["matchid"] == joined][0]
+    assert sorted(set(merged["combined_matchids"])) == sorted([joined, other])
