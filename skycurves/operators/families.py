@@ -163,7 +163,9 @@ def _greedy_cell(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"id1": out_p, "id2": out_m, "ra": out_ra, "dec": out_dec})
 
 
-def greedy_families(pairs: DataFrame, cell: str = "subzone", order_by: list[str] | None = None) -> DataFrame:
+def greedy_families(
+    pairs: DataFrame, cell: str = "subzone", order_by: list[str] | None = None, members: DataFrame | None = None,
+) -> DataFrame:
     """The earlier one-pass family assignment, per cell, in a fixed pair order.
 
     Pairs of a cell are visited in ``order_by`` order (default ``id1, id2``).
@@ -172,6 +174,13 @@ def greedy_families(pairs: DataFrame, cell: str = "subzone", order_by: list[str]
     other to that id's family; otherwise ``id1`` becomes a primary.  Families
     are never merged, and rows carry the second id's position, as the earlier
     assignment wrote them.  Returns ``(cell, id1, id2, ra, dec)``.
+
+    A pair only reads and changes what is known of its own two ids, so the
+    connected components of a cell's pairs can be visited apart, each in the
+    same order.  Given ``members`` (``cell, id1`` = component, ``id2`` =
+    member, as from :func:`cell_families`), each component is one group of
+    the pass, so a dense cell is spread over many tasks; without it each cell
+    is one group.
     """
     order = order_by or ["id1", "id2"]
 
@@ -182,11 +191,13 @@ def greedy_families(pairs: DataFrame, cell: str = "subzone", order_by: list[str]
 
     schema = f"{cell} bigint, id1 bigint, id2 bigint, ra double, dec double"
     extra = [c for c in order if c not in (cell, "id1", "id2", "ra2", "dec2")]
-    return (
-        pairs.select(cell, "id1", "id2", "ra2", "dec2", *extra)
-        .groupBy(cell)
-        .applyInPandas(run, schema)
-    )
+    rows = pairs.select(cell, "id1", "id2", "ra2", "dec2", *extra)
+    keys = [cell]
+    if members is not None:
+        comp = members.select(cell, F.col("id2").alias("id1"), F.col("id1").alias("_comp")).distinct()
+        rows = rows.join(comp, [cell, "id1"], "inner")
+        keys = [cell, "_comp"]
+    return rows.groupBy(*keys).applyInPandas(run, schema)
 
 
 def shortest_hops(families: DataFrame, pairs: DataFrame, max_rounds: int = 256) -> DataFrame:

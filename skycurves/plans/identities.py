@@ -174,6 +174,6 @@ def greedy_reference_families(spark: SparkSession, data_dir: str) -> DataFrame:
     split; comparing both shows which published pairs the old pass got wrong.
     """
     run = Run(spark, data_dir, "greedy_reference_families")
-    members = families.greedy_families(run.cell_pairs())
+    members = families.greedy_families(run.cell_pairs(), members=run.cell_members())
     owned = families.owned_families(members)
     return run.save("greedy_pairs", owned, PAIRS)

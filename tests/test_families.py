@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from skycurves.operators import families
 
 # (pairs in order, expected families as {primary: members}) for the smallest-id rule.
@@ -75,3 +77,24 @@ def test_shortest_hops(spark):
     pairs = spark.createDataFrame([(1, 2), (2, 3), (3, 4), (1, 3)], "id1 bigint, id2 bigint")
     got = {(r["id2"], r["hops"]) for r in families.shortest_hops(fam, pairs).collect()}
     assert got == {(1, 0), (2, 1), (3, 1), (4, 2)}
+
+
+def test_greedy_by_component_equals_greedy_by_cell(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows = []
+    for cell in (55, 56):
+        for i in range(120):
+            a = rnd.randrange(200)
+            b = max(0, a + rnd.randrange(-2, 3))
+            rows.append((cell, a, b, a * 0.001, b * 0.001, rnd.randrange(1000)))
+        rows.append((cell, 3, 3, 0.003, 0.003, 5))
+    pairs = spark.createDataFrame(rows, "subzone bigint, id1 bigint, id2 bigint, ra2 double, dec2 double, ord int")
+    ids = pairs.select("subzone", F.col("id1").alias("matchid")).union(pairs.select("subzone", "id2")).distinct()
+    positions = ids.select("subzone", "matchid", (F.col("matchid") * 0.001).alias("ra"), F.lit(1.0).alias("dec"))
+    members = families.cell_families(pairs, positions)
+    by_cell = families.greedy_families(pairs, order_by=["ord", "id1", "id2"])
+    by_comp = families.greedy_families(pairs, order_by=["ord", "id1", "id2"], members=members)
+    assert sorted(by_comp.collect()) == sorted(by_cell.collect())
+    assert members.select("subzone", "id1").distinct().count() > 20
