@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skycurves.operators import match, stats
+from skycurves.functions import ids
+from skycurves.operators import match, periods, stats
 from skycurves.plans.common import CATALOG_RADIUS_ARCSEC, Run, sphere_dist_sql
 from skycurves.plans.rebuild import (
     MATCHES_SQL, MERGED_BASE_SQL, MERGED_TABLE, REBUILT_SQL, REBUILT_TABLE, merged, rebuilt,
@@ -140,3 +141,30 @@ def variable_star_light_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return _recovered(run).select(
         "name", "period", "vtype", "ps1_objid", "dist_arcsec", "nobs_g", "nobs_r", "nobs_i", "mjd_r", "mag_r"
     )
+
+
+def period_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of the recovered known variables, per band, found again from their rebuilt light curves.
+
+    One row per recovered variable and band: the points used, the period of
+    the highest Lomb-Scargle peak between 0.2 and 2 days, its power, and the
+    relative difference from the catalog period (null where the catalog has
+    none or the band has too few points).
+    """
+    run = Run(spark, data_dir, "period_search")
+    rec = _recovered(run).select("name", "vtype", "period", "ps1_objid")
+    bands = list(ids.BANDS.values())
+    arrays = rebuilt(run).select("ps1_objid", *[F.col(f"{k}_{b}") for b in bands for k in ("mjd", "mag")])
+    per_band = rec.join(arrays, "ps1_objid", "inner").select(
+        "name", "vtype", "period",
+        F.explode(F.array(*[
+            F.struct(F.lit(b).alias("band"), F.col(f"mjd_{b}").alias("mjd"), F.col(f"mag_{b}").alias("mag"))
+            for b in bands
+        ])).alias("_c"),
+    )
+    found = per_band.select("name", "vtype", "period", "_c.band", periods.period_of("_c.mjd", "_c.mag").alias("_p"))
+    return found.select(
+        "name", "vtype", "period", "band", F.col("_p.n_obs").alias("n_obs"),
+        F.col("_p.best_period").alias("best_period"), F.col("_p.power").alias("power"),
+        (F.abs(F.col("_p.best_period") - F.col("period")) / F.col("period")).alias("rel_error"),
+    )
