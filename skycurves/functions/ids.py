@@ -113,6 +113,16 @@ def file_prefix(gid: Column | str) -> Column:
     return F.floor(_col(gid) / FILTER_SCALE).cast("bigint")
 
 
+def field_of(gid: Column | str) -> Column:
+    """The field number packed in a global id."""
+    return F.floor(F.pmod(_col(gid), F.lit(SOURCE_PREFIX)) / FIELD_SCALE).cast("int")
+
+
+def filter_of(gid: Column | str) -> Column:
+    """The band number packed in a global id."""
+    return F.floor(F.pmod(_col(gid), F.lit(CHANNEL_SCALE)) / FILTER_SCALE).cast("int")
+
+
 def band_name(filterid: Column | str) -> Column:
     """Band letter for a band number, null for an unknown band."""
     c = _col(filterid)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skycurves.functions import ids
+from skycurves.functions import ids, sky
 from skycurves.operators import families
 from skycurves.plans.common import (
     CELL_FAMILIES_SQL, CELL_PAIRS_SQL, GLOBAL_FAMILIES_SQL, LONG_SOURCES_SQL, PAIRS, POSITIONS_SQL, RESOLVED_SQL,
-    SPHERE_FAMILIES_SQL, SPHERE_PAIRS_SQL, Run,
+    SPHERE_FAMILIES_SQL, SPHERE_PAIRS_SQL, Run, sphere_dist_sql,
 )
 
 _CELL_BASE = "WITH RECURSIVE " + ",".join([LONG_SOURCES_SQL, POSITIONS_SQL, CELL_PAIRS_SQL])
@@ -38,6 +38,20 @@ SELECT p.subzone, any_value(p.zone) AS zone, count(*) AS n_rows, count(*) FILTER
 FROM positions p LEFT JOIN pc ON p.subzone = pc.subzone GROUP BY p.subzone"""
 )
 
+FAMILY_MERGE_AUDIT_SQL = _CELL_BASE + "," + CELL_FAMILIES_SQL + "," + RESOLVED_SQL + """,
+tagged AS (
+  SELECT id1, id2, ((id2 % 10000000000000) // 1000000000)::INTEGER AS fieldID,
+         ((id2 % 10000000) // 1000000)::INTEGER AS filterid
+  FROM resolved
+), spans AS (
+  SELECT id1, count(*) AS n_members, count(DISTINCT fieldID) AS n_fields, count(DISTINCT filterid) AS n_bands
+  FROM tagged GROUP BY id1
+), home AS (SELECT matchid, ra, "dec" FROM positions WHERE dup = 0)
+SELECT t.id1, t.id2, t.fieldID, t.filterid, s.n_members, s.n_fields, s.n_bands,
+       """ + sphere_dist_sql("p.ra", 'p."dec"', "m.ra", 'm."dec"') + """ AS sep_arcsec
+FROM tagged t JOIN spans s ON s.id1 = t.id1 JOIN home p ON p.matchid = t.id1 JOIN home m ON m.matchid = t.id2
+WHERE s.n_fields > 1 OR s.n_bands > 1"""
+
 _SPHERE_BASE = "WITH RECURSIVE " + ",".join([LONG_SOURCES_SQL, POSITIONS_SQL, SPHERE_PAIRS_SQL])
 SELF_MATCH_SPHERE_SQL = _SPHERE_BASE + "\nSELECT * FROM sphere_pairs"
 FAMILIES_SPHERE_SQL = _SPHERE_BASE + "," + SPHERE_FAMILIES_SQL + "\nSELECT id1, id2 FROM sphere_families"
@@ -177,3 +191,33 @@ def greedy_reference_families(spark: SparkSession, data_dir: str) -> DataFrame:
     members = families.greedy_families(run.cell_pairs(), members=run.cell_members())
     owned = families.owned_families(members)
     return run.save("greedy_pairs", owned, PAIRS)
+
+
+def family_merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members of resolved families that span more than one field or band, with their offsets.
+
+    One row per member of every family whose members come from at least two
+    fields or two bands: primary, member, the member's field and band, the
+    family's numbers of members, fields and bands, and the member's
+    great-circle separation from the primary's mean position in arcseconds.
+    Merges across fields and bands are where a wrong link can join two stars,
+    so large separations here are the ones to review.  All counts combine
+    map-side; the positions are joined on the ids.
+    """
+    run = Run(spark, data_dir, "family_merge_audit")
+    tagged = run.resolved_pairs().select(
+        "id1", "id2", ids.field_of("id2").alias("fieldID"), ids.filter_of("id2").alias("filterid")
+    )
+    spans = tagged.groupBy("id1").agg(
+        F.count(F.lit(1)).alias("n_members"),
+        F.countDistinct("fieldID").alias("n_fields"),
+        F.countDistinct("filterid").alias("n_bands"),
+    ).where((F.col("n_fields") > 1) | (F.col("n_bands") > 1))
+    home = run.positions_only().where(F.col("dup") == 0)
+    primary = home.select(F.col("matchid").alias("id1"), F.col("ra").alias("_ra1"), F.col("dec").alias("_dec1"))
+    member = home.select(F.col("matchid").alias("id2"), F.col("ra").alias("_ra2"), F.col("dec").alias("_dec2"))
+    rows = tagged.join(spans, "id1", "inner").join(primary, "id1", "inner").join(member, "id2", "inner")
+    return rows.select(
+        "id1", "id2", "fieldID", "filterid", "n_members", "n_fields", "n_bands",
+        sky.sphere_sep_arcsec(F.col("_ra1"), F.col("_dec1"), F.col("_ra2"), F.col("_dec2")).alias("sep_arcsec"),
+    )

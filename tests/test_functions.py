@@ -106,3 +106,11 @@ def test_bin_index_is_floor(spark):
     df = spark.createDataFrame([(-0.5,), (0.0,), (9.99,), (10.0,)], "x double")
     got = [r[0] for r in df.select(sky.bin_index("x", 0.0, 1.0)).collect()]
     assert got == [math.floor(-0.5), 0, 9, 10]
+
+
+def test_field_and_band_unpack_from_global_id(spark):
+    rows = [(1, 1234, 63, 3, 999_999), (0, 0, 0, 1, 0), (1, 9_999, 99, 9, 5)]
+    df = spark.createDataFrame(rows, "t int, field int, rc int, filt int, local bigint")
+    gid = ids.global_id("local", "field", "rc", "filt", F.col("t") == 0)
+    got = df.select(ids.field_of(gid).alias("f"), ids.filter_of(gid).alias("b"), "field", "filt").collect()
+    assert all(r["f"] == r["field"] and r["b"] == r["filt"] for r in got)

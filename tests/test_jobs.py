@@ -26,6 +26,7 @@ JOBS = [
     (identities.cell_vs_global_families, identities.CELL_VS_GLOBAL_FAMILIES_SQL),
     (identities.chain_linked_members, identities.CHAIN_LINKED_MEMBERS_SQL),
     (identities.family_size_distribution, identities.FAMILY_SIZE_DISTRIBUTION_SQL),
+    (identities.family_merge_audit, identities.FAMILY_MERGE_AUDIT_SQL),
     (identities.same_file_pairs, identities.SAME_FILE_PAIRS_SQL),
     (identities.cell_occupancy, identities.CELL_OCCUPANCY_SQL),
     (light_curves.build_light_curves, light_curves.BUILD_LIGHT_CURVES_SQL),
