@@ -116,14 +116,17 @@ def cell_families(pairs: DataFrame, positions: DataFrame, cell: str = "subzone")
     )
 
 
-def owned_families(members: DataFrame, cell: str = "subzone") -> DataFrame:
+def owned_families(members: DataFrame, cell: str = "subzone", wrap_ra: bool = False) -> DataFrame:
     """Keep a family only in the cell that holds its centroid.
 
     The centroid averages the member rows of the family in that cell, so each
-    member's position counts once.  Returns the distinct ``(id1, id2)`` pairs.
+    member's position counts once.  With ``wrap_ra`` (cells whose halo copies
+    are shifted across RA 0/360) the centroid's RA is taken modulo 360.
+    Returns the distinct ``(id1, id2)`` pairs.
     """
     centroid = members.groupBy(cell, "id1").agg(F.avg("ra").alias("mra"), F.avg("dec").alias("mdec"))
-    owned = centroid.where(sky.subzone(sky.zone("mdec"), "mra") == F.col(cell)).select(cell, "id1")
+    mra = F.pmod(F.col("mra"), F.lit(360.0)) if wrap_ra else F.col("mra")
+    owned = centroid.where(sky.subzone(sky.zone("mdec"), mra) == F.col(cell)).select(cell, "id1")
     return members.join(owned, [cell, "id1"], "left_semi").select("id1", "id2").distinct()
 
 

@@ -154,18 +154,34 @@ def with_zone_halo(df: DataFrame, dec: str = "dec") -> DataFrame:
     )
 
 
-def with_cell_halo(df: DataFrame, ra: str = "ra", dec: str = "dec") -> DataFrame:
+def with_cell_halo(df: DataFrame, ra: str = "ra", dec: str = "dec", wrap_ra: bool = False) -> DataFrame:
     """Zone halo, then ``subzone`` with an RA-neighbour copy within 10" of a degree.
 
-    A row gets 1, 2 or 4 copies; only the home copy has ``dup = 0``.
+    A row gets 1, 2 or 4 copies; only the home copy has ``dup = 0``.  With
+    ``wrap_ra`` a row within 10" of RA 0 or 360 is copied into the cell on the
+    other side of the seam, its RA shifted by 360 degrees so flat distances in
+    that cell stay right; otherwise it goes to the empty cell -1 or 360.
     """
     zoned = with_zone_halo(df, dec)
     home = sky.subzone("zone", ra)
     other = sky.neighbour_subzone(home, ra)
+    other_ra = F.col(ra)
+    if wrap_ra:
+        low = F.floor(F.col(ra)) == 0
+        high = F.floor(F.col(ra)) == 359
+        near_low = F.col(ra) - F.floor(F.col(ra)) < sky.RA_HALO_DEG
+        near_high = F.floor(F.col(ra)) + 1 - F.col(ra) < sky.RA_HALO_DEG
+        seam = F.col("zone") * sky.SUBZONE_SCALE
+        other = F.when(low & near_low, seam + 359).when(high & near_high & ~near_low, seam).otherwise(other)
+        other_ra = (
+            F.when(low & near_low, F.col(ra) + 360.0)
+            .when(high & near_high & ~near_low, F.col(ra) - 360.0)
+            .otherwise(F.col(ra))
+        )
     copies = F.filter(
         F.array(
-            F.struct(home.alias("subzone"), F.col("dup").alias("dup")),
-            F.struct(other.alias("subzone"), F.lit(1).alias("dup")),
+            F.struct(home.alias("subzone"), F.col("dup").alias("dup"), F.col(ra).alias("_ra")),
+            F.struct(other.alias("subzone"), F.lit(1).alias("dup"), other_ra.alias("_ra")),
         ),
         lambda s: s["subzone"].isNotNull(),
     )
@@ -173,6 +189,7 @@ def with_cell_halo(df: DataFrame, ra: str = "ra", dec: str = "dec") -> DataFrame
         zoned.withColumn("_copy", F.explode(copies))
         .withColumn("subzone", F.col("_copy.subzone"))
         .withColumn("dup", F.col("_copy.dup"))
+        .withColumn(ra, F.col("_copy._ra"))
         .drop("_copy")
     )
 

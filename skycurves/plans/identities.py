@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skycurves.functions import ids, sky
-from skycurves.operators import families
+from skycurves.operators import families, match, prepare
 from skycurves.plans.common import (
     CELL_FAMILIES_SQL, CELL_PAIRS_SQL, GLOBAL_FAMILIES_SQL, LONG_SOURCES_SQL, PAIRS, POSITIONS_SQL, RESOLVED_SQL,
     SPHERE_FAMILIES_SQL, SPHERE_PAIRS_SQL, Run, sphere_dist_sql,
@@ -221,3 +221,43 @@ def family_merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "id1", "id2", "fieldID", "filterid", "n_members", "n_fields", "n_bands",
         sky.sphere_sep_arcsec(F.col("_ra1"), F.col("_dec1"), F.col("_ra2"), F.col("_dec2")).alias("sep_arcsec"),
     )
+
+
+def seam_families(positions: DataFrame, radius_arcsec: float = 1.5) -> DataFrame:
+    """Per-cell families with ownership over position rows whose RA cells wrap at 360.
+
+    ``positions`` holds one home row per source (``matchid, ra, dec``); halo
+    copies are made with :func:`~skycurves.operators.prepare.with_cell_halo`
+    with ``wrap_ra``, so two sources on either side of RA 0 share a cell.
+    """
+    halo = prepare.with_cell_halo(positions.select("matchid", "ra", "dec"), wrap_ra=True)
+    pairs = match.self_match_cells(halo, radius_arcsec)
+    return families.owned_families(families.cell_families(pairs, halo), wrap_ra=True)
+
+
+def cell_seam_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources whose per-cell families change when the RA cells wrap at 360.
+
+    The per-cell match of the published pairs does not wrap RA, so a star seen
+    at RA 359.9999 in one file and 0.0001 in another becomes two families.
+    One row per source whose set of primaries differs between the plain cells
+    and cells that wrap: the source, its primaries without and with the wrap
+    (sorted; empty when it has none).  A source sits in at most four cells, so
+    each set holds at most four ids.
+    """
+    run = Run(spark, data_dir, "cell_seam_families")
+    plain = run.resolved_pairs()
+    home = run.positions_only().where(F.col("dup") == 0)
+    wrapped = run.save("seam_pairs", seam_families(home), PAIRS)
+
+    def primaries(pairs: DataFrame, name: str) -> DataFrame:
+        return pairs.groupBy(F.col("id2").alias("matchid")).agg(F.sort_array(F.collect_set("id1")).alias(name))
+
+    both = primaries(plain, "plain_primaries").join(primaries(wrapped, "wrapped_primaries"), "matchid", "full_outer")
+    empty = F.array().cast("array<bigint>")
+    out = both.select(
+        "matchid",
+        F.coalesce("plain_primaries", empty).alias("plain_primaries"),
+        F.coalesce("wrapped_primaries", empty).alias("wrapped_primaries"),
+    )
+    return out.where(F.col("plain_primaries") != F.col("wrapped_primaries"))

@@ -6,7 +6,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from skycurves.operators import families
+from skycurves.operators import families, match, prepare
 
 # (pairs in order, expected families as {primary: members}) for the smallest-id rule.
 CASES = [
@@ -98,3 +98,23 @@ def test_greedy_by_component_equals_greedy_by_cell(spark):
     by_comp = families.greedy_families(pairs, order_by=["ord", "id1", "id2"], members=members)
     assert sorted(by_comp.collect()) == sorted(by_cell.collect())
     assert members.select("subzone", "id1").distinct().count() > 20
+
+
+def test_seam_families_join_stars_across_ra_zero(spark):
+    from skycurves.plans import identities
+
+    arc = 1 / 3600
+    # Sources 1 and 2 straddle RA 0 within 0.4"; 3 and 4 are a pair away from the seam;
+    # 5 sits alone at the seam; 6 sits exactly on RA 0.
+    rows = [
+        (1, 360 - 0.2 * arc, 5.01), (2, 0.2 * arc, 5.01),
+        (3, 10.5, 5.01), (4, 10.5 + 0.5 * arc, 5.01),
+        (5, 359.9999, -3.2), (6, 0.0, 20.3),
+    ]
+    home = spark.createDataFrame(rows, "matchid bigint, ra double, dec double")
+    got = sorted(tuple(r) for r in identities.seam_families(home).collect())
+    assert got == [(1, 1), (1, 2), (3, 3), (3, 4), (5, 5), (6, 6)]
+    plain = prepare.with_cell_halo(home)
+    pairs = match.self_match_cells(plain, 1.5)
+    unwrapped = sorted(tuple(r) for r in families.owned_families(families.cell_families(pairs, plain)).collect())
+    assert unwrapped == [(1, 1), (2, 2), (3, 3), (3, 4), (5, 5), (6, 6)]
