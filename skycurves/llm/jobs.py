@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skycurves.llm import mixing, ngram_join, packing, quality, toxicity
+from skycurves.llm import html_text, licenses, lz_fingerprint, mixing, ngram_join, packing, quality, toxicity, vector_dedup, warc
+from skycurves.sources import workspace
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,3 +50,32 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens."""
     return packing.pack(table(spark, data_dir, "documents"))
+
+
+def phrase_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, and its likeness to the next one and to an edited copy."""
+    return lz_fingerprint.neighbour_fingerprints(table(spark, data_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of embeddings of one label at a cosine of 0.98 or more."""
+    return vector_dedup.vector_components(table(spark, data_dir, "embeddings"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known licences among the whole texts and the lines of every document."""
+    return licenses.scan_licenses(table(spark, data_dir, "documents"), licenses.known_licenses(spark))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visible text of every page, laid out as a reader sees it."""
+    pages = table(spark, data_dir, "pages")
+    return pages.select("page_id", "url", html_text.extract_text(F.col("html")).alias("text"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its record in a WARC archive, written and read back."""
+    folder = workspace.new_run_dir(spark, "warc")
+    warc.write_archives(table(spark, data_dir, "pages"), folder)
+    return warc.read_archives(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

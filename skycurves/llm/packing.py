@@ -24,47 +24,18 @@ CAPACITY = 2048
 GRAIN = 128
 END_OF_TEXT = 1
 WORKER_TOKENS = 4_000_000
-CACHED_WORDS = 300_000
 
 #: How the byte-level vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class WordCache:
-    """Token ids of texts as little-endian 32-bit bytes, remembering words seen before.
+def encoder(ranks_file: str):
+    """A function from text to token ids; the names of special tokens are ordinary text to it."""
+    import tiktoken
 
-    A word with the space before it never merges with its neighbours, so a text whose words are
-    parted by single spaces and line breaks is the sum of its words; other texts are encoded whole.
-    """
-
-    def __init__(self, ranks_file: str):
-        import tiktoken
-
-        with open(ranks_file, "rb") as lines:
-            ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, lines)}
-        self.encode = tiktoken.Encoding(
-            "byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.encode(text), "<u4").tobytes()
-
-    def ids(self, text: str) -> bytes:
-        lines = text.split("\n")
-        words = [w for line in lines for w in line.split(" ")]
-        if words != text.split():
-            return self._ids(text)
-        parts = text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
-        known = self.known
-        try:
-            return b"".join([known[p] for p in parts])
-        except KeyError:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            for p in parts:
-                if p not in known:
-                    known[p] = self._ids(p)
-            return b"".join([known[p] for p in parts])
+    with open(ranks_file, "rb") as lines:
+        ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, lines)}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 def cut(length: int, capacity: int = CAPACITY, grain: int = GRAIN) -> list[int]:
@@ -88,11 +59,13 @@ def token_pieces(docs: DataFrame, ranks_file: str | None = None, capacity: int =
 
     def tokenise(batches):
         path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-        cache, end = WordCache(path), np.array([END_OF_TEXT], "<u4").tobytes()
+        encode = encoder(path)
         for batch in batches:
             rows = []
             for doc, text in enumerate(batch["text"]):
-                ids = memoryview((cache.ids(text) if isinstance(text, str) else b"") + end)
+                tokens = encode(text) if isinstance(text, str) else []
+                tokens.append(END_OF_TEXT)
+                ids = memoryview(np.array(tokens, "<u4").tobytes())
                 start, total = 0, len(ids) // 4
                 for n in cut(total, capacity):
                     rows.append((doc, start, n, zlib.crc32(ids[4 * start:4 * (start + n)]), total))
