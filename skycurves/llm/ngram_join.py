@@ -30,7 +30,7 @@ from skycurves.operators.families import connected_components
 from skycurves.sources import workspace
 
 #: Most frequent shingles kept as ordering hints (9 bytes each in every task).
-FREQUENT = 1 << 20
+FREQUENT = 1 << 19
 #: Sets and shingles in one block of a comparison.
 BLOCK_SETS, BLOCK_SHINGLES = 64, 1 << 20
 
@@ -102,8 +102,10 @@ def _frequent(profile: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
         if total > limit:
             break
         lowest = level
-    rows = counted.where(F.col("level") >= lowest).toPandas().sort_values("shingle")
-    return rows["shingle"].to_numpy(np.uint32), rows["level"].to_numpy(np.uint8)
+    rows = counted.where(F.col("level") >= lowest).toArrow()  # columns: a row object each would take 30 times the memory
+    shingle, level = rows["shingle"].to_numpy().astype(np.uint32), rows["level"].to_numpy().astype(np.uint8)
+    order = np.argsort(shingle)
+    return shingle[order], level[order]
 
 
 def _chain(token: np.ndarray, size: np.ndarray, node: np.ndarray, percent: int):

@@ -191,7 +191,7 @@ def fit_quality(
                     "features": [features[e - n:e].astype(np.float16).tobytes() for e, n in zip(ends, bags)],
                 })
 
-    rows = sample.mapInPandas(encode, "label int, features binary").toPandas()
+    rows = sample.mapInPandas(encode, "label int, features binary").toArrow().to_pandas()
     if rows.empty:
         model = QualityModel.fresh(np.zeros(N_FEATURES), np.ones(N_FEATURES))
         model.weights["score"][:] = 0

@@ -77,7 +77,7 @@ def vector_components(vectors: DataFrame, similarity: float = 0.98) -> DataFrame
     sample = distinct.select("embedding", F.size("embedding").alias("width")).orderBy("width", F.xxhash64("embedding"))
     widths = distinct.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
     width = widths["width"] if widths else 0
-    fitted = sample.where(F.col("width") == width).limit(SAMPLE_ROWS).toPandas()
+    fitted = sample.where(F.col("width") == width).limit(SAMPLE_ROWS).toArrow().to_pandas()
     cells = int(np.clip(total // CELL_VECTORS, 4, MOST_CELLS))
     centres = spherical_kmeans(unit(np.stack(fitted["embedding"])), cells) if len(fitted) else np.zeros((1, 1))
 
