@@ -11,6 +11,7 @@ computed inside groups (``by``, e.g. per sky cell) or over the whole graph.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable
 
 import pandas as pd
@@ -203,7 +204,7 @@ def greedy_families(
     return rows.groupBy(*keys).applyInPandas(run, schema)
 
 
-def shortest_hops(families: DataFrame, pairs: DataFrame, max_rounds: int = 256) -> DataFrame:
+def shortest_hops(families: DataFrame, pairs: DataFrame) -> DataFrame:
     """Shortest chain length, in pairs, from every member to its family's primary.
 
     A breadth-first search from all primaries at once, one join per hop, on the
@@ -216,7 +217,7 @@ def shortest_hops(families: DataFrame, pairs: DataFrame, max_rounds: int = 256)
     roots = families.select("id1").distinct()
     seen = roots.select("id1", F.col("id1").alias("node"), F.lit(0).alias("hops")).checkpoint()
     frontier = seen
-    for step in range(1, max_rounds + 1):
+    for step in itertools.count(1):
         nxt = (
             frontier.join(edges, frontier["node"] == edges["a"])
             .select("id1", F.col("b").alias("node"))
@@ -229,8 +230,6 @@ def shortest_hops(families: DataFrame, pairs: DataFrame, max_rounds: int = 256)
             break
         seen = seen.unionByName(nxt).checkpoint()
         frontier = nxt
-    else:
-        raise ComponentsDidNotSettle(f"search still growing after {max_rounds} hops")
     return families.join(seen.withColumnRenamed("node", "id2"), ["id1", "id2"], "left").select(
         "id1", "id2", F.col("hops").cast("int").alias("hops")
     )

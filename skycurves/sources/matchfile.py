@@ -77,12 +77,14 @@ def decode_hdf5(path: str, content: bytes) -> Iterator[pa.Table]:
     except ImportError as err:
         raise RuntimeError("reading HDF5 matchfiles needs the h5py package on the executors") from err
     with h5py.File(io.BytesIO(content), "r") as f:
-        attrs = {a: int(f.attrs[a]) for a in ATTRIBUTES if a in f.attrs}
+        group = f["/matches"]
+        attrs = {a: int(group.attrs[a]) for a in ATTRIBUTES if a in group.attrs}
+        if "sourcedata" not in group:
+            raise ValueError(f"{path}: no source measurements in /matches")
         for kind in TABLES:
-            key = f"/data/{kind}"
-            if key not in f:
+            if kind not in group:
                 continue
-            rec = f[key][()]
+            rec = group[kind][()]
             table = pa.table({name: rec[name] for name in rec.dtype.names})
             if "catflags" in table.column_names:
                 table = table.set_column(

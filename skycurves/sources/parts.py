@@ -2,8 +2,8 @@
 
 A part is a value of one integer column (a strip, a hash bucket of ids).
 Replacing parts writes their new rows into a fresh version folder, then points
-each replaced part at its new folder (an empty pointer for a part left without
-rows).  Readers follow the pointers only, so a write that stops midway leaves
+each replaced part at its new folder (or at ``NO_ROWS``, for a part left without
+rows).  A pointer without content comes from a stopped write; its part counts as unwritten.  Readers follow the pointers only, so a write that stops midway leaves
 the previous contents in force, a part can be rewritten without touching the
 others, and no folder is ever overwritten in place.
 """
@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 
 from skycurves.sources import workspace
 
+#: Content of the pointer of a part that was written and holds no rows.
+NO_ROWS = "no rows"
+
 
 class PartTable:
     """A table at ``root`` made of parts keyed by the integer column ``part_col``."""
@@ -32,16 +35,16 @@ class PartTable:
 
     def has(self, k: int) -> bool:
         """Whether part ``k`` has been written (possibly as empty)."""
-        return workspace.exists(self.spark, self._pointer(k))
+        return workspace.exists(self.spark, self._pointer(k)) and bool(workspace.read_text(self.spark, self._pointer(k)))
 
     def parts(self) -> dict[int, str]:
-        """Current folder of every written part ('' for an empty part)."""
+        """Current folder of every written part (``NO_ROWS`` for an empty part)."""
         out = {}
         for name in workspace.list_files(self.spark, f"{self.root}/_parts"):
             if name.startswith(f"{self.part_col}="):
                 k = int(name.split("=", 1)[1])
                 out[k] = workspace.read_text(self.spark, self._pointer(k))
-        return out
+        return {k: folder for k, folder in out.items() if folder}
 
     def replace(self, rows: DataFrame, parts: list[int]) -> None:
         """Make ``rows`` (carrying ``part_col``) the new contents of ``parts``."""
@@ -53,13 +56,13 @@ class PartTable:
             if name.startswith(f"{self.part_col}=")
         }
         for k in parts:
-            workspace.write_text(self.spark, self._pointer(k), f"{version}/{self.part_col}={k}" if k in written else "")
+            workspace.write_text(self.spark, self._pointer(k), f"{version}/{self.part_col}={k}" if k in written else NO_ROWS)
 
     def read(self, parts: list[int] | None = None) -> DataFrame | None:
         """Rows of the current parts (all, or the given ones); None when they hold no rows."""
         current = self.parts()
         keys = sorted(current) if parts is None else [k for k in parts if k in current]
-        folders = [current[k] for k in keys if current[k]]
+        folders = [current[k] for k in keys if current[k] != NO_ROWS]
         if not folders:
             return None
         reader = self.spark.read

@@ -116,7 +116,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema."""
+    """Read one raw table with its declared schema.
+
+    The earlier release keeps the columns and types it is stored with, so that a renamed or
+    missing column shows up in the schema check and stops the merge instead of reading as null.
+    """
+    if name == "release_detections":
+        return spark.read.parquet(table_path(data_dir, name))
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

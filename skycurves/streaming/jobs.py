@@ -98,7 +98,7 @@ def light_curve_stream(
         tagged = curves.tag(batch, family_map).withColumn("bucket", table.bucket("_family"))
         folder = f"{observations}/batch={batch_id}"
         tagged.write.mode("overwrite").partitionBy("bucket").parquet(folder)
-        touched = spark.read.parquet(folder).select("_family", "bucket").distinct()
+        touched = spark.read.schema(tagged.schema).parquet(folder).select("_family", "bucket").distinct()
         hit = sorted(r["bucket"] for r in touched.select("bucket").distinct().collect())
         if not hit:
             return

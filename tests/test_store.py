@@ -76,3 +76,34 @@ def test_pending_ignores_manifest_extras_and_uses_exact_paths(spark):
     )
     store.seed_manifest(seed)
     assert sorted(r["path"] for r in store.pending(files).collect()) == [FILES[1][0], FILES[2][0]]
+
+
+def test_part_with_emptied_pointer_counts_as_unwritten(spark, tmp_path):
+    from skycurves.sources import workspace
+    from skycurves.sources.parts import PartTable
+
+    table = PartTable(spark, f"{tmp_path}/parts", "part")
+    rows = spark.createDataFrame([(1, 0), (2, 1)], "value int, part int")
+    table.replace(rows, [0, 1, 2])
+    assert [table.has(k) for k in (0, 1, 2, 3)] == [True, True, True, False]
+    table.replace(rows.where("part = 1"), [1])
+    assert table.read().count() == 2
+    workspace.write_text(spark, table._pointer(1), "")
+    assert not table.has(1) and sorted(table.parts()) == [0, 2]
+
+
+def test_renamed_release_column_is_reported_and_stops_the_merge(spark, tiny, tmp_path):
+    import os
+
+    import pytest
+
+    from skycurves.plans import rebuild
+
+    for name in ("matchfiles", "sourcedata", "transientdata"):
+        os.symlink(f"{tiny}/{name}.parquet", f"{tmp_path}/{name}.parquet")
+    release = spark.read.parquet(f"{tiny}/release_detections.parquet").withColumnRenamed("mag_g", "magnitude_g")
+    release.write.parquet(f"{tmp_path}/release_detections.parquet")
+    report = {r.column_name: (r.in_new, r.in_release) for r in rebuild.check_release_schemas(spark, str(tmp_path)).collect()}
+    assert (report["mag_g"], report["magnitude_g"]) == ((True, False), (False, True))
+    with pytest.raises(ValueError, match="magnitude_g"):
+        rebuild.merge_releases(spark, str(tmp_path))
