@@ -4,7 +4,9 @@ Two documents link when their sets of distinct shingles reach the similarity; th
 names each document's component.  The join works in three steps:
 
 1. *Frequencies.*  Tasks send sorted, delta-coded shingle hashes to the counters of their
-   range; a bounded list of the most frequent shingles comes back.
+   range, which answer how many shingles of each set occur in others.  A set that shares fewer
+   than the similarity asks for links with nothing and is done; most long texts end here.  A
+   bounded list of the most frequent shingles comes back too.
 2. *Candidates.*  With rare shingles first, two similar sets share one among the first
    ``size - ceil(similarity * size) + 1`` shingles of each.  Those prefixes are indexed, and sets
    in one index list whose sizes allow the similarity are chained together, first inside each batch
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,15 +38,22 @@ FREQUENT = 1 << 19
 BLOCK_SETS, BLOCK_SHINGLES = 64, 1 << 20
 
 
+def planes(values: np.ndarray) -> bytes:
+    """Unsigned integers as byte planes, whose high planes compress to nothing."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_planes(raw: bytes, dtype: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
+
+
 def pack(values: np.ndarray) -> bytes:
-    """Sorted integers as differences in byte planes, whose high planes compress to nothing."""
-    steps = np.diff(values, prepend=values.dtype.type(0))
-    return steps.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """Sorted integers as the byte planes of their differences."""
+    return planes(np.diff(values, prepend=values.dtype.type(0)))
 
 
 def unpack(raw: bytes, dtype: type) -> np.ndarray:
-    planes = np.frombuffer(raw, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(dtype).ravel(), dtype=dtype)
+    return np.cumsum(from_planes(raw, dtype), dtype=dtype)
 
 
 def _signatures(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -60,36 +70,89 @@ def _sets(texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
 
 
+def _fresh(signature: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The first of each group of equal sets, empty ones left out."""
+    fresh = np.zeros(len(counts), bool)
+    fresh[np.unique(signature, return_index=True)[1]] = True
+    return fresh & (counts > 0)
+
+
 def _profile(docs: DataFrame, width: int, buckets: int) -> DataFrame:
-    """One scan for both the documents' set sizes and signatures and the shingle frequencies."""
+    """Size, signature and number of shared shingles of every document, and the frequent shingles.
+
+    Each batch of texts sends its distinct shingles (40 bits) to the counters of their ranges, which
+    answer with the number of shingles per document that other batches hold too.  Answers name
+    documents by their place in the batch, so a repeated task has to read its rows in the same order,
+    as scans of files do.
+    """
 
     def scan(batches):
-        for batch in batches:
+        part = TaskContext.get().partitionId()
+        for number, batch in enumerate(batches):
             values, counts = _sets(batch["text"], width)
-            yield pd.DataFrame({"bucket": np.arange(len(batch)) % buckets, "doc_id": batch["doc_id"].astype("Int64"),
-                                "size": counts, "signature": _signatures(values, counts), "shingles": None})
-            short = np.sort((values >> U64(32)).astype(np.uint32))
-            cuts = np.searchsorted(short, (np.arange(buckets + 1) << 32) // buckets)
-            rows = [(k, pack(short[a:b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-            yield pd.DataFrame({"bucket": [r[0] for r in rows], "doc_id": pd.array([None] * len(rows), "Int64"),
-                                "size": 0, "signature": 0, "shingles": [r[1] for r in rows]})
+            signature = _signatures(values, counts)
+            fresh = _fresh(signature, counts)
+            token = values[np.repeat(fresh, counts)] >> U64(24)
+            order = np.argsort(token)
+            token, owner = token[order], np.repeat(np.flatnonzero(fresh), counts[fresh])[order]
+            start = np.flatnonzero(np.append(True, token[1:] != token[:-1])[:len(token)])
+            times = np.diff(start, append=len(token))
+            shared = np.bincount(owner[np.repeat(times > 1, times)], minlength=len(batch))
+            ids = batch["doc_id"].astype("Int64")
+            key = part << 32 | number
+            rows = [{"bucket": number % buckets, "batch": key, "ids": ids.fillna(0).to_numpy(np.int64).tobytes(),
+                     "known": ids.notna().to_numpy(bool).tobytes(), "sizes": counts.astype(np.int64).tobytes(),
+                     "signatures": signature.tobytes(), "shared": shared.astype(np.int64).tobytes()}]
+            token, owner = token[start], np.where(times == 1, owner[start], 0).astype(np.uint32)
+            cuts = np.searchsorted(token, np.array([(k << 40) // buckets for k in range(buckets + 1)], U64))
+            rows += [{"bucket": k, "batch": key, "tokens": pack(token[a:b]), "refs": planes(owner[a:b]),
+                      "times": planes(times[a:b].astype(np.uint32))} for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            yield pd.DataFrame(rows, columns=columns)
 
     def count(batches):
         heard = []
         for batch in batches:
-            packed = batch["shingles"].notna()
-            heard += [unpack(raw, np.uint32) for raw in batch["shingles"][packed]]
-            yield batch.loc[~packed, ["doc_id", "size", "signature"]].assign(shingle=pd.array([None] * int((~packed).sum()), "Int64"))
-        if heard:
-            shingle, n = np.unique(np.concatenate(heard), return_counts=True)
-            often = n >= 4
-            yield pd.DataFrame({"doc_id": pd.array([None] * int(often.sum()), "Int64"), "size": n[often], "signature": 0,
-                                "shingle": shingle[often].astype(np.int64)})
-
-    rows = docs.select("doc_id", "text").mapInPandas(
-        scan, "bucket int, doc_id long, size long, signature long, shingles binary")
-    return rows.repartition(buckets, "bucket").mapInPandas(
-        count, "doc_id long, size long, signature long, shingle long")
+            own = batch["tokens"].isna()
+            yield batch[own]
+            heard += [(r.bucket, r.batch, unpack(r.tokens, U64), from_planes(r.refs, np.uint32), from_planes(r.times, np.uint32))
+                      for r in batch[~own].itertuples()]
+        if not heard:
+            return
+        token, at = np.unique(np.concatenate([h[2] for h in heard]), return_inverse=True)
+        total = np.bincount(at, np.concatenate([h[4] for h in heard])).astype(np.int64)
+        rows, begin = [], 0
+        for bucket, key, tokens, refs, times in heard:
+            elsewhere = (times == 1) & (total[at[begin:begin + len(tokens)]] > 1)
+            begin += len(tokens)
+            refs, n = np.unique(refs[elsewhere], return_counts=True)
+            rows.append({"bucket": bucket, "batch": key, "refs": planes(refs), "times": planes(n.astype(np.uint32))})
+        often = total >= 4
+        rows.append({"bucket": bucket, "batch": -1 - bucket, "tokens": (token[often] >> U64(8)).tobytes(),
+                     "sizes": total[often].tobytes()})
+        yield pd.DataFrame(rows, columns=columns)
+
+    def settle(batches):
+        for cell in contiguous(batches, ["batch"]):
+            if cell["batch"].iat[0] < 0:
+                for row in cell.itertuples():
+                    shingle = np.frombuffer(row.tokens, np.int64)
+                    yield pd.DataFrame({"doc_id": pd.array([None] * len(shingle), "Int64"), "size": np.frombuffer(row.sizes, np.int64),
+                                        "signature": 0, "shared": 0, "shingle": shingle})
+                continue
+            own = cell[cell["ids"].notna()].iloc[0]
+            shared = np.frombuffer(own["shared"], np.int64).copy()
+            for row in cell[cell["ids"].isna()].itertuples():
+                shared[from_planes(row.refs, np.uint32)] += from_planes(row.times, np.uint32)
+            ids = pd.arrays.IntegerArray(np.frombuffer(own["ids"], np.int64).copy(), ~np.frombuffer(own["known"], bool))
+            yield pd.DataFrame({"doc_id": ids, "size": np.frombuffer(own["sizes"], np.int64),
+                                "signature": np.frombuffer(own["signatures"], np.int64), "shared": shared,
+                                "shingle": pd.array([None] * len(ids), "Int64")})
+
+    columns = ["bucket", "batch", "ids", "known", "sizes", "signatures", "shared", "tokens", "refs", "times"]
+    schema = "bucket int, batch long, " + ", ".join(f"{c} binary" for c in columns[2:])
+    counted = docs.select("doc_id", "text").mapInPandas(scan, schema).repartition(buckets, "bucket").mapInPandas(count, schema)
+    return by_cell(counted, ["batch"]).mapInPandas(
+        settle, "doc_id long, size long, signature long, shared long, shingle long")
 
 
 def _frequent(profile: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -169,10 +232,7 @@ def _candidates(docs: DataFrame, frequent, width: int, percent: int, buckets: in
         for number, batch in enumerate(batches):
             values, counts = _sets(batch["text"], width)
             signature = _signatures(values, counts)
-            _, first = np.unique(signature, return_index=True)
-            fresh = np.zeros(len(counts), bool)
-            fresh[first] = True
-            fresh &= counts > 0
+            fresh = _fresh(signature, counts)
             if not fresh.any():
                 continue
             values, counts, signature = values[np.repeat(fresh, counts)], counts[fresh], signature[fresh]
@@ -187,7 +247,7 @@ def _candidates(docs: DataFrame, frequent, width: int, percent: int, buckets: in
                 if b > a:
                     used, refs = np.unique(owner[a:b], return_inverse=True)
                     rows.append(blank | {"bucket": k, "tokens": pack(token[a:b]), "sets": signature[used].tobytes(),
-                                         "refs": refs.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes(),
+                                         "refs": planes(refs.astype(np.uint32)),
                                          "sizes": counts[used].astype(np.uint32).tobytes()})
             yield pd.DataFrame(rows)
 
@@ -198,7 +258,7 @@ def _candidates(docs: DataFrame, frequent, width: int, percent: int, buckets: in
                 if row.links:
                     links.append(np.frombuffer(row.links, np.int64).reshape(-1, 2))
                 if row.tokens:
-                    refs = np.ascontiguousarray(np.frombuffer(row.refs, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+                    refs = from_planes(row.refs, np.uint32)
                     tokens.append(unpack(row.tokens, np.uint64))
                     sizes.append(np.frombuffer(row.sizes, np.uint32)[refs])
                     nodes.append(np.frombuffer(row.sets, np.int64)[refs])
@@ -300,23 +360,25 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 75) -> Data
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     run = workspace.new_run_dir(spark, "ngram-join")
     profile = workspace.materialize(_profile(docs, width, buckets), f"{run}/profile")
-    every = profile.where(F.col("shingle").isNull()).select("doc_id", "size", "signature")
+    every = profile.where(F.col("shingle").isNull())
     full = every.where("size > 0")
     first = workspace.materialize(
-        full.groupBy("signature", "size").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")),
-        f"{run}/first")
+        full.groupBy("signature", "size").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"),
+                                              F.max("shared").alias("shared")), f"{run}/first")
+    able = first.where(F.col("first").isNotNull() & (100 * F.col("shared") >= percent * F.col("size")))
+    texts = workspace.materialize(
+        docs.select("doc_id", "text").join(able.select(F.col("first").alias("doc_id"), "signature"), "doc_id"), f"{run}/texts")
 
     links = workspace.materialize(
-        _candidates(docs, _frequent(profile, FREQUENT), width, percent, buckets), f"{run}/links")
+        _candidates(texts, _frequent(profile, FREQUENT), width, percent, buckets), f"{run}/links")
     rooted = workspace.materialize(
         connected_components(links, "a", "b").withColumnRenamed("node", "signature"), f"{run}/candidates")
-    members = rooted.join(first.where("first is not null"), "signature")
+    members = rooted.join(able, "signature")
     extent = members.groupBy("root").agg(F.count("*").alias("n"), F.sum("size").alias("shingles"))
     blocks = F.greatest(F.least(F.ceil(F.col("n") / BLOCK_SETS), F.lit(16)), F.ceil(F.col("shingles") / BLOCK_SHINGLES))
     members = members.join(extent.where("n > 1").select("root", blocks.cast("int").alias("blocks")), "root").select(
         F.col("first").alias("doc_id"), "signature", "root", "blocks")
-    texts = docs.select("doc_id", "text").join(members, "doc_id")
-    similar = workspace.materialize(_compare(texts, width, percent), f"{run}/similar")
+    similar = workspace.materialize(_compare(texts.join(members, ["doc_id", "signature"]), width, percent), f"{run}/similar")
     linked = connected_components(similar, "a", "b").withColumnRenamed("node", "first")
 
     named = workspace.materialize(
