@@ -14,7 +14,9 @@ from skycurves.operators import prepare
 from skycurves.plans.common import (
     BAND_WIDE_SQL, LONG_SOURCES_SQL, LONG_WITH_TRANSIENTS_SQL, POSITIONS_SQL, Run,
 )
+from skycurves.sources import matchfile
 from skycurves.sources.store import DetectionStore
+from skycurves.sources.tables import MEASUREMENTS
 
 BAND_WIDE_COLUMNS = [n for n, _ in prepare.band_wide_columns(True)]
 
@@ -53,6 +55,26 @@ def convert_with_transients(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.band_wide(transients=True)
 
 
+def read_matchfile_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurements of every newly arrived binary matchfile, with its header attributes."""
+    files = Run(spark, data_dir, "read_matchfile_bytes").tables.matchfile_bytes
+    return matchfile.read_matchfiles(files).where(F.col("table") != matchfile.HEADER)
+
+
+def convert_hdf5_matchfiles(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Convert newly arrived binary matchfiles, sources and transients, into a detection store.
+
+    ``root`` names the store, by default a new one; files that it already holds are not read again.
+    """
+    run = Run(spark, data_dir, "convert_hdf5_matchfiles")
+    store = DetectionStore(spark, root or run.path("store"), transients=True)
+    rows = run.save("decoded", matchfile.read_matchfiles(store.pending(run.tables.matchfile_bytes)),
+                    matchfile.decoded_schema(), partition_by=["table"])
+    sources, transients = (rows.where(F.col("table") == t).select(*MEASUREMENTS.fieldNames()) for t in matchfile.TABLES)
+    store.convert(sources, transients, rows.where(F.col("table") == matchfile.HEADER).select("path", *matchfile.ATTRIBUTES))
+    return store.detections()
+
+
 def convert_positions_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source position catalog: mean position and count per global id, with cell halos."""
     return Run(spark, data_dir, "convert_positions_only").positions_only()

@@ -1,127 +1,69 @@
-"""Reading matchfiles from raw bytes at scale.
+"""Reading matchfiles from raw bytes.
 
-A matchfile holds the source and transient measurements of one sky field,
-readout channel and band, plus header attributes.  Files are listed with
-Spark's ``binaryFile`` source, so each task receives the bytes of its files,
-and a decoder turns one file's bytes into Arrow record batches inside the
-task (``mapInArrow``); the driver never sees file contents.
-
-Two decoders are built in:
-
-* ``"arrow"`` -- an Arrow IPC stream with a ``table`` column (``sourcedata``
-  or ``transientdata``) and the header attributes in the schema metadata;
-* ``"hdf5"`` -- the survey's PyTables layout (``/data/sourcedata``,
-  ``/data/transientdata``, attributes on the root group), which needs the
-  optional ``h5py`` package on the executors.
+A matchfile is an HDF5 file with the source and transient measurements of one sky field,
+readout channel and band.  Its group ``/matches`` holds both record tables and the header
+attributes.  Each task decodes the files it is given; the driver never sees their contents.
 """
 
 from __future__ import annotations
 
-import io
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from skycurves.sources import hdf5
 from skycurves.sources.tables import MEASUREMENTS
 
 ATTRIBUTES = ["fieldID", "ccdID", "quadrantID", "rcID", "filterID"]
 TABLES = ["sourcedata", "transientdata"]
+#: Value of ``table`` in the one row per file that carries no measurement.
+HEADER = "header"
+
+
+def decoded_schema(columns: Sequence[str] | None = None) -> T.StructType:
+    """``path``, the header attributes, the measurement columns (all by default) and ``table``."""
+    fields = [f for f in MEASUREMENTS.fields if f.name != "path" and (columns is None or f.name in columns)]
+    return T.StructType([T.StructField("path", T.StringType()), *(T.StructField(a, T.IntegerType()) for a in ATTRIBUTES),
+                         *fields, T.StructField("table", T.StringType())])
+
+
+def decode(path: str, content: bytes, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The header row of one file, then its measurements; fails if a table or attribute is missing."""
+    matches = hdf5.root(content).children()["matches"]
+    attributes, tables = matches.integers(), matches.children()
+    missing = [a for a in ATTRIBUTES if a not in attributes] + [t for t in TABLES if t not in tables]
+    if missing:
+        raise ValueError(f"{path}: /matches lacks {', '.join(missing)}")
 
-DECODED = T.StructType(
-    [T.StructField("path", T.StringType()), T.StructField("table", T.StringType())]
-    + [f for f in MEASUREMENTS.fields if f.name != "path"]
-    + [T.StructField(a, T.IntegerType()) for a in ATTRIBUTES]
-)
-_ARROW_SCHEMA = pa.schema(
-    [pa.field("path", pa.string()), pa.field("table", pa.string())]
-    + [
-        pa.field(f.name, {"bigint": pa.int64(), "double": pa.float64(), "int": pa.int32(), "float": pa.float32()}[
-            f.dataType.simpleString()
-        ])
-        for f in MEASUREMENTS.fields if f.name != "path"
-    ]
-    + [pa.field(a, pa.int32()) for a in ATTRIBUTES]
-)
-
-
-def _with_file_columns(table: pa.Table, path: str, kind: str | None, attrs: dict) -> pa.Table:
-    n = table.num_rows
-    cols = {"path": pa.array([path] * n, pa.string())}
-    cols["table"] = table.column("table") if kind is None else pa.array([kind] * n, pa.string())
-    for f in _ARROW_SCHEMA:
-        if f.name in ("path", "table"):
-            continue
-        if f.name in ATTRIBUTES:
-            cols[f.name] = pa.array([attrs.get(f.name)] * n, pa.int32())
-        else:
-            cols[f.name] = table.column(f.name).cast(f.type)
-    return pa.table(cols, schema=_ARROW_SCHEMA)
-
-
-def decode_arrow(path: str, content: bytes) -> Iterator[pa.Table]:
-    """Decode the Arrow IPC container: rows plus header attributes in the metadata."""
-    reader = pa.ipc.open_stream(io.BytesIO(content))
-    meta = reader.schema.metadata or {}
-    attrs = {a: int(meta[a.encode()]) for a in ATTRIBUTES if a.encode() in meta}
-    path = meta[b"path"].decode() if b"path" in meta else path
-    for batch in reader:
-        yield _with_file_columns(pa.Table.from_batches([batch]), path, None, attrs)
-
-
-def decode_hdf5(path: str, content: bytes) -> Iterator[pa.Table]:
-    """Decode a PyTables matchfile (requires ``h5py``)."""
-    try:
-        import h5py
-    except ImportError as err:
-        raise RuntimeError("reading HDF5 matchfiles needs the h5py package on the executors") from err
-    with h5py.File(io.BytesIO(content), "r") as f:
-        group = f["/matches"]
-        attrs = {a: int(group.attrs[a]) for a in ATTRIBUTES if a in group.attrs}
-        if "sourcedata" not in group:
-            raise ValueError(f"{path}: no source measurements in /matches")
-        for kind in TABLES:
-            if kind not in group:
-                continue
-            rec = group[kind][()]
-            table = pa.table({name: rec[name] for name in rec.dtype.names})
-            if "catflags" in table.column_names:
-                table = table.set_column(
-                    table.column_names.index("catflags"), "catflags", table.column("catflags").cast(pa.int32())
-                )
-            yield _with_file_columns(table, path, kind, attrs)
-
-
-DECODERS: dict[str, Callable[[str, bytes], Iterator[pa.Table]]] = {"arrow": decode_arrow, "hdf5": decode_hdf5}
-
-
-def read_matchfiles(spark: SparkSession, location: str, decoder: str = "arrow") -> DataFrame:
-    """Rows of every matchfile under ``location`` (a folder or glob), decoded on the executors.
-
-    Returns ``path, table`` (``sourcedata``/``transientdata``), the measurement
-    columns and the file's header attributes.
+    def batch(table: str, rows: int, records: np.ndarray | None) -> pa.RecordBatch:
+        fixed = {"path": path, "table": table, **{a: attributes[a] for a in ATTRIBUTES}}
+        return pa.record_batch([
+            pa.array([fixed[f.name]] * rows, f.type) if f.name in fixed
+            else pa.nulls(rows, f.type) if records is None
+            else pa.array(np.ascontiguousarray(records[f.name])).cast(f.type) for f in schema], schema)
+
+    yield batch(HEADER, 1, None)
+    for table in TABLES:
+        for records in tables[table].records():
+            yield batch(table, len(records), records)
+
+
+def read_matchfiles(files: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Decode ``files`` (``path``, ``content``), such as Spark's ``binaryFile`` source lists them.
+
+    Returns one row per measurement, repeated ones included, and one row per file with ``table``
+    = ``header``.  ``columns`` names the measurement columns to read.
     """
-    decode = DECODERS[decoder]
+    schema = decoded_schema(columns)
+    arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content").to_pylist()
-            for path, content in zip(paths, contents):
-                for table in decode(path, content):
-                    yield from table.to_batches()
-
-    files = spark.read.format("binaryFile").load(location).select("path", "content")
-    return files.mapInArrow(run, DECODED)
-
-
-def encode_arrow(rows: pa.Table, attrs: dict, path: str | None = None) -> bytes:
-    """Write rows (with a ``table`` column) and header attributes as the Arrow container."""
-    meta = {a.encode(): str(int(v)).encode() for a, v in attrs.items()}
-    if path is not None:
-        meta[b"path"] = path.encode()
-    sink = io.BytesIO()
-    with pa.ipc.new_stream(sink, rows.schema.with_metadata(meta)) as writer:
-        writer.write_table(rows)
-    return sink.getvalue()
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                yield from decode(path.as_py(), content.as_py(), arrow)
+
+    return files.select("path", "content").mapInArrow(run, schema)

@@ -100,7 +100,15 @@ CONVERTED_FILES = T.StructType([
     T.StructField("tool_version", T.StringType()),
 ])
 
+MATCHFILE_BYTES = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 SCHEMAS = {
+    "matchfile_bytes": MATCHFILE_BYTES,
     "matchfiles": MATCHFILES,
     "sourcedata": MEASUREMENTS,
     "transientdata": MEASUREMENTS,
