@@ -42,6 +42,10 @@ class Run:
     def path(self, step: str) -> str:
         return f"{self.dir}/{step}"
 
+    def table_name(self, name: str) -> str:
+        """The catalog name of this run's table ``name``; runs never replace each other's tables."""
+        return f"{name}_{self.dir.rsplit('-', 1)[-1]}"
+
     def save(self, step: str, df: DataFrame, schema: T.StructType | None = None, partition_by=None) -> DataFrame:
         """Write ``df`` as this run's table ``step`` and read it back (declared schema if given)."""
         out = self.path(step)

@@ -100,7 +100,7 @@ def zoned_light_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The light curves saved as a zoned catalog (bucketed by zone) with halo copies."""
     run = Run(spark, data_dir, "zoned_light_curves")
     lc = _curves(run, run.resolved_pairs(), "light_curves")
-    return catalog.save_zoned(lc, "zoned_light_curves", run.path("zoned_light_curves"))
+    return catalog.save_zoned(lc, run.table_name("zoned_light_curves"), run.path("zoned_light_curves"))
 
 
 def family_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:

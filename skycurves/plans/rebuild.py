@@ -27,12 +27,18 @@ REBUILT_TABLE = "band_light_curves"
 VARIABLE_TABLE = "variable_catalog"
 
 
+def merged_rows(run: Run) -> DataFrame:
+    """The merged releases straight from the raw tables: reports read only the columns they use."""
+    t = run.tables
+    new = prepare.band_wide(prepare.long_detections(t.sourcedata, t.matchfiles))
+    return prepare.merge_releases(new, t.release_detections)
+
+
 def merged(run: Run) -> DataFrame:
     """Home rows of the merged releases, after saving the zoned table with halo copies."""
     def build():
-        new = run.band_wide()
-        union = prepare.merge_releases(new, run.tables.release_detections)
-        table = catalog.save_zoned(union, MERGED_TABLE, run.path(MERGED_TABLE))
+        union = merged_rows(run)
+        table = catalog.save_zoned(union, run.table_name(MERGED_TABLE), run.path(MERGED_TABLE))
         return catalog.home_rows(table).select(*union.columns)
     return run.once("merged", build)
 
@@ -195,13 +201,13 @@ def release_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def zoned_variable_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known variable stars saved as a zoned catalog with halo copies (all rows returned)."""
     run = Run(spark, data_dir, "zoned_variable_catalog")
-    return catalog.save_zoned(run.tables.variable_stars, VARIABLE_TABLE, run.path(VARIABLE_TABLE))
+    return catalog.save_zoned(run.tables.variable_stars, run.table_name(VARIABLE_TABLE), run.path(VARIABLE_TABLE))
 
 
 def crossmatch_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every merged detection paired with every reference object within 1" on the sphere."""
     run = Run(spark, data_dir, "crossmatch_all")
-    left = merged(run).select("matchid", "expid", "filterid", "ra", "dec", "zone")
+    left = merged_rows(run).select("matchid", "expid", "filterid", "ra", "dec", "zone")
     return matches(left, reference_objects(run)).select(*MATCH_COLUMNS)
 
 
@@ -219,14 +225,14 @@ def crossmatch_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_per_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each reference object and exposure, the closest matching detection."""
     run = Run(spark, data_dir, "best_per_exposure")
-    left = merged(run).select("matchid", "expid", "filterid", "ra", "dec", "zone")
+    left = merged_rows(run).select("matchid", "expid", "filterid", "ra", "dec", "zone")
     return kept_matches(left, reference_objects(run)).select(*MATCH_COLUMNS)
 
 
 def exposure_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Object-exposure groups that matched more than one detection."""
     run = Run(spark, data_dir, "exposure_duplicates")
-    left = merged(run).select("matchid", "expid", "filterid", "ra", "dec", "zone")
+    left = merged_rows(run).select("matchid", "expid", "filterid", "ra", "dec", "zone")
     m = matches(left, reference_objects(run))
     g = m.groupBy("zone", "expid", "objID").agg(
         F.count(F.lit(1)).alias("n_matches"), F.countDistinct("matchid").alias("n_ids"),
@@ -238,7 +244,7 @@ def exposure_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def object_curves(run: Run) -> DataFrame:
     """Statistics and per-band arrays of every object with a kept detection (one pass)."""
     def build():
-        kept = kept_matches(merged(run), reference_objects(run, mags=True))
+        kept = kept_matches(merged_rows(run), reference_objects(run, mags=True))
         return run.save("object_curves", curves.object_light_curves(kept))
     return run.once("object_curves", build)
 
@@ -258,7 +264,7 @@ def band_light_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone range of the merged detections and the number of 150-zone strips covering it."""
     run = Run(spark, data_dir, "column_extent")
-    return stats.zone_strips(merged(run), STRIP_ZONES)
+    return stats.zone_strips(merged_rows(run), STRIP_ZONES)
 
 
 # strips ----------------------------------------------------------------------
@@ -351,7 +357,7 @@ class StripRebuild:
         union = self.table.read(list(range(n)))
         if union is None:
             raise RuntimeError("no reference object matched any merged detection")
-        table = catalog.save_zoned(union.select(*cols), REBUILT_TABLE, self.run.path(REBUILT_TABLE))
+        table = catalog.save_zoned(union.select(*cols), self.run.table_name(REBUILT_TABLE), self.run.path(REBUILT_TABLE))
         return catalog.home_rows(table).select(*cols)
 
 
@@ -374,7 +380,7 @@ def rebuild_band_light_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged detections with no reference object within 1"."""
     run = Run(spark, data_dir, "unmatched_detections")
-    left = merged(run).select(
+    left = merged_rows(run).select(
         "matchid", "expid", "filterid", "ra", "dec", curves.own_band_value("mag").alias("mag")
     )
     right = reference_objects(run)
@@ -385,5 +391,5 @@ def reference_objects_without_detections(spark: SparkSession, data_dir: str) ->
     """Reference objects that no merged detection falls within 1" of."""
     run = Run(spark, data_dir, "reference_objects_without_detections")
     left = prepare.drop_halo(run.tables.ref_catalog).select("objID", "ra", "dec", "rMeanPSFMag")
-    right = merged(run).select(F.col("ra").alias("det_ra"), F.col("dec").alias("det_dec"))
+    right = merged_rows(run).select(F.col("ra").alias("det_ra"), F.col("dec").alias("det_dec"))
     return match.sphere_has_partner(left, right, CATALOG_RADIUS_ARCSEC, ("ra", "dec"), ("det_ra", "det_dec"), keep=False)

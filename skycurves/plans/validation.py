@@ -9,7 +9,7 @@ from skycurves.functions import ids
 from skycurves.operators import match, periods, stats
 from skycurves.plans.common import CATALOG_RADIUS_ARCSEC, Run, sphere_dist_sql
 from skycurves.plans.rebuild import (
-    MATCHES_SQL, MERGED_BASE_SQL, MERGED_TABLE, REBUILT_SQL, REBUILT_TABLE, merged, rebuilt,
+    MATCHES_SQL, MERGED_BASE_SQL, MERGED_TABLE, REBUILT_SQL, REBUILT_TABLE, merged_rows, rebuilt,
 )
 from skycurves.sources import catalog
 
@@ -81,8 +81,8 @@ def release_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [
         stats.halo_counts(t.release_detections, "release_detections"),
         stats.halo_counts(t.ref_catalog, "ref_catalog"),
-        stats.halo_counts(catalog.load(spark, MERGED_TABLE), "merged_detections"),
-        stats.halo_counts(catalog.load(spark, REBUILT_TABLE), "band_light_curves"),
+        stats.halo_counts(catalog.load(spark, run.table_name(MERGED_TABLE)), "merged_detections"),
+        stats.halo_counts(catalog.load(spark, run.table_name(REBUILT_TABLE)), "band_light_curves"),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -93,7 +93,7 @@ def release_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sky_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged detections on a 100 x 100 grid of RA and dec with bounds from the data."""
     run = Run(spark, data_dir, "sky_histogram")
-    return stats.histogram2d(merged(run), "ra", "dec", 100, 100)
+    return stats.histogram2d(merged_rows(run), "ra", "dec", 100, 100)
 
 
 def sky_density_map(spark: SparkSession, data_dir: str) -> DataFrame:

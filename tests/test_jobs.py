@@ -121,3 +121,9 @@ def test_approximate_quantiles_within_rank_bounds(spark, tiny):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(vals) if abs(v - q) < 1e-6]
             assert any(abs(k - target) <= 0.01 * n + 1 for k in ranks)
+
+
+def test_reports_read_only_their_columns(spark, tiny):
+    plan = rebuild.column_extent(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    reads = [line.split("ReadSchema: ")[1] for line in plan.splitlines() if "ReadSchema: " in line]
+    assert reads and not any("mag" in r or "flux" in r for r in reads)
