@@ -21,6 +21,8 @@ HIDDEN = set("audio canvas datalist head iframe noframes object script style svg
 BLOCK = set("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer "
             "form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary table "
             "ul".split())
+#: What may stand in a head; anything else ends one that is still open.
+IN_HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 SPACED = set("blockquote dl figure h1 h2 h3 h4 h5 h6 menu ol p pre table ul".split())
 LISTS = {"menu", "ol", "ul"}
 #: Tags that an opening tag closes when they are open, and the tags beyond which it does not look.
@@ -70,9 +72,15 @@ class TreeBuilder(HTMLParser):
                 if not tags & {n.tag for n in self.open[1:]}:
                     break
 
+    def _end_head(self) -> None:
+        if self.open[-1].tag in ("head", "noscript"):
+            self._close({"head"}, set())
+
     def handle_starttag(self, tag, attrs):
         if tag == "html":
             return
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in CLOSES:
             self._close(*CLOSES[tag])
         elif tag in BLOCK:
@@ -96,6 +104,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if data.strip(" \t\n\r\f"):
+            self._end_head()
         self.open[-1].children.append(data)
 
 

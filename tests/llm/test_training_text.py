@@ -198,6 +198,9 @@ def test_license_digests_ignore_layout(spark):
     ("<ul><li>a<ul><li>b</ul><li><p>c</ul><ol><li>x<li>y</ol>", "- a\n  - b\n- c\n\n1. x\n2. y"),
     ("<table><tr><th>k<th>long<tr><td>wide cell<td>1</table>after", "k          long\nwide cell  1\n\nafter"),
     ("<pre>  x\n    y</pre>", "  x\n    y"),
+    ("<head><title>t</title>\n plain <b>bold</b><p>next", "plain bold\n\nnext"),
+    ("<html><head><meta charset=utf-8><title>t</title><style>no</style><a href=x>link</a> and <span>more</span>", "link and more"),
+    ("<head><title>t</title><noscript><link href=x></noscript><script>no</script></head> text", "text"),
     ("<div><p>open</div></b>text" + "<div>" * 5000 + "deep", "open\n\ntext\ndeep"),
 ])
 def test_visible_text(html, text):
