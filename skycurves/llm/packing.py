@@ -10,6 +10,7 @@ few pieces that do not fill a sequence of their class share the worker's last se
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 
@@ -29,13 +30,36 @@ WORKER_TOKENS = 4_000_000
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def added_tokens(vocabulary_file: str) -> dict[str, int]:
+    """Tokens that a vocabulary holds besides its merged bytes, with their ids; none without such a file."""
+    if not os.path.exists(vocabulary_file):
+        return {}
+    with open(vocabulary_file, encoding="utf-8") as file:
+        added = json.load(file)["added_tokens"]
+    if any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in added):
+        raise ValueError(f"{vocabulary_file}: added tokens that depend on the text around them")
+    return {t["content"]: t["id"] for t in added}
+
+
 def encoder(ranks_file: str):
-    """A function from text to token ids; the names of special tokens are ordinary text to it."""
+    """A function from text to token ids.
+
+    The vocabulary's added tokens are read from the ``.json`` file beside the ranks.  Where a text holds one,
+    it becomes that token's id, and the parts around it are encoded on their own.
+    """
     import tiktoken
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    added = added_tokens(os.path.splitext(ranks_file)[0] + ".json")
+    encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+
+    def encode(text: str) -> list[int]:
+        if any(token in text for token in added):
+            return encoding.encode(text, allowed_special="all")
+        return encoding.encode_ordinary(text)
+
+    return encode
 
 
 def cut(length: int, capacity: int = CAPACITY, grain: int = GRAIN) -> list[int]:

@@ -70,6 +70,7 @@ def test_packing_holds_every_token_once(spark):
 
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = near_copies() + [(200, " ".join(words(9000, 3)), "s", None), (200, "again\n\n  spaced\t", "s", None)]
+    rows += [(201, "a <|endoftext|> b", "s", None), (202, "<|endoftext|><|endoftext|>  x <|endoftext|", "s", None)]
     pieces = packing.pack(spark.createDataFrame(rows, DOCS)).toPandas()
     texts = {r[0]: r[1] or "" for r in rows if r[0] not in (None, 200)}
     for doc, group in pieces[pieces.doc_id.isin(list(texts))].groupby("doc_id"):
