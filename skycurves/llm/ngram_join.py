@@ -24,7 +24,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skycurves.llm.groups import Labels, block_pairs, by_cell, contiguous
@@ -77,6 +77,11 @@ def _fresh(signature: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return fresh & (counts > 0)
 
 
+def _row() -> Column:
+    """Key of a row by its id and text; only exact repeats of a row share it."""
+    return F.xxhash64("doc_id", F.col("doc_id").isNull(), "text")
+
+
 def _profile(docs: DataFrame, width: int, buckets: int) -> DataFrame:
     """Size, signature and number of shared shingles of every document, and the frequent shingles.
 
@@ -101,7 +106,8 @@ def _profile(docs: DataFrame, width: int, buckets: int) -> DataFrame:
             ids = batch["doc_id"].astype("Int64")
             key = part << 32 | number
             rows = [{"bucket": number % buckets, "batch": key, "ids": ids.fillna(0).to_numpy(np.int64).tobytes(),
-                     "known": ids.notna().to_numpy(bool).tobytes(), "sizes": counts.astype(np.int64).tobytes(),
+                     "known": ids.notna().to_numpy(bool).tobytes(),
+                     "keys": batch["row"].to_numpy(np.int64).tobytes(), "sizes": counts.astype(np.int64).tobytes(),
                      "signatures": signature.tobytes(), "shared": shared.astype(np.int64).tobytes()}]
             token, owner = token[start], np.where(times == 1, owner[start], 0).astype(np.uint32)
             cuts = np.searchsorted(token, np.array([(k << 40) // buckets for k in range(buckets + 1)], U64))
@@ -136,7 +142,7 @@ def _profile(docs: DataFrame, width: int, buckets: int) -> DataFrame:
             if cell["batch"].iat[0] < 0:
                 for row in cell.itertuples():
                     shingle = np.frombuffer(row.tokens, np.int64)
-                    yield pd.DataFrame({"doc_id": pd.array([None] * len(shingle), "Int64"), "size": np.frombuffer(row.sizes, np.int64),
+                    yield pd.DataFrame({"doc_id": pd.array([None] * len(shingle), "Int64"), "row": 0, "size": np.frombuffer(row.sizes, np.int64),
                                         "signature": 0, "shared": 0, "shingle": shingle})
                 continue
             own = cell[cell["ids"].notna()].iloc[0]
@@ -144,15 +150,16 @@ def _profile(docs: DataFrame, width: int, buckets: int) -> DataFrame:
             for row in cell[cell["ids"].isna()].itertuples():
                 shared[from_planes(row.refs, np.uint32)] += from_planes(row.times, np.uint32)
             ids = pd.arrays.IntegerArray(np.frombuffer(own["ids"], np.int64).copy(), ~np.frombuffer(own["known"], bool))
-            yield pd.DataFrame({"doc_id": ids, "size": np.frombuffer(own["sizes"], np.int64),
+            yield pd.DataFrame({"doc_id": ids, "row": np.frombuffer(own["keys"], np.int64), "size": np.frombuffer(own["sizes"], np.int64),
                                 "signature": np.frombuffer(own["signatures"], np.int64), "shared": shared,
                                 "shingle": pd.array([None] * len(ids), "Int64")})
 
-    columns = ["bucket", "batch", "ids", "known", "sizes", "signatures", "shared", "tokens", "refs", "times"]
+    columns = ["bucket", "batch", "ids", "known", "keys", "sizes", "signatures", "shared", "tokens", "refs", "times"]
     schema = "bucket int, batch long, " + ", ".join(f"{c} binary" for c in columns[2:])
-    counted = docs.select("doc_id", "text").mapInPandas(scan, schema).repartition(buckets, "bucket").mapInPandas(count, schema)
+    counted = docs.select("doc_id", "text", _row().alias("row")).mapInPandas(scan, schema).repartition(
+        buckets, "bucket").mapInPandas(count, schema)
     return by_cell(counted, ["batch"]).mapInPandas(
-        settle, "doc_id long, size long, signature long, shared long, shingle long")
+        settle, "doc_id long, row long, size long, signature long, shared long, shingle long")
 
 
 def _frequent(profile: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -320,20 +327,21 @@ def similar_sets(queries: list[np.ndarray], targets: list[np.ndarray], percent:
 
 
 def _compare(members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Exact links ``(a, b)`` within candidate components; enough of them to connect all that link."""
+    """Exact links ``(a, b)`` between the set signatures of candidate components; enough to connect all that link."""
 
     def read(batches):
         for batch in batches:
             values, counts = _sets(batch["text"], width)
             ends = np.cumsum(counts)
             sets = [values[e - n:e].tobytes() for e, n in zip(ends, counts)]
-            right = _signatures(values, counts) == batch["signature"].to_numpy()
-            yield batch[["root", "blocks", "doc_id"]].assign(shingles=sets)[right]
+            right = (_signatures(values, counts) == batch["signature"].to_numpy()) & ~batch["signature"].duplicated()
+            yield batch[["root", "blocks", "signature"]].assign(shingles=sets)[right]
 
     def compare(batches):
         for cell in contiguous(batches, ["root", "block_a", "block_b"]):
+            cell = cell.drop_duplicates("signature")  # rows with equal keys bring their set once each
             order = np.argsort(cell["shingles"].str.len().to_numpy(), kind="stable")
-            ids, block = cell["doc_id"].to_numpy()[order], cell["block"].to_numpy()[order]
+            ids, block = cell["signature"].to_numpy()[order], cell["block"].to_numpy()[order]
             sets = [np.frombuffer(raw, U64) for raw in cell["shingles"].to_numpy()[order]]
             left = np.flatnonzero(block == cell["block_a"].iat[0])
             right = np.flatnonzero(block == cell["block_b"].iat[0])
@@ -343,19 +351,13 @@ def _compare(members: DataFrame, width: int, percent: int) -> DataFrame:
             if links:
                 yield pd.DataFrame(links, columns=["a", "b"])
 
-    sets = members.mapInPandas(read, "root long, blocks int, doc_id long, shingles binary")
-    cells = by_cell(block_pairs(sets, F.col("blocks"), F.col("doc_id")), ["root", "block_a", "block_b"])
+    sets = members.mapInPandas(read, "root long, blocks int, signature long, shingles binary")
+    cells = by_cell(block_pairs(sets, F.col("blocks"), F.col("signature")), ["root", "block_a", "block_b"])
     return cells.mapInPandas(compare, "a long, b long")
 
 
-def ngram_components(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
-    """Component of every document under the similarity join.
-
-    ``docs`` needs ``doc_id`` and ``text``.  Returns ``doc_id``, ``n_shingles`` and
-    ``component_id``, the smallest ``doc_id`` reachable by links.  Null texts and texts
-    without words have no shingles and link with nothing; rows of a repeated id are compared
-    by their own text; rows without id keep a null component unless their text is linked.
-    """
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Every row's ``doc_id``, key ``row``, ``size``, group ``root`` (null if it links with no other) and ``component``."""
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     run = workspace.new_run_dir(spark, "ngram-join")
@@ -363,11 +365,11 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 75) -> Data
     every = profile.where(F.col("shingle").isNull())
     full = every.where("size > 0")
     first = workspace.materialize(
-        full.groupBy("signature", "size").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"),
-                                              F.max("shared").alias("shared")), f"{run}/first")
-    able = first.where(F.col("first").isNotNull() & (100 * F.col("shared") >= percent * F.col("size")))
+        full.groupBy("signature", "size").agg(F.min("doc_id").alias("first"), F.min("row").alias("row"),
+                                              F.count("*").alias("copies"), F.max("shared").alias("shared")), f"{run}/first")
+    able = first.where(100 * F.col("shared") >= percent * F.col("size"))
     texts = workspace.materialize(
-        docs.select("doc_id", "text").join(able.select(F.col("first").alias("doc_id"), "signature"), "doc_id"), f"{run}/texts")
+        docs.select("text", _row().alias("row")).join(able.select("row", "signature"), "row").drop("row"), f"{run}/texts")
 
     links = workspace.materialize(
         _candidates(texts, _frequent(profile, FREQUENT), width, percent, buckets), f"{run}/links")
@@ -377,14 +379,48 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 75) -> Data
     extent = members.groupBy("root").agg(F.count("*").alias("n"), F.sum("size").alias("shingles"))
     blocks = F.greatest(F.least(F.ceil(F.col("n") / BLOCK_SETS), F.lit(16)), F.ceil(F.col("shingles") / BLOCK_SHINGLES))
     members = members.join(extent.where("n > 1").select("root", blocks.cast("int").alias("blocks")), "root").select(
-        F.col("first").alias("doc_id"), "signature", "root", "blocks")
-    similar = workspace.materialize(_compare(texts.join(members, ["doc_id", "signature"]), width, percent), f"{run}/similar")
-    linked = connected_components(similar, "a", "b").withColumnRenamed("node", "first")
-
+        "signature", "root", "blocks")
+    similar = workspace.materialize(_compare(texts.join(members, "signature"), width, percent), f"{run}/similar")
+    linked = workspace.materialize(
+        first.join(connected_components(similar, "a", "b").withColumnRenamed("node", "signature"), "signature", "left")
+        .where((F.col("copies") > 1) | F.col("root").isNotNull())
+        .select("signature", "size", "first", F.coalesce("root", "signature").alias("root")), f"{run}/linked")
+    smallest = linked.groupBy("root").agg(F.min("first").alias("component"))
     named = workspace.materialize(
-        first.join(linked, "first", "left").where((F.col("copies") > 1) | F.col("root").isNotNull())
-        .select("signature", "size", F.coalesce("root", "first").alias("component")), f"{run}/components")
-    found = full.join(named, ["signature", "size"], "left").select(
+        linked.join(smallest, "root").select("signature", "size", "root", "component"), f"{run}/components")
+    columns = ["doc_id", "row", "size", "root", "component"]
+    return full.join(named, ["signature", "size"], "left").select(columns).unionByName(
+        every.where("size = 0").select("doc_id", "row", "size"), allowMissingColumns=True)
+
+
+def ngram_components(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+    """Component of every document under the similarity join.
+
+    ``docs`` needs ``doc_id`` and ``text``.  Returns ``doc_id``, ``n_shingles`` and
+    ``component_id``, the smallest ``doc_id`` reachable by links.  Null texts and texts
+    without words have no shingles and link with nothing; rows of a repeated id are compared
+    by their own text; rows without id keep a null component unless their text is linked.
+    """
+    return _grouped(docs, width, percent).select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
-    return found.unionByName(every.where("size = 0").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.col("doc_id").alias("component_id")))
+
+
+def one_of_similar(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+    """One row of each group of near copies, that with the smallest id, and every row that has no copy.
+
+    Rows are told apart by id and text, so different texts of one id are judged on their own, and
+    of exact repeats of a row one stays.  Rows without id stay only where no copy has one.
+    """
+    run = workspace.new_run_dir(docs.sparkSession, "one-of-similar")
+    rows = _grouped(docs, width, percent).where(F.col("root").isNotNull()).groupBy("root", "row").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("times"))
+    rows = workspace.materialize(rows, f"{run}/rows")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = rows.groupBy("root").agg(F.min_by("row", order).alias("kept"))
+    copies = workspace.materialize(
+        rows.join(kept, "root").where("row != kept or times > 1").select("row", (F.col("row") == F.col("kept")).alias("stays")),
+        f"{run}/copies")
+    keyed = docs.withColumn("row", _row())
+    single = keyed.join(copies, "row", "left_anti")
+    repeated = keyed.join(copies.where("stays"), "row", "left_semi").dropDuplicates(["row"])
+    return single.unionByName(repeated).select(*docs.columns)

@@ -55,6 +55,21 @@ def test_ngram_components_match_all_pairs(spark):
     assert got == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_repeated_and_missing_ids_are_judged_by_their_own_text(spark):
+    a, b, c, d = (words(80, seed) for seed in (50, 51, 52, 53))
+    near = [" ".join(x[:-1] + ["other"]) for x in (a, b, c, d)]
+    a, b, c, d = map(" ".join, (a, b, c, d))
+    rows = [(1, a), (7, near[0]), (7, b), (None, near[2]), (None, c), (4, d), (4, d), (None, near[3]), (None, "alone"),
+            (9, "twice the same"), (9, "twice the same"), (5, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r.doc_id or 0, r.component_id or 0) for r in ngram_join.ngram_components(docs).collect())
+    assert found == sorted([(1, 1), (7, 1), (7, 7), (0, 0), (0, 0), (4, 4), (4, 4), (0, 4), (0, 0), (9, 9), (9, 9), (5, 5), (0, 0)])
+    kept = [tuple(r) for r in ngram_join.one_of_similar(docs).collect()]
+    assert sum(r in kept for r in ((None, c), (None, near[2]))) == 1
+    assert sorted((r for r in kept if r[1] not in (c, near[2])), key=str) == sorted(
+        [(1, a), (7, b), (4, d), (None, "alone"), (9, "twice the same"), (5, None), (None, None)], key=str)
+
+
 def test_similar_sets_reuses_counts_of_the_set_before():
     rng = np.random.default_rng(1)
     base = np.unique(rng.integers(0, 5000, 400)).astype(np.uint64)
