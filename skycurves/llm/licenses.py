@@ -1,7 +1,7 @@
 """Licence texts by canonical digest.
 
 Texts are brought to one form: lower case, British spellings and ``http`` links as their
-common equivalents, copyright lines removed, punctuation and white space reduced to single spaces.
+common equivalents, copyright statements removed, punctuation and white space reduced to single spaces.
 Equal forms have equal digests, so a hash join finds every text that is a known licence or
 notice, whatever its layout.  All steps are SQL expressions.
 """
@@ -11,14 +11,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Spellings that count as equal in licence texts, as (variant, common form).
+#: Spellings that count as equal in licence texts without punctuation, as (variant, common form).
 EQUIVALENT = [
-    ("licence", "license"), ("sub-license", "sublicense"), ("non-commercial", "noncommercial"),
+    ("licence", "license"), ("sub license", "sublicense"), ("non commercial", "noncommercial"),
     ("copyright holder", "copyright owner"), ("acknowledgement", "acknowledgment"), ("favour", "favor"),
     ("organisation", "organization"), ("merchantibility", "merchantability"), ("whilst", "while"),
-    ("per cent", "percent"), ("https://", "http://"), ("&", "and"),
+    ("per cent", "percent"), ("https ", "http "),
+    ("59 temple place suite 330 boston ma 02111 1307", "51 franklin street fifth floor boston ma 02110 1301"),
 ]
 
+#: A copyright statement: the word with (c), a sign, a year or a blank for one, up to the end of the
+#: holder's line or to the terms that follow on it.  The foundation's statement may go on with its address.
+STATEMENT = (
+    r"\bcopyright\s*(?:\(c\)|©)[\d,\s]*free software foundation(?s:.{0,200}?)(?=everyone is permitted)"
+    r"|(?:\bcopyright\s*(?:\(c\)|©|(?=\d{4})|[\[<{]\s*(?:yyyy|year))|(?:\(c\)|©)\s*(?=\d{4}))"
+    r".*?(?:all\s+rights\s+reserved.*?)?(?=\n|\z|permission is hereby|permission to use|redistribution and use|licen[cs]ed under|everyone is permitted"
+    r"|this program|this library|gnomovision comes)"
+    r"|(?m:^\W*all rights reserved\W*$)")
+
 #: Known licences: short identifier and text.  Short notices name a licence; the others grant it.
 KNOWN = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -53,12 +63,12 @@ THIS SOFTWARE."""),
 
 
 def canonical(text: Column) -> Column:
-    """The common form of a licence text; empty for null and for texts of copyright lines alone."""
-    form = F.lower(F.coalesce(text, F.lit("")))
-    form = F.regexp_replace(form, r"(?m)^\W*(copyright\b|\(c\)|©).*$|^\W*all rights reserved\W*$", " ")
+    """The common form of a licence text; empty for null and for texts of copyright statements alone."""
+    form = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), STATEMENT, " ")
+    form = F.trim(F.regexp_replace(F.replace(form, F.lit("&"), F.lit(" and ")), r"[^\p{L}\p{N}]+", " "))
     for variant, common in EQUIVALENT:
         form = F.replace(form, F.lit(variant), F.lit(common))
-    return F.trim(F.regexp_replace(form, r"[^\p{L}\p{N}]+", " "))
+    return form
 
 
 def known_licenses(spark: SparkSession, known: list[tuple[str, str]] = KNOWN) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -207,6 +208,25 @@ def test_license_digests_ignore_layout(spark):
     assert got == {1: ("MIT", []), 2: (None, ["MIT"]), 3: (None, []), 4: (None, []), 5: (None, [])}
 
 
+def wrapped(text: str, width: int) -> str:
+    return "\n\n".join(textwrap.fill(" ".join(part.split()), width) for part in text.split("\n\n"))
+
+
+def test_license_digests_ignore_line_breaks_and_holders(spark):
+    rows = []
+    for name, text in licenses.KNOWN:
+        if len(text) > 99:
+            title, terms = text.split("\n\n", 1)
+            for holder in ("Copyright (c) 2020 Some Body", "Copyright 2019-2021, Some Body. All rights reserved.", "© 2020 Some Body"):
+                rows += [(name, wrapped(f"{title}\n\n{holder}\n\n{terms}", width)) for width in (40, 64, 70, 76, 79, 100, 10_000)]
+                rows.append((name, " ".join(f"{title} {holder} {terms}".split())))
+    # The usual layout of the last paragraph, in which a line starts with "AUTHORS OR COPYRIGHT HOLDERS".
+    assert any("\nAUTHORS OR COPYRIGHT HOLDERS" in text for _, text in rows)
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: r.license for r in licenses.scan_licenses(docs, licenses.known_licenses(spark)).collect()}
+    assert got == {i: name for i, (name, _) in enumerate(rows)}
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("plain &amp; simple", "plain & simple"),
     ("<title>t</title><p>one<p>two<br>three", "one\n\ntwo\nthree"),
