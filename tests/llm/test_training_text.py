@@ -8,6 +8,7 @@ import random
 import re
 import textwrap
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -227,6 +228,26 @@ def test_license_digests_ignore_line_breaks_and_holders(spark):
     assert got == {i: name for i, (name, _) in enumerate(rows)}
 
 
+def test_common_licenses_are_known_by_text_and_notice(spark):
+    folder = Path(licenses.__file__).parent / "license_texts"
+    rows = [(path.stem, wrapped(path.read_text("utf-8"), width)) for path in folder.glob("*.txt") for width in (72, 90)]
+    assert len({name for name, _ in rows}) == 10
+    notices = [
+        ("AGPL-3.0", "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU Affero "
+                     "General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n"
+                     "# (at your option) any later version."),
+        ("Apache-2.0", ' * Licensed under the Apache License, Version 2.0 (the "License");\n * you may not use this file except in '
+                       "compliance with the License."),
+        ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+        ("BSD-3-Clause", "// SPDX-License-Identifier: BSD-3-Clause"), ("LGPL-2.1", "Released under the GNU Lesser General Public License v2.1"),
+    ]
+    rows += [(None, f"Some code\n\n{notice}\n\nmore") for name, notice in notices]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: r for r in licenses.scan_licenses(docs, licenses.known_licenses(spark)).collect()}
+    assert [got[i].license for i in range(len(rows))] == [name for name, _ in rows]
+    assert [got[i].notices for i, (name, _) in enumerate(rows) if name is None] == [[name] for name, _ in notices]
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("plain &amp; simple", "plain & simple"),
     ("<title>t</title><p>one<p>two<br>three", "one\n\ntwo\nthree"),
