@@ -90,7 +90,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = DATE, file_bytes:
 
     Null pages are empty payloads.  Of records with equal payloads of ``REVISIT_BYTES`` or more, the one
     with the largest id is a response and the others revisit it; rows that repeat the id of a response are
-    responses too, and so is every row without id.  An empty table gives an empty manifest.
+    responses too, and so is every row without id.  Different pages may share an id: a revisit's payload
+    digest tells which record of the id it refers to.  An empty table gives an empty manifest.
     """
     spark = pages.sparkSession
     files, path = arrow_fs.FileSystem.from_uri(folder)
@@ -102,30 +103,33 @@ def write_archives(pages: DataFrame, folder: str, date: str = DATE, file_bytes:
     first = workspace.materialize(
         heavy.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
         .drop("n"), f"{folder}/originals")
-    revisits = heavy.join(first, "digest").where("page_id != refers_to").select("page_id", "refers_to").distinct()
+    revisits = heavy.join(first, "digest").where("page_id != refers_to").select(
+        "page_id", "digest", "refers_to").distinct()
 
     key = F.coalesce(F.col("page_id").cast("long"), F.lit(NO_KEY))
     ranges = key_ranges(pages, key, F.coalesce(F.octet_length("html"), F.lit(0)) + 300, SHARD_BYTES)
     notes = revisits.select(ranges.number(F.col("page_id")).alias("shard"), F.col("page_id").alias("key"), "page_id",
-                            "refers_to", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"))
+                            "digest", "refers_to", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"))
     rows = pages.select(ranges.number(key).alias("shard"), key.alias("key"), "page_id",
-                        F.lit(None).cast("long").alias("refers_to"), "url", payload.alias("payload"))
+                        F.lit(None).cast("string").alias("digest"), F.lit(None).cast("long").alias("refers_to"), "url", payload.alias("payload"))
     parts = max(len(ranges.firsts), int(spark.conf.get("spark.sql.shuffle.partitions")))
     dealt = rows.unionByName(notes).repartition(parts, "shard").sortWithinPartitions(
         "shard", "key", F.col("payload").isNotNull(), "url", "payload")
 
     def write(batches):
-        shard, files, original, done = None, None, (None, None), []
+        shard, files, noted, originals, done = None, None, None, {}, []
         for batch in batches:
             for row in batch.itertuples(index=False):
                 if row.shard != shard:
                     done += files.close() if files else ()
                     shard, files = row.shard, ArchiveFiles(folder, file_bytes)
                 if row.payload is None:
-                    original = (row.key, int(row.refers_to))
+                    if noted != row.key:
+                        noted, originals = row.key, {}
+                    originals[row.digest] = int(row.refers_to)
                     continue
-                heavy = len(row.payload) >= REVISIT_BYTES
-                refers_to = original[1] if heavy and original[0] == row.key else None
+                repeats = noted == row.key and len(row.payload) >= REVISIT_BYTES
+                refers_to = originals.get(hashlib.sha1(row.payload).hexdigest()) if repeats else None
                 page_id = None if row.key == NO_KEY else int(row.key)
                 done += files.add(int(shard), record(page_id, row.url, row.payload, refers_to, date))
         done += files.close() if files else ()

@@ -151,6 +151,17 @@ def test_archives_round_trip_and_repeat_byte_for_byte(spark, tmp_path):
         assert got[i].payload is None or bytes(got[i].payload) == raw
 
 
+def test_archives_keep_different_pages_of_one_id(spark, tmp_path):
+    a, b, c = ("<p>" + x * 1200 for x in "abc")
+    rows = [(1, "u", a), (1, "u", b), (1, "u", c), (2, "u", a), (3, "u", c), (3, "u", b + "!")]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"file://{tmp_path}/a")
+    got = warc.read_archives(spark, f"file://{tmp_path}/a").collect()
+    digest = {hashlib.sha1(x.encode()).hexdigest(): x for x in (a, b, c, b + "!")}
+    assert sorted((r.page_id, digest[r.payload_digest], r.refers_to or 0) for r in got) == sorted(
+        [(1, a, 2), (1, b, 0), (1, c, 3), (2, a, 0), (3, c, 0), (3, b + "!", 0)])
+    assert {bytes(r.payload).decode() for r in got if r.payload is not None} == set(digest.values())
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 8))
