@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skycurves.llm import html_text, licenses, lz_fingerprint, mixing, ngram_join, packing, quality, toxicity, vector_dedup, warc
+from skycurves.llm import (html_text, licenses, lz_fingerprint, mixing, ngram_join, packing, quality, quality_rules, spelling,
+                           token_alignment, toxicity, vector_dedup, warc)
 from skycurves.sources import workspace
 
 
@@ -79,3 +80,20 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_archives(table(spark, data_dir, "pages"), folder)
     return warc.read_archives(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document and whether it passes the quality rules."""
+    docs = table(spark, data_dir, "documents").select("doc_id", quality_rules.judge(F.col("text")).alias("found"))
+    return docs.select("doc_id", *[f"found.{c}" for c in (
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "broken_rules")])
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public vocabularies correspond in every document."""
+    return token_alignment.align_tokens(table(spark, data_dir, "documents"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of the documents with the more frequent word that it varies."""
+    return spelling.spelling_variants(table(spark, data_dir, "documents"))

@@ -10,8 +10,10 @@ few pieces that do not fill a sequence of their class share the worker's last se
 from __future__ import annotations
 
 import base64
+import functools
 import json
 import os
+import re
 import zlib
 
 import numpy as np
@@ -25,6 +27,8 @@ CAPACITY = 2048
 GRAIN = 128
 END_OF_TEXT = 1
 WORKER_TOKENS = 4_000_000
+#: White space from this length on needs an encoder that does not backtrack.
+LONG_SPACE = 50_000
 
 #: How the byte-level vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -41,20 +45,33 @@ def added_tokens(vocabulary_file: str) -> dict[str, int]:
     return {t["content"]: t["id"] for t in added}
 
 
-def encoder(ranks_file: str):
+def encoder(ranks_file: str, special: bool = True):
     """A function from text to token ids.
 
     The vocabulary's added tokens are read from the ``.json`` file beside the ranks.  Where a text holds one,
-    it becomes that token's id, and the parts around it are encoded on their own.
+    it becomes that token's id, and the parts around it are encoded on their own; without ``special`` such
+    text is encoded like any other.  Texts with very long white space, which the fast encoder cannot split,
+    are encoded from that file as well.
     """
     import tiktoken
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, lines)}
-    added = added_tokens(os.path.splitext(ranks_file)[0] + ".json")
+    vocabulary_file = os.path.splitext(ranks_file)[0] + ".json"
+    added = added_tokens(vocabulary_file) if special else {}
     encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
+    @functools.cache
+    def patient():
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(vocabulary_file)
+        tokenizer.encode_special_tokens = not special
+        return tokenizer
+
     def encode(text: str) -> list[int]:
+        if len(text) > LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
+            return patient().encode(text, add_special_tokens=False).ids
         if any(token in text for token in added):
             return encoding.encode(text, allowed_special="all")
         return encoding.encode_ordinary(text)
