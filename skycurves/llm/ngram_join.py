@@ -9,8 +9,8 @@ names each document's component.  The join works in three steps:
    bounded list of the most frequent shingles comes back too.
 2. *Candidates.*  With rare shingles first, two similar sets share one among the first
    ``size - ceil(similarity * size) + 1`` shingles of each.  Those prefixes are indexed, and sets
-   in one index list whose sizes allow the similarity are chained together, first inside each batch
-   and then across batches, so a list of n sets makes n links and not all pairs.
+   in one index list whose sizes allow the similarity are chained together, first inside each run
+   and then across runs, so a list of n sets makes n links and not all pairs.
 3. *Comparison.*  The sets of each candidate component are compared exactly.  Index lists are
    ordered by set size, so a set skips the leading positions that are too small for it; the overlap
    counts of a set are derived from those of the set before it by the shingles in which they differ.
@@ -21,6 +21,8 @@ The frequent-shingle list steers only the order of shingles; results do not depe
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
@@ -63,11 +65,11 @@ def _signatures(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.where(counts > 0, mix(sums[ends] - sums[ends - counts] + counts.astype(U64)), U64(0)).view(np.int64)
 
 
-def _sets(texts, width: int) -> tuple[np.ndarray, np.ndarray]:
-    parts = [shingle_sets(run, width) for _, run in chunks(texts)]
-    if not parts:
-        return np.zeros(0, U64), np.zeros(0, np.int64)
-    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+def _runs(batches, width: int):
+    """Runs of rows with bounded text, as ``(rows, shingles, set sizes)``."""
+    for batch in batches:
+        for first, texts in chunks(batch["text"]):
+            yield batch.iloc[first:first + len(texts)], *shingle_sets(texts, width)
 
 
 def _fresh(signature: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -85,16 +87,15 @@ def _row() -> Column:
 def _profile(docs: DataFrame, width: int, buckets: int) -> DataFrame:
     """Size, signature and number of shared shingles of every document, and the frequent shingles.
 
-    Each batch of texts sends its distinct shingles (40 bits) to the counters of their ranges, which
-    answer with the number of shingles per document that other batches hold too.  Answers name
-    documents by their place in the batch, so a repeated task has to read its rows in the same order,
-    as scans of files do.
+    Each run of texts sends its distinct shingles (40 bits) to the counters of their ranges, which
+    answer with the number of shingles per document that other runs hold too.  Answers name documents
+    by their place in the run, and runs by a digest of their sets: if a repeated task reads its rows in
+    another order, which scans of files never do, the job fails instead of crediting other documents.
     """
 
     def scan(batches):
         part = TaskContext.get().partitionId()
-        for number, batch in enumerate(batches):
-            values, counts = _sets(batch["text"], width)
+        for number, (batch, values, counts) in enumerate(_runs(batches, width)):
             signature = _signatures(values, counts)
             fresh = _fresh(signature, counts)
             token = values[np.repeat(fresh, counts)] >> U64(24)
@@ -104,7 +105,8 @@ def _profile(docs: DataFrame, width: int, buckets: int) -> DataFrame:
             times = np.diff(start, append=len(token))
             shared = np.bincount(owner[np.repeat(times > 1, times)], minlength=len(batch))
             ids = batch["doc_id"].astype("Int64")
-            key = part << 32 | number
+            digest = hashlib.blake2b(signature.tobytes(), digest_size=8, key=f"{part} {number}".encode()).digest()
+            key = int.from_bytes(digest, "big") >> 1
             rows = [{"bucket": number % buckets, "batch": key, "ids": ids.fillna(0).to_numpy(np.int64).tobytes(),
                      "known": ids.notna().to_numpy(bool).tobytes(),
                      "keys": batch["row"].to_numpy(np.int64).tobytes(), "sizes": counts.astype(np.int64).tobytes(),
@@ -236,8 +238,7 @@ def _candidates(docs: DataFrame, frequent, width: int, percent: int, buckets: in
         return np.concatenate(keep), np.repeat(np.arange(len(counts)), [len(k) for k in keep])
 
     def index(batches):
-        for number, batch in enumerate(batches):
-            values, counts = _sets(batch["text"], width)
+        for number, (_, values, counts) in enumerate(_runs(batches, width)):
             signature = _signatures(values, counts)
             fresh = _fresh(signature, counts)
             if not fresh.any():
@@ -330,8 +331,7 @@ def _compare(members: DataFrame, width: int, percent: int) -> DataFrame:
     """Exact links ``(a, b)`` between the set signatures of candidate components; enough to connect all that link."""
 
     def read(batches):
-        for batch in batches:
-            values, counts = _sets(batch["text"], width)
+        for batch, values, counts in _runs(batches, width):
             ends = np.cumsum(counts)
             sets = [values[e - n:e].tobytes() for e, n in zip(ends, counts)]
             right = (_signatures(values, counts) == batch["signature"].to_numpy()) & ~batch["signature"].duplicated()
