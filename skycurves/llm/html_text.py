@@ -43,7 +43,7 @@ _SPACES = re.compile(r"[ \t\n\r\f]+")
 
 
 class Node:
-    __slots__ = ("tag", "attributes", "children")
+    __slots__ = ("tag", "attributes", "children", "lines")
 
     def __init__(self, tag: str, attributes: dict[str, str | None]):
         self.tag, self.attributes, self.children = tag, attributes, []
@@ -103,6 +103,9 @@ class TreeBuilder(HTMLParser):
             if self.open[i].tag in until:
                 return
 
+    def parse_marked_section(self, i, report=1):
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data):
         if data.strip(" \t\n\r\f"):
             self._end_head()
@@ -153,41 +156,61 @@ def width(text: str) -> int:
         0 if unicodedata.combining(c) else 2 if unicodedata.east_asian_width(c) in "WF" else 1 for c in text)
 
 
-def _table(node: Node) -> list[str]:
-    captions, rows = [], []
+def _span(cell: Node, name: str, most: int) -> int:
+    value = cell.attributes.get(name) or "1"
+    return max(1, min(int(value[:9]), most)) if value.isascii() and value.isdecimal() else 1
 
-    def gather(part: Node) -> None:
-        for child in part.children:
-            if isinstance(child, str):
-                if child.strip():
-                    captions.append(_SPACES.sub(" ", child).strip())
-            elif child.hidden:
-                continue
-            elif child.tag == "tr":
-                cells, stray = [], []
-                for cell in child.children:
-                    if isinstance(cell, Node) and cell.tag in ("td", "th"):
-                        if not cell.hidden:
-                            cells.append(" ".join(x.strip() for x in render(cell) if x))
-                            span = cell.attributes.get("colspan") or "1"
-                            cells += [""] * (min(int(span), 100) - 1 if span.isdecimal() else 0)
-                    else:
-                        stray.append(cell)
-                extra = Node("div", {})
-                extra.children = stray
-                captions.extend(x for x in render(extra) if x)
-                rows.append(cells)
-            elif child.tag in ("thead", "tbody", "tfoot"):
-                gather(child)
-            else:
-                captions.extend(x for x in render(child) if x)
 
-    gather(node)
+def _table(node: Node) -> list[str]:
+    """Captions and aligned rows of a table whose inner tables have their lines already."""
+    captions, rows = [], []
+    held: dict[int, int] = {}  # columns that cells from rows above still fill, with the rows left
+    stack = list(reversed(node.children))
+    while stack:
+        child = stack.pop()
+        if isinstance(child, str):
+            if child.strip():
+                captions.append(_SPACES.sub(" ", child).strip())
+        elif child.hidden:
+            continue
+        elif child.tag == "tr":
+            cells, stray, above, held = [], [], held, {c: n - 1 for c, n in held.items() if n > 1}
+            for cell in child.children:
+                if isinstance(cell, Node) and cell.tag in ("td", "th"):
+                    if not cell.hidden:
+                        while len(cells) in above:
+                            cells.append("")
+                        columns = range(len(cells), len(cells) + _span(cell, "colspan", 1000))
+                        down = _span(cell, "rowspan", 65534) - 1
+                        held |= {c: down for c in columns if down}
+                        cells += [" ".join(x.strip() for x in render(cell) if x)] + [""] * (len(columns) - 1)
+                else:
+                    stray.append(cell)
+            extra = Node("div", {})
+            extra.children = stray
+            captions.extend(x for x in render(extra) if x)
+            rows.append(cells)
+        elif child.tag in ("thead", "tbody", "tfoot"):
+            stack.extend(reversed(child.children))
+        else:
+            captions.extend(x for x in render(child) if x)
     columns = [max((width(r[i]) for r in rows if i < len(r)), default=0) for i in range(max(map(len, rows), default=0))]
     lines = ["  ".join(c + " " * (columns[i] - width(c)) for i, c in enumerate(r)).rstrip() for r in rows]
     return captions + [x for x in lines if x]
 
 
+def _lay_out_tables(root: Node) -> None:
+    """Give every table its lines, inner tables first, however deep they are nested."""
+    tables, stack = [], [root]
+    while stack:
+        node = stack.pop()
+        if node.tag == "table":
+            tables.append(node)
+        stack.extend(c for c in node.children if isinstance(c, Node) and not c.hidden)
+    for table in reversed(tables):
+        table.lines = _table(table)
+
+
 def render(root: Node) -> list[str]:
     """Lines of the visible text below a node, without recursion into plain nesting."""
     page = Page()
@@ -211,7 +234,7 @@ def render(root: Node) -> list[str]:
             page.text(node.attributes.get("alt") or "")
         elif node.tag == "table" and node is not root:
             page.end_line(True)
-            page.block(_table(node))
+            page.block(node.lines)
             page.end_line(True)
         elif node.tag == "pre":
             page.end_line(True)
@@ -254,6 +277,7 @@ def visible_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    _lay_out_tables(builder.root)
     return "\n".join(render(builder.root))
 
 

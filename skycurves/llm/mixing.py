@@ -71,7 +71,7 @@ def mix_sources(
     """Every document once or more, with ``mix_pass`` and its place ``mix_order`` in the mix (0 to 1).
 
     Reading the rows by ``mix_order`` gives a stream that holds the sources in their target weights
-    throughout.  Sources meet their budgets to within half a block.  Sources without any token are
+    throughout.  Columns of those two names in ``docs`` are replaced.  Sources meet their budgets to within half a block.  Sources without any token are
     read once; an empty table stays empty.
     """
     run = workspace.new_run_dir(docs.sparkSession, "mixing")
@@ -96,7 +96,8 @@ def mix_sources(
              F.coalesce(F.try_divide("before", budget), F.lit(0.0)).alias("opens"),
              F.coalesce(F.try_divide("tokens", budget), F.lit(1.0)).alias("spans"))
     plan = workspace.materialize(plan, f"{run}/plan")
-    place = F.pmod(F.xxhash64("doc_id", "mix_pass", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    keyed = docs.withColumn("mix_source", _source()).withColumn("mix_block", _block())
+    place = F.pmod(F.xxhash64("document.doc_id", "mix_pass", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    keyed = docs.select(F.struct("*").alias("document"), _source().alias("mix_source"), _block().alias("mix_block"))
     return keyed.join(plan, ["mix_source", "mix_block"]).select(
-        *(keyed[c] for c in docs.columns), "mix_pass", (F.col("opens") + F.col("spans") * place).alias("mix_order"))
+        *(F.col("document")[c].alias(c) for c in docs.columns if c not in ("mix_pass", "mix_order")), "mix_pass",
+        (F.col("opens") + F.col("spans") * place).alias("mix_order"))

@@ -420,7 +420,7 @@ def one_of_similar(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
     copies = workspace.materialize(
         rows.join(kept, "root").where("row != kept or times > 1").select("row", (F.col("row") == F.col("kept")).alias("stays")),
         f"{run}/copies")
-    keyed = docs.withColumn("row", _row())
+    keyed = docs.select(F.struct("*").alias("document"), _row().alias("row"))
     single = keyed.join(copies, "row", "left_anti")
     repeated = keyed.join(copies.where("stays"), "row", "left_semi").dropDuplicates(["row"])
-    return single.unionByName(repeated).select(*docs.columns)
+    return single.unionByName(repeated).select("document.*")

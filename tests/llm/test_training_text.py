@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skycurves.llm import (html_text, licenses, lz_fingerprint, mixing, ngram_join, packing, quality, toxicity,
                            vector_dedup, warc)
@@ -115,6 +116,26 @@ def test_mix_keeps_every_document_and_meets_weights(spark):
     assert (half - 0.5).abs().max() < 0.1
 
 
+def test_columns_named_like_the_operators_own_are_kept(spark):
+    """Names that the operators use inside, with values made up for the test."""
+    names = ["doc_id", "text", "source", "row", "mix_source", "mix_block", "root", "size"]
+    rows = [(i, " ".join(words(20, i // 2)), "s", *(f"{n}{i}" for n in names[3:])) for i in range(6)]
+    docs = spark.createDataFrame(rows, names)
+    kept = ngram_join.one_of_similar(docs)
+    assert kept.columns == names and sorted(map(tuple, kept.collect())) == [r for r in rows if r[0] % 2 == 0]
+    mixed = mixing.mix_sources(docs.withColumn("mix_pass", F.lit("x")))
+    assert mixed.columns == names + ["mix_pass", "mix_order"] and sorted(map(tuple, mixed.select(names).collect())) == rows
+
+
+def test_long_white_space_is_encoded_like_any_text():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    text = "a" + " " * 1_000_000 + "b <|endoftext|>"
+    whole = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    assert packing.encoder(f"{folder}/byte_bpe_50k.tiktoken")(text) == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_exponent_meets_entropy(spark):
     shares = spark.createDataFrame([(0.7,), (0.2,), (0.1,)], "p double")
     a = mixing.bisect_exponent(shares, entropy=1.0, repetitions=None)
@@ -269,6 +290,9 @@ def test_common_licenses_are_known_by_text_and_notice(spark):
     ("<head><title>t</title>\n plain <b>bold</b><p>next", "plain bold\n\nnext"),
     ("<html><head><meta charset=utf-8><title>t</title><style>no</style><a href=x>link</a> and <span>more</span>", "link and more"),
     ("<head><title>t</title><noscript><link href=x></noscript><script>no</script></head> text", "text"),
+    ("a<![foo[ b ]]> c<![CDATA[d]]>e", "a ce"),
+    ("<table><tr><td rowspan=2>a<td colspan=2>b<td>c<tr><td>d<td>e<td>f</table>", "a  b     c\n   d  e  f"),
+    ("<table><tr><td>x" * 1000 + "<p>deep", "x " * 1000 + "deep"),
     ("<div><p>open</div></b>text" + "<div>" * 5000 + "deep", "open\n\ntext\ndeep"),
 ])
 def test_visible_text(html, text):
