@@ -7,22 +7,28 @@ decides about all of them; ``run`` stores every step's result on shared storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skycurves.llm import mixing, ngram_join, packing, quality, toxicity
 from skycurves.llm.jobs import fold, table
 from skycurves.sources import workspace
 
 
+def whole(docs: DataFrame) -> DataFrame:
+    """Documents with their whole row in ``row``, so that no column of theirs can clash with an operator's."""
+    return docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents scored below 0.5 for toxicity, learnt from the labels outside the test fold."""
     model = toxicity.fit_toxicity(docs, table(spark, sf_dir, "labels").where(fold(5) != 0))
-    return toxicity.score_toxicity(docs, model, "_verdict").where("_verdict.score < 0.5").drop("_verdict")
+    return toxicity.score_toxicity(whole(docs), model).where("toxicity.score < 0.5").select("row.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents scored 0.5 or better for quality, learnt from the labels outside the test fold."""
     model = quality.fit_quality(docs, table(spark, sf_dir, "labels").where(fold(3) != 1))
-    return quality.score_quality(docs, model, "_verdict").where("_verdict.score >= 0.5").drop("_verdict")
+    return quality.score_quality(whole(docs), model).where("quality.score >= 0.5").select("row.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +38,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of small sources, at most twice, so that large ones weigh less."""
-    return mixing.mix_sources(docs).select(*docs.columns)
+    return mixing.mix_sources(whole(docs)).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
