@@ -18,6 +18,9 @@ import base64
 import hashlib
 import heapq
 import os
+import re
+from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -40,7 +43,7 @@ RUN_BYTES = 2 << 20
 
 
 class Side:
-    """One tokenizer: its encoder and the bytes of its tokens."""
+    """One tokenizer: its encoder (of a text; for sentencepiece, of a list) and the bytes of its tokens."""
 
     def __init__(self, encode, tokens: list[bytes]):
         self.encode = encode
@@ -63,10 +66,48 @@ def pieces(model_file: str) -> Side:
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-    return Side(model.encode, [bytes([int(name[3:5], 16)]) if model.is_byte(i) else name.replace("▁", " ").encode()
+    return Side(partial(model.encode, num_threads=1), [bytes([int(name[3:5], 16)]) if model.is_byte(i) else name.replace("▁", " ").encode()
                                for i, name in enumerate(names)])
 
 
+class Pair:
+    """Both tokenizers over the same texts, with the tokens of words that came up before.
+
+    No token of either side reaches from a letter over the space behind it, so text can be encoded in
+    parts that begin with their spaces.  That does not hold for texts where other white space stands
+    before several spaces, or that end with a space; they are encoded whole, and so is everything if the
+    sentencepiece vocabulary has pieces that cross from one word to the next.
+    """
+
+    PARTS = re.compile(r" +[^ ]*")
+    WHOLE = re.compile(r"[^\S ] (?!\S)| \Z")
+    KNOWN = 200_000
+
+    def __init__(self, left: Side, right: Side):
+        self.sides = left, right
+        self.parted = not any(re.search(rb"[^ ] ", token) for token in right.tokens)
+        self.known: dict[str, tuple[list[int], list[int]] | None] = {}
+
+    def _add(self, sources: list[str]) -> None:
+        """Encode texts behind their leading space; None where sentencepiece does not give back the bytes."""
+        left, right = self.sides
+        for source, a, b in zip(sources, map(left.encode, sources), right.encode([s[1:] for s in sources])):
+            same = b"".join(map(right.tokens.__getitem__, b)) == source.encode("utf-8", "surrogatepass")
+            self.known[source] = (a, b) if same else None
+
+    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]] | None]:
+        """Token ids of both sides for every text."""
+        if len(self.known) > self.KNOWN:
+            self.known.clear()
+        parts = [self.PARTS.findall(s) if self.parted and not self.WHOLE.search(s) else [s] for s in (" " + t for t in texts)]
+        self._add(list({p for found in parts for p in found if p not in self.known}))
+        for found in parts:
+            tokens = [self.known[p] for p in found]
+            yield None if None in tokens else ([x for a, _ in tokens for x in a], [x for _, b in tokens for x in b])
+        for long in {p for found in parts for p in found if len(p) >= 40}:
+            self.known.pop(long, None)
+
+
 def _order(left: np.ndarray, right: np.ndarray, sides: tuple[Side, Side]) -> np.ndarray:
     """Pairs as integers that sort by radix part, left id, right id."""
     rows = -(-len(sides[0].tokens) // RADIX)
@@ -76,19 +117,17 @@ def _order(left: np.ndarray, right: np.ndarray, sides: tuple[Side, Side]) -> np.
 class Run:
     """Aligned tokens of a run of texts.
 
-    Texts that are empty, or that one of the tokenizers does not give back byte for byte behind a
-    leading space, have no tokens.
+    Texts that are empty, or that sentencepiece does not give back byte for byte behind a leading space,
+    have no tokens.
     """
 
-    def __init__(self, texts: list[bytes], sides: tuple[Side, Side]):
+    def __init__(self, texts: list[bytes], pair: Pair):
+        sides = pair.sides
         ids, self.counts, size = ([], []), np.zeros((2, len(texts)), np.int64), np.zeros(len(texts), np.int64)
-        for i, raw in enumerate(texts):
-            if not raw:
-                continue
-            text = raw.decode("utf-8", "surrogatepass")
-            found = sides[0].encode(" " + text), sides[1].encode(text)
-            if all(b"".join(map(side.tokens.__getitem__, f)) == b" " + raw for side, f in zip(sides, found)):
-                size[i] = len(raw) + 1
+        full = [i for i, raw in enumerate(texts) if raw]
+        for i, found in zip(full, pair.encode([texts[i].decode("utf-8", "surrogatepass") for i in full])):
+            if found is not None:
+                size[i] = len(texts[i]) + 1
                 for s in (0, 1):
                     ids[s].append(np.array(found[s], np.int64))
                     self.counts[s, i] = len(found[s])
@@ -96,9 +135,10 @@ class Run:
         self.ids = [np.concatenate(x) if x else np.zeros(0, np.int64) for x in ids]
         self.text_ends = np.cumsum(size)
         self.ends = [np.cumsum(side.sizes[x]) for side, x in zip(sides, self.ids)]
-        self.joint = np.intersect1d(*self.ends, assume_unique=True)
+        cuts = np.sort(np.concatenate(self.ends), kind="stable")
+        again = np.append(False, cuts[1:] == cuts[:-1])[:len(cuts)]
+        self.joint, cuts = cuts[again], cuts[~again]
         self.n_groups = self._per_text(self.joint)
-        cuts = np.union1d(*self.ends)
         self.n_links = self._per_text(cuts)
         self.link_text = np.repeat(np.arange(len(texts)), self.n_links)
         self.links = [x[np.searchsorted(e, cuts)] for x, e in zip(self.ids, self.ends)]
@@ -128,7 +168,9 @@ class Run:
         """The run's distinct pairs in order, the number of texts that hold each, and which texts how often."""
         text_bits = max(len(self.counts[0]) - 1, 0).bit_length()
         key = _order(*self.links, self.sides) << text_bits | self.link_text
-        key, times = np.unique(key, return_counts=True)
+        key.sort()
+        first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
+        key, times = key[first], np.diff(first, append=len(key))
         pair, first = np.unique(key >> text_bits, return_index=True)
         holders = np.diff(first, append=len(key))
         return {"pairs": squeeze(pack(pair)), "holders": squeeze(planes(holders)),
@@ -159,12 +201,12 @@ def _encode(docs: DataFrame, files: tuple[str | None, str | None]) -> DataFrame:
 
     def scan(batches):
         folder = os.environ.get("TOKENIZER_DIR", "")
-        sides = (byte_level(files[0] or os.path.join(folder, "byte_bpe_50k.tiktoken")),
-                 pieces(files[1] or os.path.join(folder, "piece_bpe_32k.model")))
+        pair = Pair(byte_level(files[0] or os.path.join(folder, "byte_bpe_50k.tiktoken")),
+                    pieces(files[1] or os.path.join(folder, "piece_bpe_32k.model")))
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for first, texts in chunks(batch["text"], RUN_BYTES):
-                run = Run(texts, sides)
+                run = Run(texts, pair)
                 out = pd.DataFrame({
                     "doc_id": batch["doc_id"].astype("Int64").array[first:first + len(texts)], "run": number,
                     "place": np.arange(len(texts)), "n_a": run.counts[0], "n_b": run.counts[1], "n_groups": run.n_groups,
