@@ -11,7 +11,7 @@ radii wide.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skycurves.functions import sky
@@ -189,3 +189,69 @@ def nearest_per_row(
     return best.withColumn("_rep", F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int")))).drop(
         "_rep", "_n"
     )
+
+
+def one_to_one(pairs: DataFrame, within: str, left: str, right: str, folder: str, dist: str = "dist_arcsec") -> DataFrame:
+    """The pairs in which each ``left`` and each ``right`` serves once per ``within``, closest pairs first.
+
+    Pairs rank by rounded distance, then ``right``, then ``left``; one is kept unless a better kept pair
+    has its left or its right.  Each round keeps the pairs that are the best of both their sides and
+    drops those that lose a side to them.  Nearly all pairs are settled by the first round; later ones
+    work on the stored rest below ``folder``.
+    """
+    from skycurves.sources import workspace
+
+    key = [F.col(c) for c in (within, left, right)]
+    rest = pairs.groupBy(*key).agg(F.min(dist).alias(dist)).withColumn("_rank", F.struct(rounded(dist), right, left))
+    rest = rest.repartition(within)
+    by_left, by_right = Window.partitionBy(within, left), Window.partitionBy(within, right)
+    kept, rounds = [], 0
+    while True:
+        best = (F.col("_rank") == F.min("_rank").over(by_left)) & (F.col("_rank") == F.min("_rank").over(by_right))
+        judged = rest.withColumn("_kept", best)
+        taken = F.max("_kept").over(by_left) | F.max("_kept").over(by_right)
+        done = workspace.materialize(judged.withColumn("_taken", taken).where("_kept or not _taken"), f"{folder}/round-{rounds}")
+        kept.append(done.where("_kept").select(*key, dist))
+        rest = done.where("not _kept").drop("_kept", "_taken")
+        rounds += 1
+        if rest.isEmpty():
+            break
+    out = kept[0]
+    for more in kept[1:]:
+        out = out.unionByName(more)
+    return out
+
+
+def zone_match(left: DataFrame, right: DataFrame, radius_arcsec: float,
+               left_pos: tuple[str, str] = ("ra", "dec"), right_pos: tuple[str, str] = ("ref_ra", "ref_dec"),
+               dist: str = "dist_arcsec") -> DataFrame:
+    """Full outer match of two zoned catalogs that keeps every row in its own zone.
+
+    Both sides carry ``zone`` and ``dup``.  Home rows of one side meet home rows and halo copies of the
+    other, so pairs across a zone edge are found once, in the zone of the home row.  The join keys are
+    the zone and a cell within it, so catalogs that are bucketed alike need no exchange.
+    """
+    if radius_arcsec > HALO_ARCSEC:
+        raise ValueError(f"radius {radius_arcsec}\" is wider than the {HALO_ARCSEC}\" zone halo")
+
+    def home(df: DataFrame, pos: tuple[str, str]) -> DataFrame:
+        n = sky.sphere_ring_cells(F.col("zone"), sky.ZONE_HEIGHT_DEG)
+        cell = F.pmod(F.floor(F.col(pos[0]) / (F.lit(360.0) / n)).cast("int"), n)
+        return df.where("dup = 0").select("*", cell.alias("_cell")).drop("dup")
+
+    def covering(df: DataFrame, pos: tuple[str, str]) -> DataFrame:
+        cells = sky.sphere_cover_cells(pos[0], pos[1], sky.arcsec(radius_arcsec), sky.ZONE_HEIGHT_DEG)
+        own = F.transform(F.filter(cells, lambda c: c["zi"] == F.col("zone")), lambda c: c["ci"])
+        return df.select("*", F.explode(own).alias("_cell")).drop("dup")
+
+    separation = sky.sphere_sep_arcsec(F.col(left_pos[0]), F.col(left_pos[1]), F.col(right_pos[0]), F.col(right_pos[1]))
+
+    def near(a: DataFrame, b: DataFrame):
+        return (a["zone"] == b["zone"]) & (a["_cell"] == b["_cell"]) & (separation < radius_arcsec)
+
+    a, b = home(left, left_pos), covering(right, right_pos).hint("merge")
+    met = a.join(b, near(a, b), "left").drop("zone", "_cell").withColumn(
+        dist, F.when(F.col(right_pos[0]).isNotNull(), separation))
+    c, d = home(right, right_pos), covering(left, left_pos).hint("merge")
+    lone = c.join(d, near(c, d), "left_anti").drop("zone", "_cell")
+    return met.unionByName(lone, allowMissingColumns=True)

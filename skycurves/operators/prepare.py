@@ -6,6 +6,8 @@ canonical form; the band-wide layout is derived from it in one ``select``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -205,9 +207,16 @@ def drop_halo(df: DataFrame) -> DataFrame:
     return df.where(F.col("dup") == 0)
 
 
-def zone_range(df: DataFrame, lo: int, hi: int, col: str = "zone") -> DataFrame:
-    """Rows with ``lo <= zone < hi``; a plain predicate, pushed to the scan."""
-    return df.where((F.col(col) >= lo) & (F.col(col) < hi))
+def in_zones(df: DataFrame, zones: Iterable[int], col: str = "zone") -> DataFrame:
+    """Rows of the given zones.
+
+    The zones are listed because a scan of a table bucketed by zone skips buckets only for listed
+    values; their range is stated too, so that row groups outside it are skipped as well.
+    """
+    listed = sorted(zones)
+    if not listed:
+        return df.where(F.lit(False))
+    return df.where(F.col(col).between(listed[0], listed[-1]) & F.col(col).isin(listed))
 
 
 def release_side(release: DataFrame) -> DataFrame:

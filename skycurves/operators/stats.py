@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skycurves.functions import sky
@@ -142,3 +142,27 @@ def approx_quantiles(
     vals = df.where(_finite(col))
     q = F.percentile_approx(col, list(probs), accuracy)
     return vals.groupBy(group).agg(F.count(col).alias("n"), q.alias("_q"))
+
+
+def exact_medians(df: DataFrame, group: list[str], value: str, accuracy: int = 10_000) -> DataFrame:
+    """``group``, count ``n`` and exact ``median`` of the non-null values, for groups of any size.
+
+    A mergeable sketch first brackets the middle of each group within a few parts in ``accuracy``.
+    Then the values below the bracket are only counted, and those inside are ranked, so no task holds
+    more than that small part of a group.  An even number of values gives the mean of the middle two.
+    """
+    values = df.where(_finite(value)).select(*group, F.col(value).cast("double").alias("_v"))
+    near = 2.0 / accuracy
+    bracket = values.groupBy(*group).agg(
+        F.count("_v").alias("n"), F.percentile_approx("_v", [0.5 - near, 0.5 + near], accuracy).alias("_b"))
+    lo, hi = F.col("_b")[0], F.col("_b")[1]
+    inside = values.join(bracket, group).where(F.col("_v") <= hi)
+    counted = inside.groupBy(*group, "n", F.when(F.col("_v") >= lo, F.col("_v")).alias("_v")).count()
+    upto = F.sum("count").over(Window.partitionBy(*group).orderBy(F.col("_v").asc_nulls_first()))
+
+    def at(rank):
+        return F.max(F.when((F.col("_upto") > rank) & (F.col("_upto") - F.col("count") <= rank), F.col("_v")))
+
+    ranked = counted.withColumn("_upto", upto)
+    return ranked.groupBy(*group, "n").agg(
+        ((at(F.floor((F.col("n") - 1) / 2)) + at(F.floor(F.col("n") / 2))) / 2).alias("median"))

@@ -91,15 +91,22 @@ class Run:
         Reads only ``path``, ``matchid`` and the requested columns; float NaN
         becomes null.  Rows of unlisted files are dropped.
         """
-        from skycurves.functions import ids
-        from skycurves.sources.tables import MEASUREMENT_FLOATS
-
         t = self.tables
         rows = t.sourcedata.select("path", "matchid", *cols).withColumn("_t", F.lit(False))
         if transients:
             rows = rows.unionByName(t.transientdata.select("path", "matchid", *cols).withColumn("_t", F.lit(True)))
-        files = t.matchfiles.select("path", "fieldID", "ccdID", "quadrantID", "filterID")
-        joined = rows.join(files, "path", "inner")
+        return self._identified(rows, cols)
+
+    def transient_rows(self, *cols: str) -> DataFrame:
+        """:meth:`source_rows` of the transients alone."""
+        rows = self.tables.transientdata.select("path", "matchid", *cols).withColumn("_t", F.lit(True))
+        return self._identified(rows, cols)
+
+    def _identified(self, rows: DataFrame, cols: tuple[str, ...]) -> DataFrame:
+        from skycurves.functions import ids
+        from skycurves.sources.tables import MEASUREMENT_FLOATS
+
+        joined = rows.join(self.tables.matchfiles.select("path", "fieldID", "ccdID", "quadrantID", "filterID"), "path", "inner")
         rc = ids.readout_channel("ccdID", "quadrantID")
         gid = ids.checked_global_id("matchid", "fieldID", rc, "filterID", F.col("_t"))
         return joined.select(

@@ -93,10 +93,15 @@ WHERE NOT EXISTS (SELECT 1 FROM converted_files c WHERE c.path = m.path)
 """
 
 
+def unconverted(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Files whose exact path the manifest does not list."""
+    return files.join(manifest.select("path"), "path", "left_anti")
+
+
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered matchfiles with no entry in the conversion manifest (exact path match)."""
     t = Run(spark, data_dir, "pending_files").tables
-    return t.matchfiles.join(t.converted_files.select("path"), "path", "left_anti").select(
+    return unconverted(t.matchfiles, t.converted_files).select(
         "path", "fieldID", "rcID", "filterID", "delivered_at"
     )
 

@@ -96,13 +96,17 @@ def sphere_light_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.save("light_curves", curves.assemble(tagged, ra_mean=curves.seam_safe_ra("_ra0")))
 
 
-def zoned_light_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The light curves saved as a zoned catalog (bucketed by zone) with halo copies."""
-    run = Run(spark, data_dir, "zoned_light_curves")
+def save_zoned_curves(run: Run) -> DataFrame:
+    """Save the light curves as a zoned catalog (bucketed by zone) with halo copies and return it."""
     lc = _curves(run, run.resolved_pairs(), "light_curves")
     return catalog.save_zoned(lc, run.table_name("zoned_light_curves"), run.path("zoned_light_curves"))
 
 
+def zoned_light_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The light curves saved as a zoned catalog with halo copies."""
+    return save_zoned_curves(Run(spark, data_dir, "zoned_light_curves"))
+
+
 def family_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per light curve and band: observations, usable magnitudes, mean magnitude, sources."""
     run = Run(spark, data_dir, "family_band_summary")

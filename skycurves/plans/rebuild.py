@@ -282,17 +282,15 @@ class StripRebuild:
     Strips are the parts of a :class:`~skycurves.sources.parts.PartTable`:
     each has its own output folder, a strip counts as finished once its
     pointer is written, and rebuilding a strip replaces only that strip.
-    Unfinished strips are built in waves, one Spark job per wave: consecutive
-    strips are packed into a wave until it holds ``wave_rows`` detections (at
-    least one strip per wave), or at most ``wave`` strips when given.
+    All unfinished strips are built by one Spark job, or by one job per ``wave`` strips,
+    which bounds what a stop can lose.  A job reads only the zones of its strips.
     """
 
-    def __init__(self, run: Run, root: str, wave: int | None = None, wave_rows: int = 2_000_000_000):
+    def __init__(self, run: Run, root: str, wave: int | None = None):
         self.run = run
         self.spark = run.spark
         self.table = PartTable(run.spark, root, "strip")
         self.wave = wave
-        self.wave_rows = wave_rows
 
     def layout(self) -> tuple[int, int]:
         ext = stats.zone_strips(merged(self.run), STRIP_ZONES).first()
@@ -313,7 +311,11 @@ class StripRebuild:
         objects = reference_objects(self.run, mags=True).withColumn("strip", self._strip_of(F.col("zone"), min_zone, n))
         objects = objects.where(F.col("strip").isin(strips))
         near = F.array_distinct(F.array(*[self._strip_of(F.col("zone") + d, min_zone, n) for d in (-1, 0, 1)]))
-        dets = merged(self.run).withColumn("strip", F.explode(F.filter(near, lambda k: k.isin(strips))))
+        dets = merged(self.run)
+        if len(strips) < n:
+            dets = prepare.in_zones(dets, {
+                z for k in strips for z in range(min_zone + k * STRIP_ZONES - 1, min_zone + (k + 1) * STRIP_ZONES + 1)})
+        dets = dets.withColumn("strip", F.explode(F.filter(near, lambda k: k.isin(strips))))
         pairs = match.sphere_join(dets.drop("zone"), objects.withColumnRenamed("strip", "_ostrip"), CATALOG_RADIUS_ARCSEC)
         pairs = pairs.where(F.col("strip") == F.col("_ostrip")).drop("_ostrip")
         kept = match.closest_per_group(pairs, ["strip", "zone", "expid", "objID"], ["matchid"])
@@ -323,40 +325,22 @@ class StripRebuild:
         """Build every unfinished strip (or only the given ones); returns the strips built."""
         min_zone, n = self.layout()
         todo = [k for k in (range(n) if only is None else only) if not self.finished(k)]
-        for wave in self.waves(todo, min_zone, n):
+        size = self.wave or max(len(todo), 1)
+        for at in range(0, len(todo), size):
+            wave = todo[at:at + size]
             self.table.replace(self.strip_rows(wave, min_zone, n), wave)
         return todo
 
-    def waves(self, todo: list[int], min_zone: int, n: int) -> list[list[int]]:
-        """Group strips into waves by detection count (one small aggregate per rebuild)."""
-        if not todo:
-            return []
-        counts = {
-            r["strip"]: r["n"]
-            for r in merged(self.run).groupBy(self._strip_of(F.col("zone"), min_zone, n).alias("strip"))
-            .agg(F.count(F.lit(1)).alias("n")).collect()
-        }
-        out: list[list[int]] = [[]]
-        rows = 0
-        for k in todo:
-            full = self.wave is not None and len(out[-1]) >= self.wave
-            if out[-1] and (full or rows + counts.get(k, 0) > self.wave_rows):
-                out.append([])
-                rows = 0
-            out[-1].append(k)
-            rows += counts.get(k, 0)
-        return out
-
     def combine(self) -> DataFrame:
-        """Union the finished strips, recompute zones from mean dec, save zoned with halos."""
+        """Union the finished strips, recompute zones from mean dec, save zoned with halos (no match: no rows)."""
         min_zone, n = self.layout()
         missing = [k for k in range(n) if not self.finished(k)]
         if missing:
             raise RuntimeError(f"strips not finished: {missing}")
         cols = curves.OBJECT_STATS_COLUMNS + curves.BAND_CURVE_COLUMNS
         union = self.table.read(list(range(n)))
-        if union is None:
-            raise RuntimeError("no reference object matched any merged detection")
+        if union is None:  # nothing matched
+            union = self.spark.createDataFrame([], self.strip_rows([0], min_zone, 1).schema)
         table = catalog.save_zoned(union.select(*cols), self.run.table_name(REBUILT_TABLE), self.run.path(REBUILT_TABLE))
         return catalog.home_rows(table).select(*cols)
 

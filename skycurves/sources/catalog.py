@@ -8,11 +8,13 @@ two such tables need no shuffle and zone-range scans skip row groups.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skycurves.operators.prepare import with_zone_halo
-from skycurves.functions import sky
 
 
 # Rows of one zone go to at most this many write tasks: a dense zone is split,
@@ -68,5 +70,16 @@ def home_rows(catalog: DataFrame) -> DataFrame:
     return catalog.where(F.col("dup") == 0)
 
 
-def zone_of(dec: str = "dec"):
-    return sky.zone(dec)
+@contextmanager
+def joined_by_zone(spark: SparkSession) -> Iterator[None]:
+    """Let joins on the zone and further keys use catalogs as they are bucketed, without an exchange.
+
+    Holds for queries that run inside the block.
+    """
+    key = "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
