@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skycurves.functions.arrays import let
+
 #: White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -51,11 +53,6 @@ RULES = [
 ]
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is evaluated once per row, however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _repeated_words(words: Column) -> Column:
     """Words that lie in a window of ``WINDOW`` words found at two or more places of the text.
 
@@ -69,15 +66,15 @@ def _repeated_words(words: Column) -> Column:
     def repeats(found: Column) -> Column:
         twice = F.filter(found, lambda w, k: F.coalesce(w["hash"] == F.get(found, k - 1)["hash"], F.lit(False))
                          | F.coalesce(w["hash"] == F.get(found, k + 1)["hash"], F.lit(False)))
-        return _let(F.sort_array(F.transform(twice, lambda w: w["start"])), covered)
+        return let(F.sort_array(F.transform(twice, lambda w: w["start"])), covered)
 
     def search(hashes: Column) -> Column:
         placed = F.transform(hashes, lambda h, k: F.struct(h.alias("hash"), k.alias("start")))
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(
-            _let(F.sort_array(placed), repeats))
+            let(F.sort_array(placed), repeats))
 
     windows = F.transform(F.sequence(F.lit(1), F.size(words) - WINDOW + 1), lambda i: F.xxhash64(F.slice(words, i, WINDOW)))
-    return F.when(F.size(words) <= WINDOW, 0).otherwise(_let(windows, search))
+    return F.when(F.size(words) <= WINDOW, 0).otherwise(let(windows, search))
 
 
 def _measures(text: Column) -> Column:
@@ -85,7 +82,7 @@ def _measures(text: Column) -> Column:
     words = F.array_remove(F.split(text, SPACES), "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\x0b\x0c\r")) != "")
     symbols = F.length(text) - F.length(F.translate(text, SYMBOLS, ""))
-    return _let(words, lambda w: _let(lines, lambda found: F.struct(
+    return let(words, lambda w: let(lines, lambda found: F.struct(
         F.size(w).cast("long").alias("n_words"),
         F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
         symbols.cast("long").alias("n_symbols"),
@@ -121,4 +118,4 @@ def judge(text: Column, rules: list[Rule] = RULES) -> Column:
         return F.struct(*[m[n].alias(n) for n in names], base.alias("base_failed"), broken.alias("broken_rules"),
                         (~base & (F.size(broken) == 0)).alias("kept"))
 
-    return _let(_measures(F.coalesce(text, F.lit(""))), verdict)
+    return let(_measures(F.coalesce(text, F.lit(""))), verdict)
