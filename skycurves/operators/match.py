@@ -66,11 +66,14 @@ def sphere_join(
     how: str = "inner",
     cell_deg: float | None = None,
     dist_col: str = "dist_arcsec",
+    on: list[str] | None = None,
 ) -> DataFrame:
     """Pairs of rows closer than ``radius_arcsec`` on the sphere, each pair once.
 
+    ``on`` names columns of both sides that must be equal as well (inner joins only).
+
     ``left`` keeps its home cell and ``right`` is copied to the cells its circle
-    covers (RA wraps, the full ring near a pole).  Column names of the two sides
+    covers (RA wraps, the full ring near a pole).  Other column names of the two sides
     must be disjoint.  ``how="left"`` keeps left rows without a partner with a
     null distance.
     """
@@ -86,7 +89,7 @@ def sphere_join(
     ).drop("_c")
     dist = sky.sphere_sep_arcsec(F.col(lra), F.col(ldec), F.col(rra), F.col(rdec))
     if how == "inner":
-        joined = lk.join(rk, ["_zi", "_ci"], "inner").withColumn(dist_col, dist)
+        joined = lk.join(rk, ["_zi", "_ci", *(on or [])], "inner").withColumn(dist_col, dist)
         return joined.where(F.col(dist_col) < radius_arcsec).drop("_zi", "_ci")
     if how == "left":
         cond = (lk["_zi"] == rk["_zi"]) & (lk["_ci"] == rk["_ci"]) & (dist < radius_arcsec)
@@ -255,3 +258,12 @@ def zone_match(left: DataFrame, right: DataFrame, radius_arcsec: float,
     c, d = home(right, right_pos), covering(left, left_pos).hint("merge")
     lone = c.join(d, near(c, d), "left_anti").drop("zone", "_cell")
     return met.unionByName(lone, allowMissingColumns=True)
+
+
+def mutual_nearest(pairs: DataFrame, within: list[str], left: str, right: str, dist: str = "dist_arcsec") -> DataFrame:
+    """Pairs in which each side is the other's nearest; equal rounded distances go to the smaller id."""
+    ranked = pairs.repartition(*within)
+    first = F.min(F.struct(rounded(dist), F.col(right))).over(Window.partitionBy(*within, left))
+    second = F.min(F.struct(rounded(dist), F.col(left))).over(Window.partitionBy(*within, right))
+    both = ranked.withColumn("_theirs", first[right]).withColumn("_ours", second[left])
+    return both.where((F.col("_theirs") == F.col(right)) & (F.col("_ours") == F.col(left))).drop("_theirs", "_ours")

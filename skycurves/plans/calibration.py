@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skycurves.functions import ids, sky
-from skycurves.operators import match, nearest, stats
-from skycurves.plans.common import CATALOG_RADIUS_ARCSEC, LONG_WITH_TRANSIENTS_SQL, Run, sphere_dist_sql
+from skycurves.operators import curves, match, nearest, prepare, stats
+from skycurves.plans.common import CATALOG_RADIUS_ARCSEC, LONG_SOURCES_SQL, LONG_WITH_TRANSIENTS_SQL, Run, sphere_dist_sql
 from skycurves.plans.rebuild import reference_objects
 
 NO_MAGNITUDE = -999.0
@@ -46,6 +46,30 @@ SELECT t.*, r.objID, {_STAR_DIST} AS dist_arcsec
 FROM t LEFT JOIN (SELECT * FROM ref_catalog WHERE dup = 0) r ON true
 QUALIFY row_number() OVER (PARTITION BY t.matchid ORDER BY round(dist_arcsec, 6), r.objID) = 1"""
 
+_PAIR_DIST = sphere_dist_sql("n.ra", 'n."dec"', "o.ra", 'o."dec"')
+COMPARE_REDUCTIONS_SQL = "WITH " + LONG_SOURCES_SQL + f""",
+n AS (SELECT DISTINCT matchid, expid, filterid, ra, "dec", mag FROM long),
+o AS (
+  SELECT matchid, expid, filterid, ra, "dec", CASE filterid WHEN 1 THEN mag_g WHEN 2 THEN mag_r WHEN 3 THEN mag_i END AS mag
+  FROM release_detections WHERE dup = 0
+), near AS (
+  SELECT n.expid, n.filterid, n.matchid AS a, o.matchid AS b, {_PAIR_DIST} AS dist,
+         CASE WHEN isfinite(n.mag) AND isfinite(o.mag) THEN n.mag::DOUBLE - o.mag END AS off
+  FROM n JOIN o ON n.expid = o.expid AND n.filterid = o.filterid WHERE {_PAIR_DIST} < 1
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY expid, filterid, a ORDER BY round(dist, 6), b) AS i,
+         row_number() OVER (PARTITION BY expid, filterid, b ORDER BY round(dist, 6), a) AS j FROM near
+), pairs AS (SELECT * FROM ranked WHERE i = 1 AND j = 1),
+n_n AS (SELECT expid, filterid, count(*) AS n_new FROM n GROUP BY ALL),
+n_o AS (SELECT expid, filterid, count(*) AS n_old FROM o GROUP BY ALL)
+SELECT expid, filterid, any_value(n_new) AS n_new, any_value(n_old) AS n_old, count(a) AS n_pairs, median(dist) AS median_dist_arcsec,
+       count(off) AS n_mag, median(off) AS mag_offset, stddev_samp(off) AS mag_scatter
+FROM n_n JOIN n_o USING (expid, filterid) LEFT JOIN pairs USING (expid, filterid) GROUP BY expid, filterid"""
+
+
+def _count(c: str) -> F.Column:
+    return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
 
 def file_offsets(measurements: DataFrame, files: DataFrame, objects: DataFrame, radius: float = CATALOG_RADIUS_ARCSEC) -> DataFrame:
     """Per file: rows, matched rows, and median offsets of position and magnitude from the reference objects.
@@ -67,12 +91,9 @@ def file_offsets(measurements: DataFrame, files: DataFrame, objects: DataFrame,
         F.max(F.when(F.col("kind") == kind, F.col(c))).alias(f"{kind}_{c}") for kind in ("ra", "dec", "mag") for c in ("n", "median")])
     counts = rows.groupBy("path").agg(F.count(F.lit(1)).alias("rows"))
 
-    def count(c: str) -> F.Column:
-        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
-
     return files.select("path").join(counts, "path", "left").join(medians, "path", "left").select(
-        "path", count("rows").alias("n_rows"), count("ra_n").alias("n_matched"), F.col("ra_median").alias("ra_offset_arcsec"),
-        F.col("dec_median").alias("dec_offset_arcsec"), count("mag_n").alias("n_mag"), F.col("mag_median").alias("mag_offset"))
+        "path", _count("rows").alias("n_rows"), _count("ra_n").alias("n_matched"), F.col("ra_median").alias("ra_offset_arcsec"),
+        F.col("dec_median").alias("dec_offset_arcsec"), _count("mag_n").alias("n_mag"), F.col("mag_median").alias("mag_offset"))
 
 
 def matchfile_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +120,34 @@ def transient_counterparts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = run.transient_rows("expid", "mjd", "ra", "dec", "mag")
     found = run.save("transients", transient_summary(rows))
     return nearest.nearest_anywhere(found, reference_objects(run).drop("zone"), "matchid", "objID")
+
+
+def compare_reductions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the new reduction moved positions and magnitudes in exposures that the release also has.
+
+    Old and new rows of an exposure and band pair up where each is the other's nearest.  The pairs are
+    written with both ids and magnitudes; the result has one row per exposure and band.
+    """
+    run = Run(spark, data_dir, "compare_reductions")
+    exposure = ["expid", "filterid"]
+    new = run.source_rows("expid", "ra", "dec", "mag").distinct()
+    old = prepare.drop_halo(run.tables.release_detections).select(
+        *exposure, F.col("matchid").alias("old_matchid"), F.col("ra").alias("ref_ra"), F.col("dec").alias("ref_dec"),
+        curves.own_band_value("mag").alias("old_mag"))
+    shared = new.groupBy(*exposure).agg(F.count(F.lit(1)).alias("n_new")).join(
+        old.groupBy(*exposure).agg(F.count(F.lit(1)).alias("n_old")), exposure)
+    near = match.sphere_join(new, old, CATALOG_RADIUS_ARCSEC, on=exposure)
+    pairs = match.mutual_nearest(near, exposure, "matchid", "old_matchid")
+    difference = F.col("mag").cast("double") - F.col("old_mag")
+    usable = F.abs(difference) < float("inf")  # neither side null, NaN or infinite
+    pairs = run.save("pairs", pairs.select(
+        *exposure, "matchid", "old_matchid", "mag", "old_mag", "dist_arcsec", F.when(usable, difference).alias("mag_change")))
+    middle = [stats.exact_medians(pairs, exposure, c).select(*exposure, F.col("n").alias(f"{c}_n"), F.col("median").alias(f"{c}_median"))
+              for c in ("dist_arcsec", "mag_change")]
+    spread = pairs.groupBy(*exposure).agg(F.stddev_samp("mag_change").alias("mag_scatter"))
+    out = shared
+    for more in (*middle, spread):
+        out = out.join(more, exposure, "left")
+    return out.select(
+        *exposure, "n_new", "n_old", _count("dist_arcsec_n").alias("n_pairs"), F.col("dist_arcsec_median").alias("median_dist_arcsec"),
+        _count("mag_change_n").alias("n_mag"), F.col("mag_change_median").alias("mag_offset"), "mag_scatter")

@@ -62,15 +62,14 @@ class Run:
         return self._cache[key]
 
     # conversion ------------------------------------------------------------
-    def store(self, transients: bool = False) -> DetectionStore:
-        def build():
-            t = self.tables
-            st = DetectionStore(self.spark, self.path("store_t" if transients else "store"), transients)
-            st.convert(t.sourcedata, t.transientdata if transients else None, t.matchfiles)
-            return st
+    def store(self, transients: bool = False, root: str | None = None) -> DetectionStore:
+        """The detection store with every delivered file, at ``root`` or in this run's folder."""
         key = f"store:{transients}"
         if key not in self._cache:
-            self._cache[key] = build()
+            t = self.tables
+            store = DetectionStore(self.spark, root or self.path("store_t" if transients else "store"), transients)
+            store.convert(t.sourcedata, t.transientdata if transients else None, t.matchfiles)
+            self._cache[key] = store
         return self._cache[key]
 
     def band_wide(self, transients: bool = False) -> DataFrame:

@@ -15,7 +15,7 @@ from skycurves.plans.common import (
     BAND_WIDE_SQL, LONG_SOURCES_SQL, LONG_WITH_TRANSIENTS_SQL, POSITIONS_SQL, Run,
 )
 from skycurves.sources import matchfile
-from skycurves.sources.store import DetectionStore
+from skycurves.sources.store import POSITIONS, DetectionStore
 from skycurves.sources.tables import MEASUREMENTS
 
 BAND_WIDE_COLUMNS = [n for n, _ in prepare.band_wide_columns(True)]
@@ -39,20 +39,18 @@ SELECT path, matchid, ra, "dec", mjd, expid, programid,
 FROM sourcedata"""
 
 
-def convert_matchfiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_matchfiles(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Band-wide detections of every delivered matchfile, with global ids.
 
     Writes detections partitioned by readout channel and the position table
-    into a detection store; files the store already holds are skipped.
+    into the detection store at ``root``, by default a new one; files the store already holds are skipped.
     """
-    run = Run(spark, data_dir, "convert_matchfiles")
-    return run.band_wide(transients=False)
+    return Run(spark, data_dir, "convert_matchfiles").store(root=root).detections()
 
 
-def convert_with_transients(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_with_transients(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """As :func:`convert_matchfiles` over sources and transients together."""
-    run = Run(spark, data_dir, "convert_with_transients")
-    return run.band_wide(transients=True)
+    return Run(spark, data_dir, "convert_with_transients").store(True, root).detections()
 
 
 def read_matchfile_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +73,15 @@ def convert_hdf5_matchfiles(spark: SparkSession, data_dir: str, root: str | None
     return store.detections()
 
 
+def hdf5_positions_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position table of newly arrived binary matchfiles, reading only id, ra and dec of their records."""
+    run = Run(spark, data_dir, "hdf5_positions_only")
+    rows = matchfile.read_matchfiles(run.tables.matchfile_bytes, ["matchid", "ra", "dec"]).where(F.col("table") != matchfile.HEADER)
+    rc = ids.readout_channel("ccdID", "quadrantID")
+    key = ids.checked_global_id("matchid", "fieldID", rc, "filterID", F.col("table") == "transientdata")
+    return run.save("positions", prepare.position_catalog(rows.select(key.alias("matchid"), "ra", "dec")), POSITIONS)
+
+
 def convert_positions_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source position catalog: mean position and count per global id, with cell halos."""
     return Run(spark, data_dir, "convert_positions_only").positions_only()
@@ -106,17 +113,18 @@ def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def incremental_convert(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_convert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Convert only files the manifest does not list; returns the rows appended by this run.
 
-    The store's manifest starts from ``converted_files``; the batch protocol of
+    ``root`` names the store, by default a new one.  A new store's manifest starts from ``converted_files``; the batch protocol of
     :class:`~skycurves.sources.store.DetectionStore` makes a rerun after a stop
     deliver each pending file exactly once.
     """
     run = Run(spark, data_dir, "incremental_convert")
     t = run.tables
-    store = DetectionStore(spark, run.path("store"))
-    store.seed_manifest(t.converted_files)
+    store = DetectionStore(spark, root or run.path("store"))
+    if store.manifest().isEmpty():
+        store.seed_manifest(t.converted_files)
     new = store.convert(t.sourcedata, None, t.matchfiles)
     return store.detections(new)
 

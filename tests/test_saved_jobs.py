@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import compare
 from skycurves.operators import layout, match, nearest, stats, variability
-from skycurves.plans import calibration, rebuild, saved
+from skycurves.plans import calibration, deliveries, rebuild, saved
 from skycurves.plans.common import Run
 from skycurves.sources import catalog
 
@@ -22,6 +22,8 @@ JOBS = [
     (saved.variability_statistics, saved.VARIABILITY_STATISTICS_SQL),
     (saved.dimming_events, saved.DIMMING_EVENTS_SQL),
     (calibration.matchfile_calibration, calibration.MATCHFILE_CALIBRATION_SQL),
+    (calibration.compare_reductions, calibration.COMPARE_REDUCTIONS_SQL),
+    (deliveries.append_light_curves, rebuild.REBUILD_BAND_LIGHT_CURVES_SQL),
     (calibration.transient_counterparts, calibration.TRANSIENT_COUNTERPARTS_SQL),
 ]
 
@@ -203,3 +205,18 @@ def test_rebuild_without_any_match_is_empty(spark, tiny, tmp_path):
     assert curves.isEmpty() and "mag_g" in curves.columns
     density = stats.sky_grid_counts(spark, curves)
     assert density.count() == 48_000 and density.agg(F.sum("count")).first()[0] == 0
+
+
+def test_deliveries_touch_only_their_sky(spark, tiny, tmp_path):
+    run = Run(spark, tiny, "deliveries")
+    objects, rows = rebuild.reference_objects(run, mags=True), rebuild.merged_rows(run)
+    south = rows.where(f"zone < {rows.selectExpr('percentile(zone, 0.5)').first()[0]}")
+    store = deliveries.CurveStore(spark, str(tmp_path / "store"))
+    store.add("all", rows, objects)
+    before, table = store.curves.parts(), compare.spark_bag(store.table(), ["ps1_objid", "zone", "dup", "mjd_r", "mag_g"])
+    again = store.add("south", south, objects)
+    after = store.curves.parts()
+    assert 0 < len(again) < len(before) and {k for k in before if before[k] != after[k]} == set(again)
+    assert compare.spark_bag(store.table(), ["ps1_objid", "zone", "dup", "mjd_r", "mag_g"]) == table
+    assert store.add("south", south, objects) == [] and store.add("nothing", rows.limit(0), objects) == []
+    assert store.curves.parts() == after
