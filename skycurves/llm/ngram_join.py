@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skycurves.llm.groups import Labels, block_pairs, by_cell, contiguous
+from skycurves.llm.groups import Labels, block_pairs, by_cell, contiguous, small_batches
 from skycurves.llm.hashing import U64, chunks, mix, shingle_sets
 from skycurves.operators.families import connected_components
 from skycurves.sources import workspace
@@ -357,6 +357,12 @@ def _compare(members: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """:func:`_groups` with all Python steps run in small batches, since rows carry texts and shingle sets."""
+    with small_batches(docs.sparkSession):
+        return _groups(docs, width, percent)
+
+
+def _groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Every row's ``doc_id``, key ``row``, ``size``, group ``root`` (null if it links with no other) and ``component``."""
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
