@@ -36,6 +36,8 @@ from skycurves.sources import workspace
 
 #: Most frequent shingles kept as ordering hints (9 bytes each in every task).
 FREQUENT = 1 << 19
+#: Shingles that a counter sorts at a time.
+SLICE = 1 << 19
 #: Sets and shingles in one block of a comparison.
 BLOCK_SETS, BLOCK_SHINGLES = 64, 1 << 20
 
@@ -126,17 +128,29 @@ def _profile(docs: DataFrame, width: int, buckets: int) -> DataFrame:
                       for r in batch[~own].itertuples()]
         if not heard:
             return
-        token, at = np.unique(np.concatenate([h[2] for h in heard]), return_inverse=True)
-        total = np.bincount(at, np.concatenate([h[4] for h in heard])).astype(np.int64)
-        rows, begin = [], 0
-        for bucket, key, tokens, refs, times in heard:
-            elsewhere = (times == 1) & (total[at[begin:begin + len(tokens)]] > 1)
-            begin += len(tokens)
-            refs, n = np.unique(refs[elsewhere], return_counts=True)
+        answers, often = [[] for _ in heard], []
+        low, high = min(h[2][0] for h in heard), max(h[2][-1] for h in heard)
+        slices = 1 + sum(len(h[2]) for h in heard) // SLICE
+        borders = low + np.arange(1, slices + 1, dtype=U64) * ((high - low) // U64(slices) + U64(1))
+        cuts = [np.concatenate(([0], np.searchsorted(h[2], borders))) for h in heard]
+        for k in range(slices):  # one part of the range at a time, so that sorting needs little memory
+            parts = [(i, slice(c[k], c[k + 1])) for i, c in enumerate(cuts) if c[k + 1] > c[k]]
+            if not parts:
+                continue
+            token, at = np.unique(np.concatenate([heard[i][2][p] for i, p in parts]), return_inverse=True)
+            total = np.bincount(at, np.concatenate([heard[i][4][p] for i, p in parts])).astype(np.int64)
+            begin = 0
+            for i, p in parts:
+                refs, times = heard[i][3][p], heard[i][4][p]
+                answers[i].append(refs[(times == 1) & (total[at[begin:begin + len(refs)]] > 1)])
+                begin += len(refs)
+            often.append((token[total >= 4] >> U64(8), total[total >= 4]))
+        rows = []
+        for (bucket, key, *_), found in zip(heard, answers):
+            refs, n = np.unique(np.concatenate(found), return_counts=True)
             rows.append({"bucket": bucket, "batch": key, "refs": planes(refs), "times": planes(n.astype(np.uint32))})
-        often = total >= 4
-        rows.append({"bucket": bucket, "batch": -1 - bucket, "tokens": (token[often] >> U64(8)).tobytes(),
-                     "sizes": total[often].tobytes()})
+        rows.append({"bucket": bucket, "batch": -1 - bucket, "tokens": np.concatenate([t for t, _ in often]).tobytes(),
+                     "sizes": np.concatenate([n for _, n in often]).tobytes()})
         yield pd.DataFrame(rows, columns=columns)
 
     def settle(batches):

@@ -72,7 +72,7 @@ def encoder(ranks_file: str, special: bool = True):
     def encode(text: str) -> list[int]:
         if len(text) > LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
             return patient().encode(text, add_special_tokens=False).ids
-        if any(token in text for token in added):
+        if added and any(token in text for token in added):
             return encoding.encode(text, allowed_special="all")
         return encoding.encode_ordinary(text)
 

@@ -19,7 +19,6 @@ import hashlib
 import heapq
 import os
 import re
-from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -51,6 +50,7 @@ class Side:
         self.sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
         self.names = {sep: np.array([f"{i}{sep}" for i in range(len(tokens))], "S") for sep in ",|;"}
         self.digits = np.char.str_len(self.names[","])
+        self.parted = not any(re.search(rb"[^ ] ", token) for token in tokens)
 
 
 def byte_level(ranks_file: str) -> Side:
@@ -70,84 +70,43 @@ def pieces(model_file: str) -> Side:
                                for i, name in enumerate(names)])
 
 
-class Pair:
-    """Both tokenizers over the same texts, with the tokens of words that came up before.
-
-    No token of either side reaches from a letter over the space behind it, so text can be encoded in
-    parts that begin with their spaces.  That does not hold for texts where other white space stands
-    before several spaces, or that end with a space; they are encoded whole, and so is everything if the
-    sentencepiece vocabulary has pieces that cross from one word to the next.
-    """
-
-    PARTS = re.compile(r" +[^ ]*")
-    WHOLE = re.compile(r"[^\S ] (?!\S)| \Z")
-    KNOWN = 200_000
-
-    def __init__(self, left: Side, right: Side):
-        self.sides = left, right
-        self.parted = not any(re.search(rb"[^ ] ", token) for token in right.tokens)
-        self.known: dict[str, tuple[list[int], list[int]] | None] = {}
-
-    def _add(self, sources: list[str]) -> None:
-        """Encode texts behind their leading space; None where sentencepiece does not give back the bytes."""
-        left, right = self.sides
-        for source, a, b in zip(sources, map(left.encode, sources), right.encode([s[1:] for s in sources])):
-            same = b"".join(map(right.tokens.__getitem__, b)) == source.encode("utf-8", "surrogatepass")
-            self.known[source] = (a, b) if same else None
-
-    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]] | None]:
-        """Token ids of both sides for every text."""
-        if len(self.known) > self.KNOWN:
-            self.known.clear()
-        parts = [self.PARTS.findall(s) if self.parted and not self.WHOLE.search(s) else [s] for s in (" " + t for t in texts)]
-        self._add(list({p for found in parts for p in found if p not in self.known}))
-        for found in parts:
-            tokens = [self.known[p] for p in found]
-            yield None if None in tokens else ([x for a, _ in tokens for x in a], [x for _, b in tokens for x in b])
-        for long in {p for found in parts for p in found if len(p) >= 40}:
-            self.known.pop(long, None)
-
-
 def _order(left: np.ndarray, right: np.ndarray, sides: tuple[Side, Side]) -> np.ndarray:
     """Pairs as integers that sort by radix part, left id, right id."""
     rows = -(-len(sides[0].tokens) // RADIX)
     return (left % RADIX * rows + left // RADIX) * len(sides[1].tokens) + right
 
 
-class Run:
-    """Aligned tokens of a run of texts.
+class Aligned:
+    """Aligned tokens of distinct stretches of text, each with its leading space.
 
-    Texts that are empty, or that sentencepiece does not give back byte for byte behind a leading space,
-    have no tokens.
+    Stretches that sentencepiece does not give back byte for byte are not ``whole`` and have no tokens.
     """
 
-    def __init__(self, texts: list[bytes], pair: Pair):
-        sides = pair.sides
-        ids, self.counts, size = ([], []), np.zeros((2, len(texts)), np.int64), np.zeros(len(texts), np.int64)
-        full = [i for i, raw in enumerate(texts) if raw]
-        for i, found in zip(full, pair.encode([texts[i].decode("utf-8", "surrogatepass") for i in full])):
-            if found is not None:
-                size[i] = len(texts[i]) + 1
-                for s in (0, 1):
-                    ids[s].append(np.array(found[s], np.int64))
-                    self.counts[s, i] = len(found[s])
-        self.sides = sides
-        self.ids = [np.concatenate(x) if x else np.zeros(0, np.int64) for x in ids]
-        self.text_ends = np.cumsum(size)
+    def __init__(self, sources: list[str], sides: tuple[Side, Side]):
+        left, right = sides
+        self.whole = np.zeros(len(sources), bool)
+        ids, self.counts, size = ([], []), np.zeros((2, len(sources)), np.int64), np.zeros(len(sources), np.int64)
+        for i, (source, a, b) in enumerate(zip(sources, map(left.encode, sources), right.encode([s[1:] for s in sources]))):
+            raw = source.encode("utf-8", "surrogatepass")
+            if b"".join(map(right.tokens.__getitem__, b)) == raw:
+                self.whole[i], size[i] = True, len(raw)
+                self.counts[:, i] = len(a), len(b)
+                ids[0].extend(a)
+                ids[1].extend(b)
+        self.sides, self.ids = sides, [np.array(x, np.int64) for x in ids]
+        self.part_ends = np.cumsum(size)
         self.ends = [np.cumsum(side.sizes[x]) for side, x in zip(sides, self.ids)]
         cuts = np.sort(np.concatenate(self.ends), kind="stable")
         again = np.append(False, cuts[1:] == cuts[:-1])[:len(cuts)]
         self.joint, cuts = cuts[again], cuts[~again]
-        self.n_groups = self._per_text(self.joint)
-        self.n_links = self._per_text(cuts)
-        self.link_text = np.repeat(np.arange(len(texts)), self.n_links)
-        self.links = [x[np.searchsorted(e, cuts)] for x, e in zip(self.ids, self.ends)]
+        self.n_groups, self.n_links = self._per_part(self.joint), self._per_part(cuts)
+        self.links = _order(*(x[np.searchsorted(e, cuts)] for x, e in zip(self.ids, self.ends)), sides)
 
-    def _per_text(self, ends: np.ndarray) -> np.ndarray:
-        return np.diff(np.searchsorted(ends, self.text_ends, side="right"), prepend=0)
+    def _per_part(self, ends: np.ndarray) -> np.ndarray:
+        return np.diff(np.searchsorted(ends, self.part_ends, side="right"), prepend=0)
 
-    def digests(self) -> list[str]:
-        """SHA-256 of each text's groups, written ``left,left|right;left|right,right``; empty without tokens."""
+    def written(self) -> list[bytes]:
+        """Each stretch's groups as ``left,left|right;left|right,right;``."""
         before = np.append(0, self.joint)
         group = [np.searchsorted(self.joint, e) for e in self.ends]
         place = [np.arange(len(group[0])) + np.searchsorted(self.ends[1], before[group[0]], side="right"),
@@ -159,15 +118,59 @@ class Run:
             closes = self.joint[group[s]] == self.ends[s]
             out[place[s]] = np.where(closes, side.names[last][ids], side.names[","][ids])
             size[place[s] + 1] = side.digits[ids]
-        written = memoryview(out.tobytes().replace(b"\0", b""))
-        ends = np.cumsum(size)[np.cumsum(self.counts.sum(axis=0))]
-        starts = np.append(0, ends[:-1])
-        return [hashlib.sha256(written[a:b - 1]).hexdigest() if b > a else "" for a, b in zip(starts, ends)]
+        text = out.tobytes().replace(b"\0", b"")
+        ends = np.cumsum(size)[np.cumsum(self.counts.sum(axis=0))].tolist()
+        return [text[a:b] for a, b in zip([0, *ends[:-1]], ends)]
+
+
+class Run:
+    """Aligned tokens of a run of texts, put together from the distinct words of the run.
+
+    No token of either side reaches from a letter over the space behind it, so a text is the sum of parts
+    that begin with their spaces, and each distinct part is aligned once.  That does not hold for texts
+    where other white space stands before several spaces, or that end with a space; they are one part, and
+    so is every text if the sentencepiece vocabulary has pieces that cross from one word to the next.
+    Texts that are empty or have a part that is not whole have no tokens.
+    """
+
+    PARTS = re.compile(r" +[^ ]*")
+    WHOLE = re.compile(r"[^\S ] (?!\S)| \Z")
+
+    def __init__(self, texts: list[bytes], sides: tuple[Side, Side]):
+        index: dict[str, int] = {}
+        used, n = [np.zeros(0, np.int64)], np.zeros(len(texts), np.int64)
+        for i, raw in enumerate(texts):
+            if raw:
+                source = " " + raw.decode("utf-8", "surrogatepass")
+                parts = self.PARTS.findall(source) if sides[1].parted and not self.WHOLE.search(source) else [source]
+                used.append(np.array([index.setdefault(p, len(index)) for p in parts], np.int64))
+                n[i] = len(parts)
+        self.part, self.text = np.concatenate(used), np.repeat(np.arange(len(texts)), n)
+        self.aligned = Aligned(list(index), sides)
+        broken = np.zeros(len(texts), bool)
+        broken[self.text[~self.aligned.whole[self.part]]] = True
+        keep = ~broken[self.text]
+        self.part, self.text = self.part[keep], self.text[keep]
+        self.ends = np.searchsorted(self.text, np.arange(len(texts)), side="right")
+        self.n_a, self.n_b = map(self._total, self.aligned.counts)
+        self.n_groups, self.n_links = self._total(self.aligned.n_groups), self._total(self.aligned.n_links)
+
+    def _total(self, of_part: np.ndarray) -> np.ndarray:
+        return np.diff(np.append(0, np.cumsum(of_part[self.part]))[self.ends], prepend=0)
+
+    def digests(self) -> list[str]:
+        """SHA-256 of each text's groups, written ``left,left|right;left|right,right``; empty without tokens."""
+        written, part, ends = self.aligned.written(), self.part.tolist(), self.ends.tolist()
+        return [hashlib.sha256(b"".join([written[p] for p in part[a:b]])[:-1]).hexdigest() if b > a else ""
+                for a, b in zip([0, *ends[:-1]], ends)]
 
     def records(self) -> dict[str, bytes]:
         """The run's distinct pairs in order, the number of texts that hold each, and which texts how often."""
-        text_bits = max(len(self.counts[0]) - 1, 0).bit_length()
-        key = _order(*self.links, self.sides) << text_bits | self.link_text
+        n = self.aligned.n_links
+        first, n = (np.cumsum(n) - n)[self.part], n[self.part]
+        at = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+        text_bits = max(len(self.ends) - 1, 0).bit_length()
+        key = self.aligned.links[at] << text_bits | np.repeat(self.text, n)
         key.sort()
         first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
         key, times = key[first], np.diff(first, append=len(key))
@@ -201,15 +204,15 @@ def _encode(docs: DataFrame, files: tuple[str | None, str | None]) -> DataFrame:
 
     def scan(batches):
         folder = os.environ.get("TOKENIZER_DIR", "")
-        pair = Pair(byte_level(files[0] or os.path.join(folder, "byte_bpe_50k.tiktoken")),
-                    pieces(files[1] or os.path.join(folder, "piece_bpe_32k.model")))
+        sides = (byte_level(files[0] or os.path.join(folder, "byte_bpe_50k.tiktoken")),
+                 pieces(files[1] or os.path.join(folder, "piece_bpe_32k.model")))
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for first, texts in chunks(batch["text"], RUN_BYTES):
-                run = Run(texts, pair)
+                run = Run(texts, sides)
                 out = pd.DataFrame({
                     "doc_id": batch["doc_id"].astype("Int64").array[first:first + len(texts)], "run": number,
-                    "place": np.arange(len(texts)), "n_a": run.counts[0], "n_b": run.counts[1], "n_groups": run.n_groups,
+                    "place": np.arange(len(texts)), "n_a": run.n_a, "n_b": run.n_b, "n_groups": run.n_groups,
                     "n_links": run.n_links, "groups_sha256": run.digests()})
                 records = run.records() if run.n_links.any() else dict.fromkeys(("pairs", "holders", "texts", "times"))
                 for name, body in records.items():
