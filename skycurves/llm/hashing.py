@@ -13,7 +13,8 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 U64 = np.uint64
-CHUNK_BYTES = 2 << 20
+#: Text handled at once; larger runs need more memory and are no faster.
+CHUNK_BYTES = 512 << 10
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)

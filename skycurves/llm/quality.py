@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skycurves.llm.hashing import Words, chunks, mix
+from skycurves.llm.hashing import U64, Words, chunks, mix
 from skycurves.llm.samples import labelled_sample
 
 PASSAGE_WORDS = 48
@@ -31,7 +31,9 @@ for _i, _letters in enumerate(_GROUPS):
     _GROUP_OF[[ord(c) for c in _letters]] = _i
 _GROUP_OF[128:] = len(_GROUPS)
 N_GROUPS = len(_GROUPS) + 1
-N_FEATURES = N_GROUPS * N_GROUPS + 6
+#: Hash buckets of words and word pairs; the encoder learns one vector for each.
+WORD_BUCKETS = 256
+N_FEATURES = N_GROUPS * N_GROUPS + 6 + WORD_BUCKETS
 
 
 def encode_passages(run: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -39,9 +41,9 @@ def encode_passages(run: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
     A passage is ``PASSAGE_WORDS`` words; texts of more than ``PASSAGES`` passages get
     longer ones, so a text of any length is covered whole by a bounded number.  Features
-    are shares of neighbouring character groups, word length, and how often words repeat
-    at once, within the passage and as pairs within the text.  A text without words is one
-    passage of zeros.
+    are shares of neighbouring character groups, word length, how often words repeat
+    at once, within the passage and as pairs within the text, and shares of hashed words and
+    word pairs.  A text without words is one passage of zeros.
     """
     words = Words(run)
     length = np.maximum(PASSAGE_WORDS, -(-words.counts // PASSAGES))
@@ -71,7 +73,7 @@ def encode_passages(run: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         fresh[1:] = keys[1:] != keys[:-1]
         total = np.bincount(owner, minlength=owners)
         distinct = np.bincount((keys[fresh] >> np.uint64(40)).astype(np.int64), minlength=owners)
-        return 1 - distinct / np.maximum(total, 1)
+        return (total - distinct) / np.maximum(total, 1)
 
     h, owner = words.hashes, np.repeat(np.arange(len(run)), bags)
     before = np.concatenate((h[:1] + np.uint64(1), h[:-1]))
@@ -83,6 +85,11 @@ def encode_passages(run: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     stats[:, 3] = repeated(pair, words.text, len(run))[owner]
     stats[:, 4] = np.log1p(n_words) / 5
     stats[:, 5] = np.log1p(words.counts)[owner] / 10
+    inner = np.flatnonzero(np.diff(passage, prepend=-1) == 0)
+    at = np.concatenate((passage * WORD_BUCKETS + (h >> U64(40)).astype(np.int64) % WORD_BUCKETS,
+                         passage[inner] * WORD_BUCKETS + (pair[inner] >> U64(40)).astype(np.int64) % WORD_BUCKETS))
+    bags_of_words = np.bincount(at, minlength=len(out) * WORD_BUCKETS).reshape(len(out), -1)
+    out[:, -WORD_BUCKETS:] = np.sqrt(bags_of_words / np.maximum(bags_of_words.sum(1, keepdims=True), 1))
     return out, bags
 
 
@@ -108,7 +115,7 @@ class QualityModel:
         w = self.weights
         first = np.cumsum(bags) - bags
         owner = np.repeat(np.arange(len(bags)), bags)
-        x = np.clip((features - self.mean) / self.scale, -8, 8)
+        x = np.clip((features.astype(np.float32) - self.mean) / self.scale, -8, 8)
         h = np.tanh(x @ w["encode"] + w["encode_0"])
         t = np.tanh(h @ w["tanh"])
         s = 1 / (1 + np.exp(-np.clip(h @ w["sigmoid"], -30, 30)))
@@ -148,7 +155,7 @@ class QualityModel:
 def _train(features: np.ndarray, bags: np.ndarray, label: np.ndarray, epochs: int, rate: float, decay: float,
            seed: int = 11) -> QualityModel:
     """Adam over shuffled batches of documents."""
-    model = QualityModel.fresh(features.mean(0), features.std(0) + 0.02)
+    model = QualityModel.fresh(features.mean(0, dtype=np.float32), features.std(0, dtype=np.float32) + 0.02)
     first = np.cumsum(bags) - bags
     rng = np.random.default_rng(seed)
     mean = {k: np.zeros_like(v) for k, v in model.weights.items()}
@@ -198,7 +205,7 @@ def fit_quality(
         return model
     rows = rows.sort_values(["label", "features"])
     bags = (rows["features"].str.len() // (2 * N_FEATURES)).to_numpy()
-    features = np.frombuffer(b"".join(rows["features"]), np.float16).reshape(-1, N_FEATURES).astype(np.float32)
+    features = np.frombuffer(b"".join(rows["features"]), np.float16).reshape(-1, N_FEATURES)
     return _train(features, bags, rows["label"].to_numpy(float), epochs, rate, decay)
 
 

@@ -2,7 +2,8 @@
 
 A token's score is its log-odds between toxic and clean documents under a Dirichlet
 prior (Monroe et al. 2008).  Rare and unseen words fall back to the score of their
-leading letters, so inflected forms of a known word count too.  One linear scan
+leading letters, so inflected forms of a known word count too.  Words of clean documents
+cost their own log-odds, all other words a fixed penalty.  One linear scan
 (Ruzzo and Tompa 1999) finds every maximal segment of a text whose scores sum high;
 extreme-value statistics (Karlin and Altschul 1990) turn a segment's sum into the number
 of such segments expected by chance in a clean text of that length, and a document is scored
@@ -55,14 +56,17 @@ def token_keys(token: str) -> Iterator[str]:
 def maximal_segments(values: list[tuple[int, float]], penalty: float) -> list[tuple[int, int, float]]:
     """Every maximal scoring segment of a text, as (first, last, sum).
 
-    ``values`` lists the tokens with a positive score by position; every token between
-    them costs ``penalty``.  Linear in the number of listed tokens.
+    ``values`` lists the tokens with a known score by position; every other token costs
+    ``penalty``.  Segments begin and end at positive scores.  Linear in the number of listed tokens.
     """
     found: list[tuple[int, int, float, float, int]] = []  # first, last, sum before and after, last one that starts lower
     total, previous = 0.0, -1
     for position, value in values:
         total -= penalty * (position - previous - 1)
         previous = position
+        if value <= 0:
+            total += value
+            continue
         first, before = position, total
         total += value
         after = total
@@ -90,7 +94,7 @@ class ToxicityModel:
     offset: float = -3.0
 
     def __post_init__(self):
-        self.heads = {k.rstrip("*")[:HEAD] for k in self.scores}
+        self.heads = {k.rstrip("*")[:HEAD] for k, score in self.scores.items() if score > 0}
 
     def token_score(self, token: str) -> float:
         """Score of the most specific known key of a token; 0 when none is known."""
@@ -99,9 +103,12 @@ class ToxicityModel:
     def scan(self, text: str | None) -> tuple[int, list[tuple[int, int, float]]]:
         """Number of tokens and the maximal segments of the whole text."""
         tokens = TOKEN.findall(text.lower()) if isinstance(text, str) else []
-        heads = self.heads
-        values = [(i, self.token_score(w)) for i, w in enumerate(tokens) if w[:HEAD] in heads]
-        return len(tokens), maximal_segments([v for v in values if v[1] > 0], self.penalty)
+        heads, scores = self.heads, self.scores
+        values = {i: self.token_score(w) for i, w in enumerate(tokens) if w[:HEAD] in heads}
+        if not any(v > 0 for v in values.values()):
+            return len(tokens), []
+        known = ((i, values[i] if i in values else scores.get(w, 0.0)) for i, w in enumerate(tokens))
+        return len(tokens), maximal_segments([v for v in known if v[1]], self.penalty)
 
     def expected(self, n_tokens: int, segment_sum: float) -> float:
         """Segments this high expected by chance in a clean text of ``n_tokens``."""
@@ -158,8 +165,9 @@ def fit_toxicity(
 
     A key's score is its log-odds less ``margin``, so that words that are merely somewhat
     commoner in toxic documents count for nothing.  It must lie ``min_z`` standard errors
-    above zero; the prior adds ``prior_documents`` documents of each class to every key.  Without labelled documents of
-    both classes the model knows no tokens and scores every text alike, below 0.5.
+    above zero; the prior adds ``prior_documents`` documents of each class to every key.  Whole words that lie as far
+    below zero keep their negative log-odds, at least the fixed penalty.  Without labelled documents of both classes
+    the model knows no tokens and scores every text alike, below 0.5.
     """
     sample = labelled_sample(docs, labels, label, sample_rows)
     sizes = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
@@ -169,9 +177,12 @@ def fit_toxicity(
     a, b = F.col("toxic") + prior_documents, F.col("clean") + prior_documents
     odds = F.log(a / (toxic + 2 * prior_documents - F.col("toxic") + 1)) - F.log(
         b / (clean + 2 * prior_documents - F.col("clean") + 1))
-    scored = _token_counts(sample).where(F.col("toxic") >= 2).withColumn("odds", odds).where(
-        (F.col("odds") > margin) & (F.col("odds") / F.sqrt(1 / a + 1 / b) >= min_z))
-    model = ToxicityModel({r["key"]: float(r["odds"]) - margin for r in scored.select("key", "odds").collect()})
+    z = F.col("odds") / F.sqrt(1 / a + 1 / b)
+    bad = (F.col("toxic") >= 2) & (F.col("odds") > margin) & (z >= min_z)
+    good = (F.col("odds") < -ToxicityModel.penalty) & (z <= -min_z) & ~F.col("key").endswith("*")
+    scored = _token_counts(sample).withColumn("odds", odds).where(bad | good)
+    model = ToxicityModel({r["key"]: r["odds"] - margin if r["odds"] > 0 else r["odds"]
+                           for r in scored.select("key", "odds").collect()})
 
     def scan(batches):
         for batch in batches:

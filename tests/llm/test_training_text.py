@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import hashlib
 import os
 import random
@@ -230,6 +231,43 @@ def test_classifiers_on_held_out_documents(spark, label, fit, score):
 def test_segments_are_maximal():
     assert toxicity.maximal_segments([(0, 2.0), (1, 1.0), (9, 1.0), (10, 5.0)], 0.5) == [(0, 1, 3.0), (9, 10, 6.0)]
     assert toxicity.maximal_segments([(0, 4.0), (2, 4.0)], 0.5) == [(0, 2, 7.5)]
+    assert toxicity.maximal_segments([(0, 4.0), (1, -5.0), (2, 4.0)], 0.5) == [(0, 0, 4.0), (2, 2, 4.0)]
+
+
+def test_segments_equal_every_split_of_made_up_scores():
+    """Maximal segments by their definition: the best span, then the same on both sides of it."""
+    def split(values, start=0):
+        spans = [(sum(values[a:b]), a, b) for a in range(len(values)) for b in range(a + 1, len(values) + 1)]
+        best = max(spans, key=lambda s: (s[0], s[1] - s[2]), default=(0, 0, 0))
+        if best[0] <= 0:
+            return []
+        total, a, b = best
+        return [*split(values[:a], start), (start + a, start + b - 1, total), *split(values[b:], start + b)]
+
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        values = rng.normal(-0.3, 2, rng.integers(1, 16)).tolist()
+        unknown = rng.random(len(values)) < 0.3
+        values = [-0.5 if u else v for u, v in zip(unknown, values)]
+        found = toxicity.maximal_segments([(i, v) for i, v in enumerate(values) if not unknown[i]], 0.5)
+        assert [s[:2] for s in found] == [s[:2] for s in split(values)]
+        assert np.allclose([s[2] for s in found], [s[2] for s in split(values)])
+
+
+def test_quality_reads_words_and_attention_equals_a_plain_loop():
+    text = "The old harbour keeps its boats in long quiet rows until the morning tide returns. " * 9
+    coded = codecs.encode(text, "rot13")
+    features, bags = quality.encode_passages([text.encode(), coded.encode(), b""])
+    assert bags.tolist() == [3, 3, 1] and not features[-1].any()
+    model = quality.QualityModel.fresh(np.zeros(quality.N_FEATURES), np.ones(quality.N_FEATURES))
+    w, at, logits = model.weights, 0, []
+    for n in bags:
+        hidden = [np.tanh(x @ w["encode"] + w["encode_0"]) for x in features[at:at + n]]
+        gates = [np.exp((np.tanh(h @ w["tanh"]) / (1 + np.exp(-h @ w["sigmoid"]))) @ w["attend"]) for h in hidden]
+        logits.append(sum(g * (h @ w["score"]) for g, h in zip(gates, hidden)) / sum(gates) + w["score_0"][0])
+        at += n
+    assert np.allclose(model.forward(features, bags)["logit"], logits, atol=1e-5)
+    assert abs(logits[0] - logits[1]) > 1e-3
 
 
 def test_license_digests_ignore_layout(spark):
