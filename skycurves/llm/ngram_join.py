@@ -172,7 +172,7 @@ def _profile(docs: DataFrame, width: int, buckets: int) -> DataFrame:
 
     columns = ["bucket", "batch", "ids", "known", "keys", "sizes", "signatures", "shared", "tokens", "refs", "times"]
     schema = "bucket int, batch long, " + ", ".join(f"{c} binary" for c in columns[2:])
-    counted = docs.select("doc_id", "text", _row().alias("row")).mapInPandas(scan, schema).repartition(
+    counted = docs.select("doc_id", "text", _row().alias("row")).mapInPandas(scan, schema).repartitionById(
         buckets, "bucket").mapInPandas(count, schema)
     return by_cell(counted, ["batch"]).mapInPandas(
         settle, "doc_id long, row long, size long, signature long, shared long, shingle long")
@@ -295,7 +295,7 @@ def _candidates(docs: DataFrame, frequent, width: int, percent: int, buckets: in
         yield pd.DataFrame({"a": found[:, 0], "b": found[:, 1]})
 
     schema = "bucket int, tokens binary, refs binary, sets binary, sizes binary, links binary"
-    return docs.select("text").mapInPandas(index, schema).repartition(buckets, "bucket").mapInPandas(
+    return docs.select("text").mapInPandas(index, schema).repartitionById(buckets, "bucket").mapInPandas(
         meet, "a long, b long")
 
 
