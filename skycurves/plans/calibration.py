@@ -1,4 +1,4 @@
-"""Checks of new data against the reference catalog: file offsets and counterparts of transients."""
+"""Calibration of new data: offsets from the reference catalog, counterparts of transients, exposure zero points."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skycurves.functions import ids, sky
-from skycurves.operators import curves, match, nearest, prepare, stats
+from skycurves.operators import curves, match, nearest, photometry, prepare, stats
 from skycurves.plans.common import CATALOG_RADIUS_ARCSEC, LONG_SOURCES_SQL, LONG_WITH_TRANSIENTS_SQL, Run, sphere_dist_sql
-from skycurves.plans.rebuild import reference_objects
+from skycurves.plans.rebuild import kept_matches, merged_rows, reference_objects
 
 NO_MAGNITUDE = -999.0
 
@@ -151,3 +151,22 @@ def compare_reductions(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(
         *exposure, "n_new", "n_old", _count("dist_arcsec_n").alias("n_pairs"), F.col("dist_arcsec_median").alias("median_dist_arcsec"),
         _count("mag_change_n").alias("n_mag"), F.col("mag_change_median").alias("mag_offset"), "mag_scatter")
+
+
+def relative_photometry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The factor that brings each exposure's fluxes onto the common scale of the exposures linked with it.
+
+    Uses every kept detection with a finite magnitude and a finite, positive error, and writes the kept
+    detections with ``corrected_mag``, null where the exposure has no zero point.
+    """
+    run = Run(spark, data_dir, "relative_photometry")
+    kept = run.save("kept", kept_matches(merged_rows(run), reference_objects(run)))
+    error = F.col("magerr").cast("double")
+    usable = kept.select(
+        "expid", "filterid", "zone", "objID", curves.own_band_value("mag").cast("double").alias("mag"),
+        curves.own_band_value("magerr").alias("magerr"),
+    ).where((F.abs("mag") < float("inf")) & (error > 0) & (error < float("inf"))).withColumn("weight", 1 / (error * error))
+    solved = run.save("zero_points", photometry.zero_points(usable, run.path("solver"), run.table_name("shared_stars")))
+    run.save("corrected_detections", kept.join(solved.select("expid", "filterid", "zero_point"), ["expid", "filterid"], "left").select(
+        *[kept[c] for c in kept.columns], (curves.own_band_value("mag") - F.col("zero_point")).alias("corrected_mag")))
+    return solved.select("expid", "filterid", "group_expid", "n_used", F.pow(F.lit(10.0), 0.4 * F.col("zero_point")).alias("flux_factor"))
