@@ -120,13 +120,14 @@ def neighbour_fingerprints(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     ranges = key_ranges(docs, key, F.length(text) + 64, PART_CHARACTERS)
     n = max(len(ranges.firsts), 1)
-    own = ranges.number(key)
-    opens = F.element_at(F.lit(ranges.firsts or [0]), own + 1) == key
+    own = F.col("own")
+    opens = F.element_at(F.lit(ranges.firsts or [0]), own + 1) == F.col("key")
     before = F.pmod(own - 1, F.lit(n))
     copies = F.when(opens, F.array(F.struct(own.alias("part"), F.lit(False).alias("guest")),
                                    F.struct(before.alias("part"), F.lit(True).alias("guest")))
                     ).otherwise(F.array(F.struct(own.alias("part"), F.lit(False).alias("guest"))))
-    dealt = docs.select("doc_id", key.alias("key"), text.alias("text"), F.explode(copies).alias("at")).select(
+    keyed = ranges.numbered(docs.select("doc_id", key.alias("key"), text.alias("text")), "key", "own")
+    dealt = keyed.select("doc_id", "key", "text", F.explode(copies).alias("at")).select(
         "doc_id", "key", "text", "at.part", "at.guest")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = dealt.repartition(max(n, parts), "part").sortWithinPartitions("part", "guest", "key", "text")

@@ -108,12 +108,12 @@ def write_archives(pages: DataFrame, folder: str, date: str = DATE, file_bytes:
 
     key = F.coalesce(F.col("page_id").cast("long"), F.lit(NO_KEY))
     ranges = key_ranges(pages, key, F.coalesce(F.octet_length("html"), F.lit(0)) + 300, SHARD_BYTES)
-    notes = revisits.select(ranges.number(F.col("page_id")).alias("shard"), F.col("page_id").alias("key"), "page_id",
+    notes = revisits.select(F.col("page_id").cast("long").alias("key"), "page_id",
                             "digest", "refers_to", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"))
-    rows = pages.select(ranges.number(key).alias("shard"), key.alias("key"), "page_id",
+    rows = pages.select(key.alias("key"), "page_id",
                         F.lit(None).cast("string").alias("digest"), F.lit(None).cast("long").alias("refers_to"), "url", payload.alias("payload"))
     parts = max(len(ranges.firsts), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    dealt = rows.unionByName(notes).repartition(parts, "shard").sortWithinPartitions(
+    dealt = ranges.numbered(rows.unionByName(notes), "key", "shard").repartition(parts, "shard").sortWithinPartitions(
         "shard", "key", F.col("payload").isNotNull(), "url", "payload")
 
     def write(batches):
