@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import uuid
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skycurves.operators import photometry
 from skycurves.plans import calibration, rebuild
@@ -77,6 +79,16 @@ def test_unsettled_and_empty_input(spark):
     assert solve(spark, [(None, 1, 1, 1, 15.0, 1.0)]) == {}
 
 
+def test_a_step_shuffles_sums_only(spark):
+    name = f"stars_{uuid.uuid4().hex}"
+    shared = photometry.shared_stars(
+        spark.createDataFrame(made_up_rows(), COLUMNS), workspace.new_run_dir(spark, "photometry-test"), name)
+    values = F.broadcast(spark.createDataFrame([(100, 1, 0.1)], "expid long, filterid int, p double"))
+    step = photometry._pull(shared.join(values, photometry.EXPOSURE), "p")
+    plan = step._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\((.*?)#", plan) == ["expid"]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_job_equals_dense_solution(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
