@@ -155,6 +155,19 @@ def test_variants_match_all_pairs(spark):
     assert got == plain_variants(made)
 
 
+def test_spelling_variants_gather_no_vocabulary_in_the_driver(spark, monkeypatch):
+    plans, store = [], spelling.workspace.materialize
+
+    def stored(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, path)
+
+    monkeypatch.setattr(spelling.workspace, "materialize", stored)
+    found = spelling.spelling_variants(rows(spark, texts(50)))
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert sum("SortMergeJoin" in p for p in plans) > 3 and not any("Broadcast" in p for p in plans)
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = rows(spark, []).limit(0)
     assert empty.select(quality_rules.judge(empty.text)).count() == 0
