@@ -204,6 +204,22 @@ def test_vectors_match_all_pairs(spark):
     assert all((r.n_links, r.component_id, r.kept) == (0, i, True) for i, r in got.items() if i >= 1000)
 
 
+def test_vectors_are_not_copied_to_many_blocks(spark, monkeypatch):
+    dealt, deal = [], vector_dedup.by_cell
+    monkeypatch.setattr(vector_dedup, "by_cell", lambda df, keys: dealt.append(df.count()) or deal(df, keys))
+    x = np.random.default_rng(4).normal(size=(3000, 64))
+    rows = [(i, v, 0) for i, v in enumerate(x.tolist())]
+    found = vector_dedup.vector_components(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    assert found.where("kept and n_links = 0").count() == 3000
+    assert dealt[0] <= 2 * 3000
+
+
+def test_large_cells_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(vector_dedup, "TILE", 100)
+    test_vectors_match_all_pairs(spark)
+
+
 def labelled(spark):
     """Made-up documents: half hold a rude word, a third are one word over and over."""
     rude, docs, labels = ["grumbo", "grumbel", "grumbt"], [], []
