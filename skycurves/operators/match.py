@@ -161,13 +161,14 @@ def closest_per_group(
 ) -> DataFrame:
     """One row per group: the smallest rounded distance, then the smallest ``order`` columns.
 
-    Written as an aggregate with ``min_by`` so the reduction is combined on the
-    map side before the shuffle, instead of sorting every row of a window.
+    Written as an aggregate, so the reduction is combined on the map side before
+    any shuffle, instead of sorting every row of a window.  The row itself is the
+    last part of what is compared, so it travels once.
     """
     payload = [c for c in matches.columns if c not in group]
     key = F.struct(rounded(dist).alias("_d"), *[F.col(c) for c in order], F.struct(*payload).alias("_p"))
-    best = matches.groupBy(*group).agg(F.min_by(F.struct(*payload), key).alias("_best"))
-    return best.select(*group, *[F.col(f"_best.{c}").alias(c) for c in payload]).select(*matches.columns)
+    best = matches.groupBy(*group).agg(F.min(key).alias("_best"))
+    return best.select(*group, *[F.col(f"_best._p.{c}").alias(c) for c in payload]).select(*matches.columns)
 
 
 def nearest_per_row(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skycurves.functions import sky
 from skycurves.operators import curves, match, prepare, stats
 from skycurves.plans.common import (
     BAND_WIDE_SQL, CATALOG_RADIUS_ARCSEC, LONG_SOURCES_SQL, MERGED_SQL, Run, sphere_dist_sql,
@@ -57,6 +58,12 @@ def matches(left: DataFrame, right: DataFrame, radius: float = CATALOG_RADIUS_AR
     return match.sphere_join(left.drop("zone"), right, radius)
 
 
+def curve_inputs(detections: DataFrame) -> DataFrame:
+    """Merged detections with only the columns that light curves are made of."""
+    used = {"matchid", "filterid", "ra", "dec", "expid", "zone", "dup", *curves.BAND_CURVE_COLUMNS}
+    return detections.select(*[c for c in detections.columns if c in used])
+
+
 def kept_matches(left: DataFrame, right: DataFrame) -> DataFrame:
     """The closest detection per (object zone, exposure, object), all detection columns kept."""
     return match.closest_per_group(matches(left, right), ["zone", "expid", "objID"], ["matchid"])
@@ -244,7 +251,7 @@ def exposure_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def object_curves(run: Run) -> DataFrame:
     """Statistics and per-band arrays of every object with a kept detection (one pass)."""
     def build():
-        kept = kept_matches(merged_rows(run), reference_objects(run, mags=True))
+        kept = kept_matches(curve_inputs(merged_rows(run)), reference_objects(run, mags=True))
         return run.save("object_curves", curves.object_light_curves(kept))
     return run.once("object_curves", build)
 
@@ -275,9 +282,10 @@ class StripRebuild:
     Strips are half-open ranges of 150 reference-object zones starting at the
     smallest zone of the merged detections; the first and last strips also
     take the objects one zone beyond the data, which 1" matches can reach.
-    A detection is given to the strips of its own zone and of the zones next
-    to it, so every object is built in exactly one strip from all of its
-    detections.
+    Every object is built in exactly one strip from all of its detections:
+    those of its own zone and the halo copies that the saved detections hold
+    there.  That table is bucketed by zone, so matches, best matches and light
+    curves are made where the detections lie; only reference objects move.
 
     Strips are the parts of a :class:`~skycurves.sources.parts.PartTable`:
     each has its own output folder, a strip counts as finished once its
@@ -309,17 +317,18 @@ class StripRebuild:
     def strip_rows(self, strips: list[int], min_zone: int, n: int) -> DataFrame:
         """Statistics and band arrays of the objects of ``strips``, with a ``strip`` column."""
         objects = reference_objects(self.run, mags=True).withColumn("strip", self._strip_of(F.col("zone"), min_zone, n))
-        objects = objects.where(F.col("strip").isin(strips))
-        near = F.array_distinct(F.array(*[self._strip_of(F.col("zone") + d, min_zone, n) for d in (-1, 0, 1)]))
-        dets = merged(self.run)
+        objects = objects.where(F.col("strip").isin(strips)).withColumnRenamed("zone", "_object_zone")
+        merged(self.run)
+        dets = curve_inputs(catalog.load(self.spark, self.run.table_name(MERGED_TABLE))).drop("dup")
         if len(strips) < n:
             dets = prepare.in_zones(dets, {
                 z for k in strips for z in range(min_zone + k * STRIP_ZONES - 1, min_zone + (k + 1) * STRIP_ZONES + 1)})
-        dets = dets.withColumn("strip", F.explode(F.filter(near, lambda k: k.isin(strips))))
-        pairs = match.sphere_join(dets.drop("zone"), objects.withColumnRenamed("strip", "_ostrip"), CATALOG_RADIUS_ARCSEC)
-        pairs = pairs.where(F.col("strip") == F.col("_ostrip")).drop("_ostrip")
-        kept = match.closest_per_group(pairs, ["strip", "zone", "expid", "objID"], ["matchid"])
-        return curves.object_light_curves(kept, group_extra=["strip"])
+        near = objects.withColumn("zone", sky.zone("ref_dec")).hint("shuffle_hash")
+        pairs = match.sphere_join(dets, near, CATALOG_RADIUS_ARCSEC, on=["zone"])
+        pairs = pairs.withColumnRenamed("zone", "_saved_zone").withColumnRenamed("_object_zone", "zone")
+        place = ["_saved_zone", "strip"]  # the first names the bucket that holds the rows, so that nothing is shuffled
+        kept = match.closest_per_group(pairs, [*place, "zone", "expid", "objID"], ["matchid"])
+        return curves.object_light_curves(kept, group_extra=place).drop("_saved_zone")
 
     def run_strips(self, only: list[int] | None = None) -> list[int]:
         """Build every unfinished strip (or only the given ones); returns the strips built."""
@@ -328,7 +337,8 @@ class StripRebuild:
         size = self.wave or max(len(todo), 1)
         for at in range(0, len(todo), size):
             wave = todo[at:at + size]
-            self.table.replace(self.strip_rows(wave, min_zone, n), wave)
+            with catalog.joined_by_zone(self.spark):
+                self.table.replace(self.strip_rows(wave, min_zone, n), wave)
         return todo
 
     def combine(self) -> DataFrame:

@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import compare
-from skycurves.operators import layout, match, nearest, stats, variability
+from skycurves.functions import ids, sky
+from skycurves.operators import curves, layout, match, nearest, prepare, stats, variability
 from skycurves.plans import calibration, deliveries, rebuild, saved
 from skycurves.plans.common import Run
 from skycurves.sources import catalog
@@ -220,3 +221,31 @@ def test_deliveries_touch_only_their_sky(spark, tiny, tmp_path):
     assert compare.spark_bag(store.table(), ["ps1_objid", "zone", "dup", "mjd_r", "mag_g"]) == table
     assert store.add("south", south, objects) == [] and store.add("nothing", rows.limit(0), objects) == []
     assert store.curves.parts() == after
+
+
+def test_strips_are_built_where_detections_lie(spark, tmp_path):
+    """Objects and detections on both sides of zone edges; detections must not be shuffled once they are saved."""
+    run = Run(spark, str(tmp_path), "saved-strips")
+    arcsec, rng = 1 / 3600, random.Random(3)
+    stars = [(k, rng.choice([0.0, 10.0, 359.99999]), (5400 + k) / 60 - 90 + rng.uniform(-1, 1) * arcsec) for k in range(40)]
+    run.tables.ref_catalog = spark.createDataFrame(
+        [(k, ra, dec, 15.0, 15.0, 15.0, math.floor((dec + 90) * 60), 0) for k, ra, dec in stars],
+        "objID long, ra double, dec double, gMeanPSFMag double, rMeanPSFMag double, iMeanPSFMag double, zone long, dup int")
+    seen = spark.createDataFrame(
+        [(100 * k + e, e % 4, e % 3 + 1, ra, dec + rng.uniform(-1.2, 1.2) * arcsec) for k, ra, dec in stars for e in range(8)],
+        "matchid long, expid long, filterid int, ra double, dec double")
+    band = {b: F.when(F.col("filterid") == n, F.col("expid")) for n, b in ids.BANDS.items()}
+    rows = seen.select(*[
+        band.get(name[-1] if name[-2] == "_" else "", F.col(name if name in seen.columns else "matchid")).cast(kind).alias(name)
+        for name, kind in prepare.band_wide_columns(False)]).withColumn("zone", sky.zone("dec"))
+    name = run.table_name(rebuild.MERGED_TABLE)
+    run.once("merged", lambda: catalog.home_rows(catalog.save_zoned(rows, name, run.path("merged"))).select(*rows.columns))
+    strips = rebuild.StripRebuild(run, run.path("strips"))
+    low, n = strips.layout()
+    with catalog.joined_by_zone(spark):
+        built = strips.strip_rows(list(range(n)), low, n)
+        plan = built._jdf.queryExecution().executedPlan().toString()
+        assert re.findall(r"Exchange hashpartitioning\((.*?)#", plan) == ["zone"]
+        got = built.drop("strip").collect()
+    plain = curves.object_light_curves(rebuild.kept_matches(rows, rebuild.reference_objects(run, mags=True)))
+    assert len(got) > 30 and sorted(map(str, got)) == sorted(map(str, plain.collect()))
