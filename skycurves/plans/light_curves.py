@@ -58,9 +58,12 @@ UNION ALL SELECT * EXCLUDE (hz, zf), hz - 1, 1 FROM z WHERE zf - hz < 1e0 / 12
 UNION ALL SELECT * EXCLUDE (hz, zf), hz + 1, 1 FROM z WHERE zf - hz >= 1e0 / 12 AND hz + 1 - zf < 1e0 / 12"""
 
 
+def _assembled(run: Run, pairs: DataFrame, transients: bool = False) -> DataFrame:
+    return curves.assemble(curves.tag(run.long(transients), pairs, run.source_counts(transients)))
+
+
 def _curves(run: Run, pairs: DataFrame, step: str, transients: bool = False) -> DataFrame:
-    tagged = curves.tag(run.long(transients), pairs, run.source_counts(transients))
-    return run.save(step, curves.assemble(tagged))
+    return run.save(step, _assembled(run, pairs, transients))
 
 
 def build_light_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +101,7 @@ def sphere_light_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_zoned_curves(run: Run) -> DataFrame:
     """Save the light curves as a zoned catalog (bucketed by zone) with halo copies and return it."""
-    lc = _curves(run, run.resolved_pairs(), "light_curves")
+    lc = _assembled(run, run.resolved_pairs())
     return catalog.save_zoned(lc, run.table_name("zoned_light_curves"), run.path("zoned_light_curves"))
 
 

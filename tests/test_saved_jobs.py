@@ -16,7 +16,7 @@ from skycurves.functions import ids, sky
 from skycurves.operators import curves, layout, match, nearest, prepare, stats, variability
 from skycurves.plans import calibration, deliveries, rebuild, saved
 from skycurves.plans.common import Run
-from skycurves.sources import catalog
+from skycurves.sources import catalog, workspace
 
 JOBS = [
     (saved.region_light_curves, saved.REGION_LIGHT_CURVES_SQL),
@@ -249,3 +249,11 @@ def test_strips_are_built_where_detections_lie(spark, tmp_path):
         got = built.drop("strip").collect()
     plain = curves.object_light_curves(rebuild.kept_matches(rows, rebuild.reference_objects(run, mags=True)))
     assert len(got) > 30 and sorted(map(str, got)) == sorted(map(str, plain.collect()))
+
+
+def test_zoned_light_curves_are_stored_once(spark, tiny):
+    run = Run(spark, tiny, "zoned-once")
+    saved.light_curves.save_zoned_curves(run)
+    folders = workspace.list_dirs(spark, run.dir)
+    held = [f for f in folders if "combined_matchids" in spark.read.option("recursiveFileLookup", "true").parquet(run.path(f)).columns]
+    assert held == ["zoned_light_curves"]
