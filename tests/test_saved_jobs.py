@@ -257,3 +257,16 @@ def test_zoned_light_curves_are_stored_once(spark, tiny):
     folders = workspace.list_dirs(spark, run.dir)
     held = [f for f in folders if "combined_matchids" in spark.read.option("recursiveFileLookup", "true").parquet(run.path(f)).columns]
     assert held == ["zoned_light_curves"]
+
+
+def test_late_file_rewrites_only_its_ra(spark, tiny, tmp_path):
+    run = Run(spark, tiny, "late-file")
+    objects, rows = rebuild.reference_objects(run, mags=True), rebuild.merged_rows(run)
+    store = deliveries.CurveStore(spark, str(tmp_path / "store"))
+    store.add("all", rows, objects)
+    before = store.curves.parts()
+    touched = store.add("late", rows.where("ra between 0.1 and 0.9"), objects)
+    after = store.curves.parts()
+    assert {k for k in before if before[k] != after[k]} == set(touched)
+    changed = store.curves.read(touched).agg(F.min("ra"), F.max("ra")).first()
+    assert 0 <= changed[0] <= changed[1] < 1.001 and store.table().where("ra > 1.001").count() > 0
