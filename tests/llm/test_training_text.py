@@ -351,3 +351,12 @@ def test_common_licenses_are_known_by_text_and_notice(spark):
 ])
 def test_visible_text(html, text):
     assert html_text.visible_text(html) == text
+
+
+@pytest.mark.parametrize("most_bits", [1 << 15, 1 << 27])
+def test_texts_are_filtered_before_their_join(spark, most_bits):
+    docs = spark.range(20000).selectExpr("id as doc_id", "concat('text ', id) as text")
+    keys = docs.where("doc_id % 50 = 0").select(ngram_join._row().alias("row"), F.col("doc_id").alias("signature"))
+    found = ngram_join._keyed(docs, keys, most_bits)
+    assert {tuple(r) for r in found.collect()} == {(f"text {k}", k) for k in range(0, 20000, 50)}
+    assert "ArrowEvalPython" in found._jdf.queryExecution().executedPlan().toString()
