@@ -118,3 +118,13 @@ def test_seam_families_join_stars_across_ra_zero(spark):
     pairs = match.self_match_cells(plain, 1.5)
     unwrapped = sorted(tuple(r) for r in families.owned_families(families.cell_families(pairs, plain)).collect())
     assert unwrapped == [(1, 1), (2, 2), (3, 3), (3, 4), (5, 5), (6, 6)]
+
+
+def test_one_pass_takes_many_groups_at_once(spark):
+    """Components of one pair each must not cost a call of their own."""
+    pairs = spark.range(2000).selectExpr(
+        "id % 7 as subzone", "2 * id as id1", "2 * id + 1 as id2", "double(id) as ra2", "double(-id) as dec2")
+    members = pairs.selectExpr("subzone", "id1", "explode(array(id1, id2)) as id2")
+    got = families.greedy_families(pairs, members=members)
+    assert "FlatMapGroups" not in got._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in got.collect()} == {(k % 7, 2 * k, 2 * k + 1, float(k), float(-k)) for k in range(2000)}
