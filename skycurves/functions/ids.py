@@ -113,6 +113,11 @@ def file_prefix(gid: Column | str) -> Column:
     return F.floor(_col(gid) / FILTER_SCALE).cast("bigint")
 
 
+def channel_prefix(gid: Column | str) -> Column:
+    """The type, field and channel of a global id, which the bands of one patch of sky share: ``id div 10**7``."""
+    return F.floor(_col(gid) / CHANNEL_SCALE).cast("bigint")
+
+
 def field_of(gid: Column | str) -> Column:
     """The field number packed in a global id."""
     return F.floor(F.pmod(_col(gid), F.lit(SOURCE_PREFIX)) / FIELD_SCALE).cast("int")

@@ -106,6 +106,44 @@ def assemble(tagged: DataFrame, family: str = "_family", ra_mean=None) -> DataFr
     )
 
 
+# Arrays of a light curve, in the order in which its observations are sorted.
+CURVE_ARRAYS = ["mjd", "combined_matchids"] + [n for n, _ in CURVE_FIELDS]
+# What a mean position is made of, so that light curves can be merged.
+POSITION_SUMS = ["ra_sum", "ra_n", "dec_sum", "dec_n"]
+
+
+def source_pieces(detections: DataFrame) -> DataFrame:
+    """One piece of a light curve per source: sums of its positions and its observations, unsorted.
+
+    Plain arrays per field take much less room than rows or arrays of structs when the pieces are shuffled.
+    """
+    obs = F.struct(F.col("mjd").alias("mjd"), *[F.col(src).alias(name) for name, src in CURVE_FIELDS])
+    grouped = detections.groupBy("matchid").agg(
+        F.sum("ra").alias("ra_sum"), F.count("ra").alias("ra_n"),
+        F.sum("dec").alias("dec_sum"), F.count("dec").alias("dec_n"), F.collect_list(obs).alias("_obs"),
+    )
+    return grouped.select(
+        "matchid", *POSITION_SUMS, F.array_repeat("matchid", F.size("_obs")).alias("combined_matchids"),
+        *[F.col(f"_obs.{name}").alias(name) for name in CURVE_ARRAYS if name != "combined_matchids"],
+    )
+
+
+def merge_pieces(pieces: DataFrame, keys: list[str]) -> DataFrame:
+    """Light curves from their pieces: the rows of :func:`assemble`, with ``keys`` and the position sums.
+
+    ``keys`` end with ``matchid``, the family.  A merged light curve is again a piece of a later one.
+    """
+    grouped = pieces.groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in POSITION_SUMS],
+        F.sort_array(F.flatten(F.collect_list(F.arrays_zip(*CURVE_ARRAYS)))).alias("_obs"),
+    )
+    return grouped.select(
+        *keys, F.try_divide("ra_sum", "ra_n").alias("ra"), F.try_divide("dec_sum", "dec_n").alias("dec"),
+        F.size("_obs").cast("bigint").alias("nobs_avail"), *[F.col(f"_obs.{name}").alias(name) for name in CURVE_ARRAYS],
+        *POSITION_SUMS,
+    )
+
+
 def seam_safe_ra(ref: str = "_ra0") -> F.Column:
     """Aggregate: ``(r0 + mean(wrapped offset from r0)) mod 360`` with r0 constant per group."""
     return F.pmod(F.first(F.col(ref)) + F.avg(sky.wrapped_offset("ra", ref)), F.lit(360.0))

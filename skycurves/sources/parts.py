@@ -11,6 +11,7 @@ others, and no folder is ever overwritten in place.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -37,18 +38,22 @@ class PartTable:
         """Whether part ``k`` has been written (possibly as empty)."""
         return workspace.exists(self.spark, self._pointer(k)) and bool(workspace.read_text(self.spark, self._pointer(k)))
 
-    def parts(self) -> dict[int, str]:
-        """Current folder of every written part (``NO_ROWS`` for an empty part)."""
-        out = {}
+    def parts(self, only: Iterable[int] | None = None) -> dict[int, str]:
+        """Current folder of every written part, or of the given ones (``NO_ROWS`` for an empty part)."""
+        wanted, out = None if only is None else set(only), {}
         for name in workspace.list_files(self.spark, f"{self.root}/_parts"):
             if name.startswith(f"{self.part_col}="):
                 k = int(name.split("=", 1)[1])
-                out[k] = workspace.read_text(self.spark, self._pointer(k))
+                if wanted is None or k in wanted:
+                    out[k] = workspace.read_text(self.spark, self._pointer(k))
         return {k: folder for k, folder in out.items() if folder}
 
-    def replace(self, rows: DataFrame, parts: list[int]) -> None:
-        """Make ``rows`` (carrying ``part_col``) the new contents of ``parts``."""
-        version = f"{self.root}/data/{uuid.uuid4().hex}"
+    def replace(self, rows: DataFrame, parts: list[int], label: str = "") -> None:
+        """Make ``rows`` (carrying ``part_col``) the new contents of ``parts``.
+
+        The name of the new version folder begins with ``label``, so that :meth:`parts` tells who wrote a part last.
+        """
+        version = f"{self.root}/data/{label}{uuid.uuid4().hex}"
         rows.write.mode("overwrite").partitionBy(self.part_col).parquet(version)
         written = {
             int(name.split("=", 1)[1])
@@ -60,7 +65,7 @@ class PartTable:
 
     def read(self, parts: list[int] | None = None) -> DataFrame | None:
         """Rows of the current parts (all, or the given ones); None when they hold no rows."""
-        current = self.parts()
+        current = self.parts(parts)
         keys = sorted(current) if parts is None else [k for k in parts if k in current]
         folders = [current[k] for k in keys if current[k] != NO_ROWS]
         if not folders:

@@ -8,20 +8,22 @@ checkpoint folder and resumes from it after a stop:
 
 * :func:`convert_stream` writes band-wide detections through the file sink,
   whose commit log makes every micro-batch land exactly once;
-* :func:`light_curve_stream` appends each micro-batch's tagged detections
-  under its batch id and rebuilds the touched families' rows of a bucketed
-  light-curve table, so a replayed batch overwrites its own output;
+* :func:`light_curve_stream` merges each micro-batch into the stored light
+  curves of the patches of sky that its files cover; a replayed batch skips
+  the parts that already hold it;
 * :func:`reference_match_stream` matches each micro-batch against a static
   catalog and writes it under its batch id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skycurves.functions import ids
 from skycurves.operators import curves, match, prepare
+from skycurves.sources.parts import PartTable
 from skycurves.sources.store import BAND_WIDE
 from skycurves.sources.tables import MEASUREMENTS
 
@@ -69,47 +71,58 @@ def converted(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.schema(schema).parquet(sink).select(*BAND_WIDE.fieldNames())
 
 
+def _curve_parts(spark: SparkSession, sink: str) -> PartTable:
+    return PartTable(spark, f"{sink}/curves", "bucket")
+
+
 def light_curve_stream(
     spark: SparkSession, landing: str, matchfiles: DataFrame, family_map: DataFrame, sink: str, checkpoint: str,
-    files_per_trigger: int = 256, buckets: int = 64,
+    files_per_trigger: int = 256, buckets: int = 4096,
 ) -> None:
     """Keep a stored light-curve table current as rows land.
 
-    ``family_map`` is a static ``(id1, id2)`` table (family, source).  Every
-    micro-batch appends its tagged detections under ``sink/observations``,
-    partitioned by a hash bucket of the family, then rebuilds only the
-    families it touched, from the observations of their buckets alone, and
-    replaces those buckets of the light-curve table under ``sink/curves``.
-    The stream keeps no per-family state, so no family's measurements are held
-    in the state store or rewritten there on every batch.  A replayed batch
-    overwrites its own observation folder and rebuilds the same rows.
+    ``family_map`` is a static ``(id1, id2)`` table (family, source).  The
+    table under ``sink/curves`` is stored in ``buckets`` parts, by field and
+    readout channel of the family's id.  A matchfile covers one channel of one
+    field, so a micro-batch touches the parts of its own patches of sky only:
+    its detections are merged into the light curves stored there, and all
+    other parts keep their files.  What a batch costs thus follows the files
+    in it and not the length of the history.
+
+    No state store holds measurements, and they are stored once, in the light
+    curves.  Every part names the batch that wrote it last, so a batch that is
+    replayed after a stop skips the parts that already hold it.
     """
-    from skycurves.plans.upkeep import LightCurveTable
-
     rows = detection_stream(spark, landing, files_per_trigger)
     long = prepare.long_detections(rows, matchfiles).select(
-        "matchid", "filterid", "ra", "dec", "expid", "mjd", "programid",
+        "matchid", "filterid", "ra", "dec", "mjd", "programid",
         "mag", "magerr", "psfmag", "psfmagerr", "psfflux", "psffluxerr", "chi", "catflags", "sharp", "xpos", "ypos",
     )
-    table = LightCurveTable(spark, f"{sink}/curves", buckets)
-    observations = f"{sink}/observations"
+    parts = _curve_parts(spark, sink)
+
+    def bucket(family: str) -> Column:
+        return F.pmod(F.xxhash64(ids.channel_prefix(family)), F.lit(buckets)).cast("int")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = curves.tag(batch, family_map).withColumn("bucket", table.bucket("_family"))
-        folder = f"{observations}/batch={batch_id}"
-        tagged.write.mode("overwrite").partitionBy("bucket").parquet(folder)
-        touched = spark.read.schema(tagged.schema).parquet(folder).select("_family", "bucket").distinct()
-        hit = sorted(r["bucket"] for r in touched.select("bucket").distinct().collect())
-        if not hit:
+        files = [r[0] for r in batch.select(ids.file_prefix("matchid")).distinct().collect()]
+        members = family_map.where(ids.file_prefix("id2").isin(files))
+        touched = [r[0] for r in members.select(bucket("id1")).distinct().collect()]
+        label = f"batch-{batch_id}-"
+        stored = parts.parts(touched)
+        due = sorted(k for k in touched if f"/{label}" not in stored.get(k, ""))
+        if not due:
             return
-        history = spark.read.option("basePath", observations).parquet(observations).where(F.col("bucket").isin(hit))
-        fresh = curves.assemble(history.join(touched.select("_family"), "_family", "left_semi"))
-        rows_out = fresh.select(*curves.CURVE_COLUMNS)
-        old = table.parts.read(hit)
+        new = curves.tag(curves.source_pieces(batch), members.where(bucket("id1").isin(due)))
+        pieces = new.drop("matchid").withColumnRenamed("_family", "matchid")
+        old = parts.read(due)
         if old is not None:
-            kept = old.join(touched.select(F.col("_family").alias("matchid")), "matchid", "left_anti")
-            rows_out = kept.select(*curves.CURVE_COLUMNS).unionByName(rows_out)
-        table.parts.replace(rows_out.withColumn("bucket", table.bucket()), hit)
+            pieces = pieces.unionByName(old.select(*pieces.columns))
+        # A few tasks share each part, so that they are all busy and yet write few files.
+        share = -(-4 * int(spark.conf.get("spark.sql.shuffle.partitions")) // len(due))
+        dealt = pieces.withColumns({
+            "bucket": bucket("matchid"), "_share": F.pmod(F.xxhash64("matchid"), F.lit(share)),
+        }).repartition("bucket", "_share")
+        parts.replace(curves.merge_pieces(dealt, ["bucket", "_share", "matchid"]).drop("_share"), due, label)
 
     query = (
         long.writeStream.option("checkpointLocation", checkpoint)
@@ -120,12 +133,10 @@ def light_curve_stream(
 
 def current_light_curves(spark: SparkSession, sink: str) -> DataFrame:
     """The light-curve table kept by :func:`light_curve_stream`."""
-    from skycurves.plans.upkeep import LightCurveTable
-
-    got = LightCurveTable(spark, f"{sink}/curves").read()
+    got = _curve_parts(spark, sink).read()
     if got is None:
         raise ValueError(f"no light curves under {sink} yet")
-    return got
+    return got.select(*curves.CURVE_COLUMNS)
 
 
 def reference_match_stream(

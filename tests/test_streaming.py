@@ -8,6 +8,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from skycurves.operators import curves, match, prepare
+from skycurves.sources import workspace
+from skycurves.sources.parts import PartTable
 from skycurves.streaming import jobs
 
 from test_store import _tables
@@ -79,3 +81,48 @@ def test_light_curve_stream_restart_equals_batch(spark):
     assert got == want
     merged = [r for r in got if r["matchid"] == joined][0]
     assert sorted(set(merged["combined_matchids"])) == sorted([joined, other])
+
+
+def test_light_curve_batch_rewrites_only_its_own_patch_of_sky(spark):
+    sd, files = _tables(spark, 3)
+    paths = [r["path"] for r in files.collect()]
+    sources = prepare.long_detections(sd, files).select(F.col("matchid").alias("id1"), F.col("matchid").alias("id2")).distinct()
+    root = tempfile.mkdtemp(prefix="stream-")
+    stored = PartTable(spark, f"{root}/out/curves", "bucket")
+    _land(sd, f"{root}/landing/w1", paths[:1], 1_600_000_000)
+    jobs.light_curve_stream(spark, f"{root}/landing/*/*.parquet", files, sources, f"{root}/out", f"{root}/ckpt")
+    before = stored.parts()
+    assert len(before) == 1  # one matchfile: one channel of one field
+    _land(sd, f"{root}/landing/w2", paths[1:], 1_600_100_000)
+    jobs.light_curve_stream(spark, f"{root}/landing/*/*.parquet", files, sources, f"{root}/out", f"{root}/ckpt")
+    after = stored.parts()
+    assert len(after) == 3 and before.items() <= after.items()
+
+
+def test_light_curve_batch_replayed_after_a_stop_counts_once(spark):
+    sd, files = _tables(spark, 3)
+    long = prepare.long_detections(sd, files)
+    # One family per local id, so that every file adds to the light curves of the first.
+    first = long.agg(F.min("matchid")).first()[0]
+    families = long.select((F.lit(first) + F.col("localMatchID")).alias("id1"), F.col("matchid").alias("id2"))
+    families = families.distinct().unionByName(long.select(F.col("matchid").alias("id1"), F.col("matchid").alias("id2")).distinct()).distinct()
+    paths = [r["path"] for r in files.collect()]
+    root = tempfile.mkdtemp(prefix="stream-")
+    args = (spark, f"{root}/landing/*/*.parquet", files, families, f"{root}/out", f"{root}/ckpt")
+    stored = PartTable(spark, f"{root}/out/curves", "bucket")
+    _land(sd, f"{root}/landing/w1", paths[:1], 1_600_000_000)
+    jobs.light_curve_stream(*args)
+    before = stored.parts()
+    _land(sd, f"{root}/landing/w2", paths[1:], 1_600_100_000)
+    jobs.light_curve_stream(*args)
+    # As if the stream had stopped after replacing some parts: one part is as before, the batch is not committed.
+    part, folder = next(iter(before.items()))
+    assert stored.parts()[part] != folder
+    workspace.write_text(spark, f"{root}/out/curves/_parts/bucket={part}", folder)
+    for name in ("1", ".1.crc"):
+        os.remove(f"{root}/ckpt/commits/{name}")
+    jobs.light_curve_stream(*args)
+    got = jobs.current_light_curves(spark, f"{root}/out").orderBy("matchid").collect()
+    want = curves.assemble(curves.tag(long, families)).select(*curves.CURVE_COLUMNS).orderBy("matchid").collect()
+    assert [r["combined_matchids"] for r in got] == [r["combined_matchids"] for r in want]
+    assert [r["mjd"] for r in got] == [r["mjd"] for r in want]
